@@ -57,7 +57,8 @@ def covered_days(maintenance: DataFrame, as_of: dt.date,
     return (maintenance
             .select("vehicle_id", "maintenance_id", "entry_date", "return_date",
                     first.alias("_lo"), last.alias("_hi"))
-            .filter(F.col("vehicle_id").isNotNull() & (F.col("_hi") >= F.col("_lo")))
+            .filter(F.col("vehicle_id").isNotNull() & F.col("entry_date").isNotNull()
+                    & (F.col("_hi") >= F.col("_lo")))
             .select("vehicle_id",
                     F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 day"))).alias("date"),
                     "maintenance_id", "entry_date", "return_date"))

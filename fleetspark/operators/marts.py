@@ -146,7 +146,12 @@ def costliest_vehicles(cpk: DataFrame, as_of: dt.date, k: int = 10) -> DataFrame
     Spark plans the ordered limit as a per-partition top-k followed by a merge
     of k rows per partition, so no task sorts the whole month.
     """
-    candidates = _last_month_rows(cpk, as_of).dropDuplicates(["vehicle_id"])
+    rows = _last_month_rows(cpk, as_of)
+    # Repeated vehicle rows carry equal figures; keep the one with the
+    # smallest (plate, type).
+    candidates = (rows.groupBy("vehicle_id")
+                  .agg(F.min(F.struct(*[c for c in CPK_COLUMNS if c != "vehicle_id"])).alias("_r"))
+                  .select("vehicle_id", "_r.*"))
     top = candidates.orderBy(F.col("cost_per_km").desc(), F.col("vehicle_id").asc()).limit(k)
     ranked = Window.orderBy(F.col("cost_per_km").desc(), F.col("vehicle_id").asc())
     return top.select(F.row_number().over(ranked).alias("rank"), *CPK_COLUMNS)

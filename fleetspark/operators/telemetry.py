@@ -1,7 +1,8 @@
 """Telemetry: odometer deltas per reading and daily driving per vehicle.
 
 Readings of a vehicle are ordered by timestamp (missing timestamps last), ties
-broken by event_id. A reading is credited the rise of the odometer since the
+broken by event_id; copies of one reading that disagree are ordered by their
+values (missing values first) so that every run credits the same km. A reading is credited the rise of the odometer since the
 vehicle's previous reading when its engine is on and the counter did not fall;
 otherwise 0. Every reading, even one scoring 0, is the baseline of the next.
 
@@ -24,9 +25,23 @@ from pyspark.sql import functions as F
 CARRY = "_carry"
 
 
+# Values that order copies of one reading (same timestamp and event_id).
+TIE_COLUMNS = ["odometer_value", "speed", "engine_status"]
+
+
 def _order_key() -> Column:
-    """Sort key of a reading within its vehicle: timestamp (missing last), event_id."""
-    return F.struct(F.col("timestamp").isNull(), F.col("timestamp"), F.col("event_id"))
+    """Sort key of a reading within its vehicle, for max_by: timestamp
+    (missing last), event_id, then the tie columns (missing first)."""
+    parts = [F.col("timestamp").isNull(), F.col("timestamp"), F.col("event_id")]
+    for c in TIE_COLUMNS:
+        parts += [F.col(c).isNotNull(), F.col(c)]
+    return F.struct(*parts)
+
+
+def _sort_columns() -> list[Column]:
+    """The same order as window sort expressions."""
+    return ([F.col("timestamp").asc_nulls_last(), F.col("event_id").asc_nulls_last()]
+            + [F.col(c).asc_nulls_first() for c in TIE_COLUMNS])
 
 
 def with_previous(readings: DataFrame, value: str = "odometer_value",
@@ -52,8 +67,7 @@ def with_previous(readings: DataFrame, value: str = "odometer_value",
     stream = (dated.withColumn(CARRY, F.lit(False))
               .unionByName(carries, allowMissingColumns=True))
     in_day = (Window.partitionBy("vehicle_id", day)
-              .orderBy(F.col(CARRY).desc(), F.col("timestamp").asc_nulls_last(),
-                       F.col("event_id").asc_nulls_last()))
+              .orderBy(F.col(CARRY).desc(), *_sort_columns()))
     return (stream.withColumn(prev, F.lag(value).over(in_day))
             .filter(~F.col(CARRY)).drop(CARRY))
 
