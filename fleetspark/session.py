@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,12 +58,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job state.
 
     This is ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    It is never a machine-local temporary folder: a job that needs one and
-    finds none configured stops with an error.
+    On a cluster it is never a machine-local temporary folder: a job that
+    needs one and finds none configured stops with an error. A local-mode
+    session without one gets a fresh temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster folder; its own temporary
+        # folder is shared by all of its tasks.
+        path = tempfile.mkdtemp(prefix="fleetspark-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     if not path:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or fleetspark.warehouse)")
