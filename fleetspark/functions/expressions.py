@@ -42,8 +42,7 @@ def parse_id(c: Column | str) -> Column:
     """Text id to long: trimmed, read as a decimal number and truncated toward
     zero, so '7', '7.0' and ' 7 ' all give 7. NULL for text that is not a
     number or is missing; loaders reject such rows before writing."""
-    number = F.expr(f"try_cast(trim({_sql(c)}) as decimal(38,9))")
-    return number.cast("long")
+    return F.trim(_col(c)).try_cast("decimal(38,9)").cast("long")
 
 
 def parse_double(c: Column | str) -> Column:
@@ -60,7 +59,7 @@ def parse_timestamp(c: Column | str) -> Column:
     """
     text = F.trim(_col(c))
     return F.when(text.rlike(ISO_TIMESTAMP),
-                  F.expr(f"try_cast(trim({_sql(c)}) as timestamp_ntz)"))
+                  text.try_cast("timestamp_ntz"))
 
 
 def engine_flag(c: Column | str) -> Column:
@@ -118,9 +117,3 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
     return (F.when(w > 0, F.greatest(p.cast("double") / w.cast("double") * 100.0,
                                      F.lit(0.0)))
             .otherwise(F.lit(100.0)))
-
-
-def _sql(c: Column | str) -> str:
-    if isinstance(c, str):
-        return f"`{c}`"
-    raise TypeError("pass a column name for SQL-text helpers")

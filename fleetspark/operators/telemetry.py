@@ -30,7 +30,7 @@ TIE_COLUMNS = ["odometer_value", "speed", "engine_status"]
 
 
 def _order_key() -> Column:
-    """Sort key of a reading within its vehicle, for max_by: timestamp
+    """Sort key of a reading within its vehicle: timestamp
     (missing last), event_id, then the tie columns (missing first)."""
     parts = [F.col("timestamp").isNull(), F.col("timestamp"), F.col("event_id")]
     for c in TIE_COLUMNS:
@@ -44,34 +44,66 @@ def _sort_columns() -> list[Column]:
             + [F.col(c).asc_nulls_first() for c in TIE_COLUMNS])
 
 
-def with_previous(readings: DataFrame, value: str = "odometer_value",
-                  day: str = "date") -> DataFrame:
-    """Add ``prev_<value>``: the value of the vehicle's previous reading.
+def last_of_day(readings: DataFrame, value: str = "odometer_value",
+                day: str = "date") -> DataFrame:
+    """The last reading of each vehicle-day: ``(vehicle_id, day, last_key,
+    last_value)``. ``last_key`` is the reading's sort key, so two partial
+    results merge exactly by taking the larger key; the aggregate combines
+    map-side, so a hot vehicle costs one row per day and task."""
+    dated = readings.withColumn(day, F.to_date("timestamp"))
+    last = F.max(F.struct(_order_key().alias("k"), F.col(value).alias("v")))
+    return (dated.groupBy("vehicle_id", day).agg(last.alias("_l"))
+            .select("vehicle_id", day, F.col("_l.k").alias("last_key"),
+                    F.col("_l.v").alias("last_value")))
 
-    Also adds ``day`` (the calendar date of the timestamp, NULL when it is
-    missing), which the window is partitioned by; callers keep or drop it.
+
+def previous_day_carries(day_last: DataFrame, value: str = "odometer_value",
+                         day: str = "date") -> DataFrame:
+    """For every vehicle-day of ``day_last`` but the first, the last value of
+    the vehicle's previous day with readings: ``(vehicle_id, day, value)``.
+
+    The window holds one row per vehicle-day, so even a hot vehicle sorts
+    only its day count here.
     """
-    prev = f"prev_{value}"
-    dated = readings.withColumn(day, F.to_date("timestamp"))
-    day_last = (dated.groupBy("vehicle_id", day)
-                .agg(F.max_by(value, _order_key()).alias("_last")))
     by_vehicle = Window.partitionBy("vehicle_id").orderBy(F.col(day).asc_nulls_last())
-    carries = (day_last
-               .select("vehicle_id",
-                       F.lead(F.col(day)).over(by_vehicle).alias(day),
-                       F.lead(F.lit(True)).over(by_vehicle).alias("_has_next"),
-                       F.col("_last").alias(value))
-               .filter(F.col("_has_next").isNotNull())
-               .drop("_has_next")
-               .withColumn(CARRY, F.lit(True)))
+    return (day_last
+            .select("vehicle_id", day,
+                    F.lag(F.col("last_value")).over(by_vehicle).alias(value),
+                    F.lag(F.lit(True)).over(by_vehicle).alias("_has_prev"))
+            .filter(F.col("_has_prev").isNotNull())
+            .drop("_has_prev"))
+
+
+def with_carries(dated: DataFrame, carries: DataFrame, value: str = "odometer_value",
+                 day: str = "date") -> DataFrame:
+    """Add ``prev_<value>`` to dated readings, given each day's carry.
+
+    ``carries`` holds ``(vehicle_id, day, value)``: the value that precedes
+    the first reading of that vehicle-day. Days without a carry start with
+    no predecessor. The window is partitioned by vehicle and day.
+    """
+    prev = f"prev_{value}"
     stream = (dated.withColumn(CARRY, F.lit(False))
-              .unionByName(carries, allowMissingColumns=True))
+              .unionByName(carries.select("vehicle_id", day, value)
+                           .withColumn(CARRY, F.lit(True)), allowMissingColumns=True))
     in_day = (Window.partitionBy("vehicle_id", day)
               .orderBy(F.col(CARRY).desc(), *_sort_columns()))
     return (stream.withColumn(prev, F.lag(value).over(in_day))
             .filter(~F.col(CARRY)).drop(CARRY))
 
 
+def with_previous(readings: DataFrame, value: str = "odometer_value",
+                  day: str = "date") -> DataFrame:
+    """Add ``prev_<value>``: the value of the vehicle's previous reading.
+
+    Also adds ``day`` (the calendar date of the timestamp, NULL when it is
+    missing), which the window is partitioned by; callers keep or drop it.
+    """
+    dated = readings.withColumn(day, F.to_date("timestamp"))
+    carries = previous_day_carries(last_of_day(readings, value, day), value, day)
+    return with_carries(dated, carries, value, day)
+
+
 def counter_delta(counter: str = "odometer_value", gate: str = "engine_status",
                   prev: str | None = None) -> Column:
     """Rise of a cumulative counter since the previous reading, gated by a flag.
