@@ -100,11 +100,16 @@ def daily_drift(incremental: DataFrame, rebuild: DataFrame, rel_tol: float = 1e-
     A key differs when its row is missing on one side, its event count
     differs, or its km differ by more than ``rel_tol`` relative.
     """
-    inc = incremental.select(*DAILY_KEYS, F.col("total_km_driven").alias("incremental_km"),
+    inc = incremental.select(*[F.col(k).alias(f"_i_{k}") for k in DAILY_KEYS],
+                             F.col("total_km_driven").alias("incremental_km"),
                              F.col("total_events").alias("_inc_events"), F.lit(True).alias("_i"))
-    reb = rebuild.select(*DAILY_KEYS, F.col("total_km_driven").alias("rebuild_km"),
+    reb = rebuild.select(*[F.col(k).alias(f"_r_{k}") for k in DAILY_KEYS],
+                         F.col("total_km_driven").alias("rebuild_km"),
                          F.col("total_events").alias("_reb_events"), F.lit(True).alias("_r"))
-    both = inc.join(reb, DAILY_KEYS, "full")
+    # Null-safe keys: the rows of readings without a date pair up too.
+    on = [F.col(f"_i_{k}").eqNullSafe(F.col(f"_r_{k}")) for k in DAILY_KEYS]
+    both = (inc.join(reb, on, "full")
+            .select("*", *[F.coalesce(f"_i_{k}", f"_r_{k}").alias(k) for k in DAILY_KEYS]))
     a, b = F.col("incremental_km"), F.col("rebuild_km")
     scale = F.greatest(F.abs(a), F.abs(b))
     km_differ = ~a.eqNullSafe(b) & (a.isNull() | b.isNull() | (F.abs(a - b) > scale * rel_tol))

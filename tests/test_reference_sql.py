@@ -1,26 +1,31 @@
-"""Every report with reference SQL returns what its SQL returns, on the
-snapshot tables and on the small table copy with nulls and repeated keys."""
+"""Every report and job with reference SQL returns what its SQL returns, on
+the snapshot tables and on the small table copy with nulls and repeated
+keys."""
 
 from __future__ import annotations
 
 import pytest
 
-from fleetspark.plans import reports
+from fleetspark.plans import jobs, reports
 from fleetspark.plans.sql import names, reference_sql
 from tests.conftest import assert_same_rows, duck, folder, rows_of_duck, rows_of_spark
 
 
+def query(name):
+    return getattr(reports, name, None) or getattr(jobs, name)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", names())
 def test_report_matches_reference_sql(spark, name, scale):
-    df = getattr(reports, name)(spark, folder(scale))
+    df = query(name)(spark, folder(scale))
     expected = rows_of_duck(duck(scale), reference_sql(name))
     assert_same_rows(rows_of_spark(df), expected)
 
 
 @pytest.mark.parametrize("name", names())
 def test_report_columns_match_reference_sql(spark, name):
-    df = getattr(reports, name)(spark, folder("sf0.001"))
+    df = query(name)(spark, folder("sf0.001"))
     con = duck("sf0.001")
     cols = [d[0] for d in con.execute(reference_sql(name)).description]
     assert df.columns == cols
