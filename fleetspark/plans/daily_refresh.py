@@ -102,11 +102,11 @@ def update_day_last(store: TableStore, batch: DataFrame) -> None:
     overwritten by one job.
     """
     update = telemetry.last_of_day(batch)
-    dates = _dates_of(update)
+    dates = dates_of(update)
     if not dates:
         return
     if store.exists(*DAY_LAST):
-        current = _on_dates(store.read(*DAY_LAST), dates)
+        current = on_dates(store.read(*DAY_LAST), dates)
         merged = inc.merge_day_last(current, update)
     else:
         merged = update
@@ -220,8 +220,8 @@ def upsert_daily(store: TableStore, batch: DataFrame, run_name: str) -> DataFram
     staged = ("state", f"daily_upserts/{run_name}/staged")
     done = ("state", f"daily_upserts/{run_name}/staged_done")
     if not store.exists(*done):
-        dates = _dates_of(batch)
-        stored = _on_dates(read_daily(store), dates)
+        dates = dates_of(batch)
+        stored = on_dates(read_daily(store), dates)
         store.replace(inc.upsert_by_key(stored, batch), *staged, partition_by=("date",))
         store.replace(store.spark.createDataFrame([(True,)], "done boolean"), *done)
     store.replace_partitions(store.read(*staged), *DAILY)
@@ -249,14 +249,14 @@ def backfill_daily(store: TableStore, first: dt.date, last: dt.date,
     return read_daily(store)
 
 
-def _dates_of(df: DataFrame, column: str = "date") -> list[dt.date | None]:
+def dates_of(df: DataFrame, column: str = "date") -> list[dt.date | None]:
     """Distinct dates of a batch, None included when some rows have none
     (one value per calendar day, so the list is bounded by the days a batch
     spans, not by its rows)."""
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
-def _on_dates(df: DataFrame, dates: list[dt.date | None], column: str = "date") -> DataFrame:
+def on_dates(df: DataFrame, dates: list[dt.date | None], column: str = "date") -> DataFrame:
     known = [d for d in dates if d is not None]
     cond = F.col(column).isin(known) if known else F.lit(False)
     if len(known) < len(dates):

@@ -6,13 +6,16 @@ from __future__ import annotations
 
 import pytest
 
-from fleetspark.plans import jobs, reports
+from fleetspark.plans import jobs, reports, streams
 from fleetspark.plans.sql import names, reference_sql
 from tests.conftest import assert_same_rows, duck, folder, rows_of_duck, rows_of_spark
 
 
 def query(name):
-    return getattr(reports, name, None) or getattr(jobs, name)
+    for module in (reports, jobs, streams):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise AttributeError(name)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
