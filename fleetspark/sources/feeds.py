@@ -106,6 +106,8 @@ def read_drop(spark: SparkSession, path: str, feed: Feed) -> DataFrame | None:
     """The CSV drop at ``path`` as text columns, or None when it is absent."""
     try:
         return (spark.read.schema(feed.text_schema).option("header", True)
+                .option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False)
                 .option("mode", "FAILFAST").csv(path))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
