@@ -40,7 +40,7 @@ from fleetspark.functions.expressions import as_of_literal
 from fleetspark.operators import incremental as inc
 from fleetspark.operators import telemetry
 from fleetspark.sources.schemas import TELEMETRY_COLUMNS
-from fleetspark.sources.store import TableStore
+from fleetspark.sources.store import TableStore, clustered
 
 RAW_TELEMETRY = ("raw", "raw_telemetry")
 DAILY = ("intermediate", "telemetry_daily")
@@ -111,7 +111,7 @@ def update_day_last(store: TableStore, batch: DataFrame) -> None:
     else:
         merged = update
     staging = _fresh(store, "state", "day_last_merge")
-    merged.write.mode("overwrite").partitionBy("date").parquet(staging)
+    clustered(merged, ["date"]).write.mode("overwrite").partitionBy("date").parquet(staging)
     store.replace_partitions(store.spark.read.parquet(staging), *DAY_LAST)
 
 

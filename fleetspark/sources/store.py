@@ -14,6 +14,11 @@ layer. Two ways of writing exist:
 Overwrite modes are set on each writer, never through the session, so a
 session that sets ``partitionOverwriteMode`` cannot turn a full replace into a
 partial one or the reverse.
+
+Partitioned writes first group rows by the partition columns with the
+``rebalance`` hint: each partition value is written by few tasks (one file
+each, not one per task), and adaptive execution splits a very large value
+into several advisory-sized tasks and merges small ones.
 """
 
 from __future__ import annotations
@@ -24,6 +29,11 @@ from pyspark.sql import DataFrame, SparkSession
 LAYERS = ("raw", "staging", "intermediate", "marts", "quarantine", "state")
 
 
+def clustered(df: DataFrame, partition_by: tuple[str, ...] | list[str]) -> DataFrame:
+    """``df`` grouped by its partition columns for writing (see above)."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 class TableStore:
     """Parquet tables under ``root``, addressed by (layer, name)."""
 
@@ -48,7 +58,8 @@ class TableStore:
                 partition_by: tuple[str, ...] | list[str] = ()) -> str:
         """Write ``df`` as the whole table, dropping every earlier row."""
         path = self.path(layer, name)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = (clustered(df, partition_by).write.mode("overwrite")
+                  .option("partitionOverwriteMode", "static"))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -61,14 +72,15 @@ class TableStore:
         ``df`` must hold every row that the rewritten partitions should keep.
         """
         path = self.path(layer, name)
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (clustered(df, [partition_by]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_by).parquet(path))
         return path
 
     def append(self, df: DataFrame, layer: str, name: str,
                partition_by: tuple[str, ...] | list[str] = ()) -> str:
         path = self.path(layer, name)
-        writer = df.write.mode("append")
+        writer = clustered(df, partition_by).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
