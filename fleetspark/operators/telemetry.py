@@ -180,3 +180,22 @@ def fleet_daily_km(daily: DataFrame) -> DataFrame:
                  F.count_if(F.col("total_km_driven") > 0).alias("vehicles_moving"),
                  F.sum("total_km_driven").alias("total_km"),
                  F.sum("total_events").alias("total_events")))
+
+
+def idle_share(readings: DataFrame) -> DataFrame:
+    """Idling per vehicle-day: readings with the engine on and speed 0.
+
+    ``idle_share`` is idle readings over engine-on readings (NULL when the
+    engine was never on). Readings without a timestamp have no day and are
+    left out. One hash aggregate, combined map-side.
+    """
+    engine_on = F.col("engine_status")
+    idle = engine_on & (F.col("speed") == 0)
+    return (readings.filter(F.col("timestamp").isNotNull())
+            .groupBy("vehicle_id", F.to_date("timestamp").alias("date"))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count_if(engine_on).alias("engine_on_readings"),
+                 F.count_if(idle).alias("idle_readings"))
+            .withColumn("idle_share",
+                        F.when(F.col("engine_on_readings") > 0,
+                               F.col("idle_readings") / F.col("engine_on_readings"))))

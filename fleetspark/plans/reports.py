@@ -49,6 +49,11 @@ def fleet_daily_km(spark: SparkSession, folder: str) -> DataFrame:
     return telemetry.fleet_daily_km(_model(spark, folder).daily)
 
 
+def vehicle_idle_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of engine-on readings at speed 0 per vehicle-day."""
+    return telemetry.idle_share(_model(spark, folder).readings)
+
+
 def monthly_km(spark: SparkSession, folder: str) -> DataFrame:
     """Km per vehicle and calendar month."""
     return marts.monthly_km(_model(spark, folder).daily)

@@ -44,9 +44,26 @@ class TableStore:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
     def exists(self, layer: str, name: str) -> bool:
+        """Whether the table was written and committed.
+
+        A committed batch write leaves a ``_SUCCESS`` marker, checked with
+        one file-system call; without the marker (writers configured not to
+        leave one) the table is probed by reading its schema.
+        """
+        path = self.path(layer, name)
+        fs, hpath = self._fs(path)
+        if not fs.exists(hpath):
+            return False
+        if fs.exists(hpath.suffix("/_SUCCESS")):
+            return True
         try:
-            self.spark.read.parquet(self.path(layer, name)).schema
+            self.spark.read.parquet(path).schema
             return True
         except AnalysisException:
             return False
