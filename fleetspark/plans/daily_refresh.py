@@ -23,9 +23,9 @@ stopped anywhere can be resumed and ends as an uninterrupted run would:
    commit, so a reader sees a date either before or after, never half
    replaced, and repeating the step gives the same table.
 
-The plain run follows the reference semantics: each vehicle's first reading
-in the window has no predecessor and scores 0, so the table drifts from a
-full rebuild (see ``daily_drift``). The seeded run takes that predecessor
+The plain run recomputes the window from its readings alone: each
+vehicle's first reading in the window has no predecessor and scores 0, so
+the table drifts from a full rebuild (see ``daily_drift``). The seeded run takes that predecessor
 from the day-last state and matches a rebuild inside the window.
 """
 
