@@ -32,20 +32,22 @@ from the day-last state and matches a rebuild inside the window.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetspark.functions.expressions import as_of_literal
 from fleetspark.operators import incremental as inc
 from fleetspark.operators import telemetry
+from fleetspark.sources import schemas
 from fleetspark.sources.schemas import TELEMETRY_COLUMNS
 from fleetspark.sources.store import TableStore, clustered
 
 RAW_TELEMETRY = ("raw", "raw_telemetry")
 DAILY = ("intermediate", "telemetry_daily")
 DAY_LAST = ("state", "telemetry_day_last")
-WINDOW_SCHEMA = "first_date date, last_date date"
 
 
 # Readings
@@ -65,6 +67,24 @@ def read_readings(store: TableStore, table: tuple[str, str] = RAW_TELEMETRY) ->
     return store.read(*table).select(*TELEMETRY_COLUMNS, "event_date")
 
 
+def _days(first: dt.date, last: dt.date) -> list[str]:
+    return [(first + dt.timedelta(days=i)).isoformat() for i in range((last - first).days + 1)]
+
+
+READINGS_SCHEMA = T.StructType(schemas.RAW_TELEMETRY.fields
+                               + [T.StructField("event_date", T.DateType())])
+
+
+def read_readings_between(store: TableStore, first: dt.date, last: dt.date,
+                          table: tuple[str, str] = RAW_TELEMETRY) -> DataFrame:
+    """Stored readings dated ``first`` to ``last``: only those dates'
+    partition folders are listed and read."""
+    df = store.read_partitions(*table, "event_date", _days(first, last))
+    if df is None:
+        return store.spark.createDataFrame([], READINGS_SCHEMA)
+    return df.select(*TELEMETRY_COLUMNS, "event_date")
+
+
 def append_readings(store: TableStore, batch: DataFrame, track_state: bool = False,
                     table: tuple[str, str] = RAW_TELEMETRY) -> None:
     """Append arriving readings to the raw store; with ``track_state``, also
@@ -75,11 +95,65 @@ def append_readings(store: TableStore, batch: DataFrame, track_state: bool = Fal
 
 
 # Daily table and its state
+DAILY_SCHEMA = ("state", "telemetry_daily_schema")
+
+
 def read_daily(store: TableStore) -> DataFrame:
     """The stored daily table; columns added by later runs read NULL in
-    older partitions."""
-    df = store.spark.read.option("mergeSchema", "true").parquet(store.path(*DAILY))
-    return inc.daily_order(df)
+    older partitions.
+
+    Every write of the table records its schema (the union of the columns of
+    all partitions), so a read needs no pass over the files' footers; a
+    table written without that record is read by merging the footers.
+    """
+    reader = store.spark.read
+    if store.has_marker(*DAILY_SCHEMA):
+        reader = reader.schema(T.StructType.fromJson(json.loads(store.get_marker(*DAILY_SCHEMA))))
+    else:
+        reader = reader.option("mergeSchema", "true")
+    return inc.daily_order(reader.parquet(store.path(*DAILY)))
+
+
+def _record_daily_schema(store: TableStore, df: DataFrame, whole: bool) -> None:
+    """Record the table's schema after ``df`` was written: its own columns
+    when it replaced the whole table, else the stored ones plus any it adds."""
+    schema = df.schema
+    if not whole and store.has_marker(*DAILY_SCHEMA):
+        stored = T.StructType.fromJson(json.loads(store.get_marker(*DAILY_SCHEMA)))
+        known = set(stored.fieldNames())
+        schema = T.StructType(stored.fields + [f for f in df.schema.fields
+                                               if f.name not in known])
+    store.put_marker(*DAILY_SCHEMA, schema.json())
+
+
+def replace_daily(store: TableStore, rows: DataFrame) -> None:
+    """Write ``rows`` as the whole daily table, partitioned by date."""
+    store.replace(rows, *DAILY, partition_by=("date",))
+    _record_daily_schema(store, rows, whole=True)
+
+
+def replace_daily_dates(store: TableStore, rows: DataFrame) -> None:
+    """Rewrite the daily table's partitions of the dates in ``rows``."""
+    store.replace_partitions(rows, *DAILY)
+    _record_daily_schema(store, rows, whole=False)
+
+
+def read_daily_between(store: TableStore, first: dt.date, last: dt.date) -> DataFrame:
+    """Stored daily rows dated ``first`` to ``last``, listing only those
+    dates' partitions."""
+    schema = (T.StructType.fromJson(json.loads(store.get_marker(*DAILY_SCHEMA)))
+              if store.has_marker(*DAILY_SCHEMA) else None)
+    df = store.read_partitions(*DAILY, "date", _days(first, last), schema)
+    if df is None:
+        df = read_daily(store)
+    df = inc.daily_order(df)
+    return df.filter((F.col("date") >= as_of_literal(first)) & (F.col("date") <= as_of_literal(last)))
+
+
+def last_daily_date(store: TableStore) -> dt.date | None:
+    """Largest date of the stored daily table, from its partition folders."""
+    values = store.partition_values(*DAILY, "date")
+    return max(dt.date.fromisoformat(v) for v in values) if values else None
 
 
 def daily_exists(store: TableStore) -> bool:
@@ -88,7 +162,7 @@ def daily_exists(store: TableStore) -> bool:
 
 def build_daily(store: TableStore, readings: DataFrame, track_state: bool = False) -> DataFrame:
     """First build: the daily table over all readings, no date bound."""
-    store.replace(telemetry.telemetry_daily(readings), *DAILY, partition_by=("date",))
+    replace_daily(store, telemetry.telemetry_daily(readings))
     if track_state:
         store.replace(telemetry.last_of_day(readings), *DAY_LAST, partition_by=("date",))
     return read_daily(store)
@@ -154,19 +228,18 @@ class DailyRefresh:
     def window(self) -> tuple[dt.date, dt.date]:
         """The run's window, recorded on first use and reused afterwards."""
         marker = self._marker("window")
-        if self.store.exists(*marker):
-            row = self.store.read(*marker).first()
-            return row["first_date"], row["last_date"]
-        last = inc.last_stored_date(read_daily(self.store))
-        first, end = inc.lookback_window(last, self.as_of, self.lookback_days)
-        self.store.replace(self.store.spark.createDataFrame([(first, end)], WINDOW_SCHEMA),
-                           *marker)
+        if self.store.has_marker(*marker):
+            first, end = self.store.get_marker(*marker).split()
+            return dt.date.fromisoformat(first), dt.date.fromisoformat(end)
+        first, end = inc.lookback_window(last_daily_date(self.store), self.as_of,
+                                         self.lookback_days)
+        self.store.put_marker(*marker, f"{first.isoformat()} {end.isoformat()}")
         return first, end
 
     def batch(self, first: dt.date, last: dt.date) -> DataFrame:
         """Recomputed daily rows of the window."""
-        readings = inc.lookback_slice(read_readings(self.store, self.readings_table),
-                                      first, last)
+        readings = inc.lookback_slice(
+            read_readings_between(self.store, first, last, self.readings_table), first, last)
         if self.seeded:
             return inc.daily_for_days(readings, day_carries(self.store, first, last))
         return telemetry.telemetry_daily(readings)
@@ -174,27 +247,25 @@ class DailyRefresh:
     def stage(self, batch_columns: list[F.Column] | None = None) -> str:
         """Write the merged rows of the window's dates to the run's folder."""
         staged, done = self._marker("staged"), self._marker("staged_done")
-        if not self.store.exists(*done):
+        if not self.store.has_marker(*done):
             first, last = self.window()
             batch = self.batch(first, last)
             if batch_columns:
                 batch = batch.select("*", *batch_columns)
-            stored = read_daily(self.store).filter(
-                (F.col("date") >= as_of_literal(first)) & (F.col("date") <= as_of_literal(last)))
+            stored = read_daily_between(self.store, first, last)
             merged = inc.upsert_by_key(stored, batch)
             self.store.replace(merged, *staged, partition_by=("date",))
-            self.store.replace(self.store.spark.createDataFrame([(True,)], "done boolean"), *done)
+            self.store.put_marker(*done)
         return self.store.path(*staged)
 
     def publish(self) -> None:
         """Replace the staged dates' partitions of the daily table."""
         staged = self.store.read(*self._marker("staged"))
-        self.store.replace_partitions(staged, *DAILY)
-        self.store.replace(self.store.spark.createDataFrame([(True,)], "done boolean"),
-                           *self._marker("published"))
+        replace_daily_dates(self.store, staged)
+        self.store.put_marker(*self._marker("published"))
 
     def finished(self) -> bool:
-        return self.store.exists(*self._marker("published"))
+        return self.store.has_marker(*self._marker("published"))
 
     def run(self) -> DataFrame:
         """Run (or resume) the refresh and return the stored daily table.
@@ -219,12 +290,12 @@ def upsert_daily(store: TableStore, batch: DataFrame, run_name: str) -> DataFram
     """
     staged = ("state", f"daily_upserts/{run_name}/staged")
     done = ("state", f"daily_upserts/{run_name}/staged_done")
-    if not store.exists(*done):
+    if not store.has_marker(*done):
         dates = dates_of(batch)
         stored = on_dates(read_daily(store), dates)
         store.replace(inc.upsert_by_key(stored, batch), *staged, partition_by=("date",))
-        store.replace(store.spark.createDataFrame([(True,)], "done boolean"), *done)
-    store.replace_partitions(store.read(*staged), *DAILY)
+        store.put_marker(*done)
+    replace_daily_dates(store, store.read(*staged))
     return read_daily(store)
 
 
@@ -240,12 +311,12 @@ def backfill_daily(store: TableStore, first: dt.date, last: dt.date,
     name = run_name or f"{first.isoformat()}-{last.isoformat()}"
     staged = ("state", f"daily_backfills/{name}/staged")
     done = ("state", f"daily_backfills/{name}/staged_done")
-    if not store.exists(*done):
-        readings = inc.lookback_slice(read_readings(store), first, last)
+    if not store.has_marker(*done):
+        readings = inc.lookback_slice(read_readings_between(store, first, last), first, last)
         rows = inc.daily_for_days(readings, day_carries(store, first, last))
         store.replace(rows, *staged, partition_by=("date",))
-        store.replace(store.spark.createDataFrame([(True,)], "done boolean"), *done)
-    store.replace_partitions(store.read(*staged), *DAILY)
+        store.put_marker(*done)
+    replace_daily_dates(store, store.read(*staged))
     return read_daily(store)
 
 

@@ -113,7 +113,7 @@ def rerun_incremental_daily(spark: SparkSession, folder: str) -> DataFrame:
     stopped = dr.DailyRefresh(store, m.as_of, LOOKBACK_DAYS, run_name="nightly")
     staged = store.spark.read.parquet(stopped.stage())
     first_date = staged.agg(F.min("date")).first()[0]
-    store.replace_partitions(staged.filter(F.col("date") == F.lit(first_date)), *dr.DAILY)
+    dr.replace_daily_dates(store, staged.filter(F.col("date") == F.lit(first_date)))
     return dr.DailyRefresh(store, m.as_of, LOOKBACK_DAYS, run_name="nightly").run()
 
 

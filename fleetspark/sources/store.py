@@ -23,6 +23,8 @@ into several advisory-sized tasks and merges small ones.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +70,65 @@ class TableStore:
         except AnalysisException:
             return False
 
+    # Markers: tiny files recording a job's progress (a chosen window, a
+    # finished step). They are written with one file-system call each and
+    # put in place by a rename, so a marker is either absent or complete.
+    def put_marker(self, layer: str, name: str, text: str = "") -> None:
+        path = self.path(layer, name)
+        fs, hpath = self._fs(path)
+        tmp = hpath.suffix(f".tmp-{uuid.uuid4().hex}")
+        out = fs.create(tmp, True)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+        if fs.exists(hpath):
+            fs.delete(hpath, True)
+        fs.rename(tmp, hpath)
+
+    def has_marker(self, layer: str, name: str) -> bool:
+        fs, hpath = self._fs(self.path(layer, name))
+        return fs.exists(hpath)
+
+    def get_marker(self, layer: str, name: str) -> str:
+        fs, hpath = self._fs(self.path(layer, name))
+        jvm = self.spark.sparkContext._jvm
+        stream = fs.open(hpath)
+        try:
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def partition_values(self, layer: str, name: str, column: str) -> list[str]:
+        """Values of the top-level partition column, from the folder names
+        (one listing call; the default partition of NULL is left out)."""
+        fs, hroot = self._fs(self.path(layer, name))
+        if not fs.exists(hroot):
+            return []
+        prefix = f"{column}="
+        names = [st.getPath().getName() for st in fs.listStatus(hroot)]
+        return [n[len(prefix):] for n in names
+                if n.startswith(prefix) and n != f"{prefix}__HIVE_DEFAULT_PARTITION__"]
+
+    def read_partitions(self, layer: str, name: str, column: str, values: list[str],
+                        schema=None) -> DataFrame | None:
+        """Only the partitions ``column`` = one of ``values``, found by a path
+        glob, so the rest of the table is never listed; None when none of
+        them exists. The column may sit under one more partition level."""
+        root = self.path(layer, name)
+        fs, hroot = self._fs(root)
+        if not values or not fs.exists(hroot):
+            return None
+        top = [st.getPath().getName() for st in fs.listStatus(hroot)]
+        nested = not any(n.startswith(f"{column}=") for n in top)
+        pattern = f"{root}/*/" if nested else f"{root}/"
+        pattern += f"{column}={{{','.join(values)}}}"
+        found = fs.globStatus(self._fs(pattern)[1])
+        if found is None or len(found) == 0:
+            return None
+        reader = self.spark.read.option("basePath", root)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(pattern)
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 

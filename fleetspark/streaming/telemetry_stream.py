@@ -131,7 +131,7 @@ class DailyTableStream:
         if dr.daily_exists(self.store):
             dr.upsert_daily(self.store, rows, f"stream-{batch_id}")
         else:
-            self.store.replace(rows, *dr.DAILY, partition_by=("date",))
+            dr.replace_daily(self.store, rows)
 
     def start(self, stream: DataFrame, checkpoint: str,
               available_now: bool = True) -> StreamingQuery:
