@@ -107,23 +107,38 @@ def read_daily(store: TableStore) -> DataFrame:
     table written without that record is read by merging the footers.
     """
     reader = store.spark.read
-    if store.has_marker(*DAILY_SCHEMA):
-        reader = reader.schema(T.StructType.fromJson(json.loads(store.get_marker(*DAILY_SCHEMA))))
+    schema = _daily_schema(store)
+    if schema is not None:
+        reader = reader.schema(schema)
     else:
         reader = reader.option("mergeSchema", "true")
     return inc.daily_order(reader.parquet(store.path(*DAILY)))
 
 
+def _daily_schema(store: TableStore) -> T.StructType | None:
+    """The recorded schema of the daily table, or None when there is no
+    readable record (then the files' footers are merged)."""
+    if not store.has_marker(*DAILY_SCHEMA):
+        return None
+    try:
+        return T.StructType.fromJson(json.loads(store.get_marker(*DAILY_SCHEMA)))
+    except (ValueError, KeyError, TypeError):
+        return None
+
+
 def _record_daily_schema(store: TableStore, df: DataFrame, whole: bool) -> None:
     """Record the table's schema after ``df`` was written: its own columns
     when it replaced the whole table, else the stored ones plus any it adds."""
     schema = df.schema
-    if not whole and store.has_marker(*DAILY_SCHEMA):
-        stored = T.StructType.fromJson(json.loads(store.get_marker(*DAILY_SCHEMA)))
+    if not whole:
+        stored = _daily_schema(store)
+        if stored is None:
+            stored = store.spark.read.option("mergeSchema", "true").parquet(
+                store.path(*DAILY)).schema
         known = set(stored.fieldNames())
         schema = T.StructType(stored.fields + [f for f in df.schema.fields
                                                if f.name not in known])
-    store.put_marker(*DAILY_SCHEMA, schema.json())
+    store.put_marker(*DAILY_SCHEMA, schema.json(), replace=True)
 
 
 def replace_daily(store: TableStore, rows: DataFrame) -> None:
@@ -141,9 +156,7 @@ def replace_daily_dates(store: TableStore, rows: DataFrame) -> None:
 def read_daily_between(store: TableStore, first: dt.date, last: dt.date) -> DataFrame:
     """Stored daily rows dated ``first`` to ``last``, listing only those
     dates' partitions."""
-    schema = (T.StructType.fromJson(json.loads(store.get_marker(*DAILY_SCHEMA)))
-              if store.has_marker(*DAILY_SCHEMA) else None)
-    df = store.read_partitions(*DAILY, "date", _days(first, last), schema)
+    df = store.read_partitions(*DAILY, "date", _days(first, last), _daily_schema(store))
     if df is None:
         df = read_daily(store)
     df = inc.daily_order(df)
@@ -231,6 +244,7 @@ class DailyRefresh:
         if self.store.has_marker(*marker):
             first, end = self.store.get_marker(*marker).split()
             return dt.date.fromisoformat(first), dt.date.fromisoformat(end)
+        # The window is recorded before anything is staged or published.
         first, end = inc.lookback_window(last_daily_date(self.store), self.as_of,
                                          self.lookback_days)
         self.store.put_marker(*marker, f"{first.isoformat()} {end.isoformat()}")

@@ -71,18 +71,28 @@ class TableStore:
             return False
 
     # Markers: tiny files recording a job's progress (a chosen window, a
-    # finished step). They are written with one file-system call each and
-    # put in place by a rename, so a marker is either absent or complete.
-    def put_marker(self, layer: str, name: str, text: str = "") -> None:
+    # finished step) or a table's schema, each written with one file-system
+    # call instead of a Spark job.
+    def put_marker(self, layer: str, name: str, text: str = "",
+                   replace: bool = False) -> None:
+        """Write a marker. A first write goes to a new file that is renamed
+        into place, so the marker is either absent or complete; with
+        ``replace`` an existing marker is overwritten in place (readers of
+        such markers must tolerate a damaged one)."""
         path = self.path(layer, name)
         fs, hpath = self._fs(path)
+        if replace:
+            out = fs.create(hpath, True)
+            out.write(bytearray(text.encode("utf-8")))
+            out.close()
+            return
         tmp = hpath.suffix(f".tmp-{uuid.uuid4().hex}")
-        out = fs.create(tmp, True)
+        out = fs.create(tmp, False)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
-        if fs.exists(hpath):
-            fs.delete(hpath, True)
-        fs.rename(tmp, hpath)
+        if not fs.rename(tmp, hpath):
+            # Already written by an earlier attempt: keep it, drop our copy.
+            fs.delete(tmp, False)
 
     def has_marker(self, layer: str, name: str) -> bool:
         fs, hpath = self._fs(self.path(layer, name))
