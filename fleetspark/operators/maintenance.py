@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.functions.expressions import as_of_literal, days_between, month_start
+from fleetspark.functions.expressions import MONEY_SUM, as_of_literal, days_between, month_start
 from fleetspark.operators.staging import money
 
 MAX_DOWNTIME_DAYS = 1000
@@ -91,6 +91,50 @@ def open_jobs(maintenance: DataFrame, as_of: dt.date) -> DataFrame:
                     days_between(F.to_date("entry_date"), as_of_literal(as_of)).alias("days_open")))
 
 
+# Age bands of the workshop backlog: (label, first day, last day) of days
+# open at as_of, both ends included; the last band has no upper end.
+OPEN_AGE_BANDS = [("0-7", 0, 7), ("8-30", 8, 30), ("31-90", 31, 90),
+                  ("91-365", 91, 365), ("over 365", 366, None)]
+
+
+def _age_band(days: Column) -> tuple[Column, Column]:
+    """Band label and order of a days-open value. Jobs entered after as_of
+    fall in 'not yet entered' (order 0); jobs without an entry date in
+    'undated' (order 99)."""
+    label = F.when(days.isNull(), F.lit("undated")).when(days < 0, F.lit("not yet entered"))
+    order = F.when(days.isNull(), F.lit(99)).when(days < 0, F.lit(0))
+    for i, (name, lo, hi) in enumerate(OPEN_AGE_BANDS, start=1):
+        inside = days >= lo if hi is None else days.between(lo, hi)
+        label, order = label.when(inside, F.lit(name)), order.when(inside, F.lit(i))
+    return label, order
+
+
+def open_job_aging_by_type(maintenance: DataFrame, vehicles: DataFrame,
+                           as_of: dt.date) -> DataFrame:
+    """Open jobs per vehicle type and age band of days open at as_of.
+
+    A job counts under every distinct type its vehicle is listed with, and
+    under a NULL type when the vehicle is not listed. Jobs are reduced to
+    one row per (vehicle, band) before the join, so the join carries at most
+    one row per vehicle and band whatever the backlog's size.
+    """
+    days = days_between(F.to_date("entry_date"), as_of_literal(as_of))
+    band, order = _age_band(days)
+    per_vehicle = (maintenance.filter(F.col("return_date").isNull())
+                   .select("vehicle_id", band.alias("age_band"), order.alias("band_order"),
+                           money("amount").alias("amount"), days.alias("days_open"))
+                   .groupBy("vehicle_id", "age_band", "band_order")
+                   .agg(F.count(F.lit(1)).alias("jobs"),
+                        F.sum("amount").alias("amount"),
+                        F.max("days_open").alias("oldest")))
+    types = vehicles.select("vehicle_id", "type").distinct()
+    return (per_vehicle.join(types, "vehicle_id", "left")
+            .groupBy("type", "age_band", "band_order")
+            .agg(F.sum("jobs").alias("open_jobs"),
+                 F.sum("amount").cast(MONEY_SUM).alias("open_amount"),
+                 F.max("oldest").alias("max_days_open")))
+
+
 def reversed_jobs(maintenance: DataFrame) -> DataFrame:
     """Jobs returned before they entered (negative days, no downtime)."""
     return (maintenance

@@ -94,6 +94,12 @@ def open_jobs(spark: SparkSession, folder: str) -> DataFrame:
     return mnt.open_jobs(m.raw_maintenance, m.as_of)
 
 
+def open_job_aging_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Workshop backlog per vehicle type, banded by days open at as_of."""
+    m = _model(spark, folder)
+    return mnt.open_job_aging_by_type(m.raw_maintenance, m.vehicles, m.as_of)
+
+
 def reversed_jobs(spark: SparkSession, folder: str) -> DataFrame:
     return mnt.reversed_jobs(_model(spark, folder).raw_maintenance)
 
