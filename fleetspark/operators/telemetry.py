@@ -146,6 +146,39 @@ def telemetry_daily(readings: DataFrame) -> DataFrame:
     return daily_from_scored(scored_readings(readings))
 
 
+# Fastest plausible average speed between two readings, in km/h; an odometer
+# rise implying more is a counter glitch rather than driving.
+MAX_PLAUSIBLE_KMH = 200.0
+
+
+def daily_km_outliers(readings: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH) -> DataFrame:
+    """Vehicle-days crediting km that no vehicle could drive.
+
+    A credited reading is implausible when its odometer rise, over the time
+    since the vehicle's previous reading, implies more than ``max_kmh``, or
+    when km are credited with no time elapsed. One row per vehicle-day with
+    at least one such reading: the day's km, the implausible readings and the
+    km they credit. The previous reading's odometer and timestamp travel
+    together through the same skew-safe predecessor step as the daily km.
+    """
+    state = "_state"
+    prev = F.col(f"prev_{state}")
+    scored = (with_previous(readings.withColumn(
+                  state, F.struct("odometer_value", "timestamp")), state)
+              .withColumn("prev_odometer_value", prev["odometer_value"])
+              .withColumn("km_driven", counter_delta()))
+    micros = F.timestamp_diff("MICROSECOND", prev["timestamp"], F.col("timestamp"))
+    credited = F.col("km_driven") > 0
+    implausible = credited & ((micros == 0)
+                              | (F.col("km_driven") * F.lit(3.6e9) > F.lit(max_kmh) * micros))
+    return (scored.groupBy("vehicle_id", "date")
+            .agg(F.sum("km_driven").alias("total_km_driven"),
+                 F.count_if(implausible).alias("implausible_readings"),
+                 F.sum(F.when(implausible, F.col("km_driven")).otherwise(F.lit(0.0)))
+                 .alias("implausible_km"))
+            .filter(F.col("implausible_readings") > 0))
+
+
 def odometer_falls(readings: DataFrame) -> DataFrame:
     """Readings whose odometer is below the previous reading's (scored 0 km)."""
     return (with_previous(readings)

@@ -39,6 +39,11 @@ def odometer_falls(spark: SparkSession, folder: str) -> DataFrame:
     return telemetry.odometer_falls(_model(spark, folder).readings)
 
 
+def daily_km_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle-days whose credited km include physically impossible rises."""
+    return telemetry.daily_km_outliers(_model(spark, folder).readings)
+
+
 def tied_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings of one vehicle sharing a timestamp (undefined order)."""
     return telemetry.tied_readings(_model(spark, folder).readings)
