@@ -39,9 +39,10 @@ SHARD_BYTES = 12 << 20
 SLICE_BYTES = 4 << 20
 LEAST_SHARE = 2.0 ** -18
 PAIRS = "shard long, batch long, doc_id array<long>, pairs binary"
+NO_IDS = np.empty(0, np.int64)
 KNOWN_PART = 64
-SUMS = ("batch long, shard long, trained long, types long, doc_id array<long>, n array<int>, n_known array<int>,"
-        " base array<double>, score array<double>")
+SUMS = ("batch long, shard long, trained long, types long, doc_id array<long>, text array<int>, n array<int>,"
+        " n_known array<int>, base array<double>, score array<float>")
 
 
 @dataclass(frozen=True)
@@ -143,6 +144,7 @@ def score_texts(texts: DataFrame) -> DataFrame:
     plan = _plan(texts)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pack each slice's pairs by shard; the first pack also has the slice's ids."""
         for batch in text_slices(batches, limit=SLICE_BYTES):
             trained = ~batch["held_out"].to_numpy(zero_copy_only=False)
             ids = batch["doc_id"].to_numpy()
@@ -151,11 +153,9 @@ def score_texts(texts: DataFrame) -> DataFrame:
             order = np.argsort(first, kind="stable")
             order = order[np.argsort(shard[order], kind="stable")]
             cuts = np.flatnonzero(np.diff(shard[order])) + 1
-            packed, named = [], []
-            for rows in np.split(order, cuts):
-                own, at = np.unique(text[rows], return_inverse=True)
-                packed.append(_packed(first[rows], second[rows], at, trained[text[rows]]))
-                named.append(ids[own])
+            packed = [_packed(first[rows], second[rows], text[rows], trained[text[rows]])
+                      for rows in np.split(order, cuts)]
+            named = [ids] + [NO_IDS] * (len(packed) - 1)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(shard[order][np.append(0, cuts)]), pa.array(np.full(len(packed), ids[0])),
                  pa.array(named, pa.list_(pa.int64())), pa.array(packed)], ["shard", "batch", "doc_id", "pairs"])
@@ -222,12 +222,12 @@ def _score_shard(table: pa.Table, plan: Plan) -> pa.Table:
     table = table.combine_chunks()
     shard = table["shard"][0].as_py()
     hot = (shard - plan.shards) >> 20 if shard >= plan.shards else None
-    texts = np.diff(table["doc_id"].combine_chunks().offsets.to_numpy())
-    bounds = np.concatenate([[0], np.cumsum(texts)])
     parts = [_unpacked(pairs.as_py(), 4) for pairs in table["pairs"]]
     first, second, trained = (np.concatenate([part[k] for part in parts]) for k in (0, 1, 3))
-    text = np.concatenate([part[2].astype(np.int64) + bound for part, bound in zip(parts, bounds)])
+    text = np.concatenate([part[2].astype(np.int64) | k << WORD_BITS for k, part in enumerate(parts)])
     del parts
+    texts, text = np.unique(text, return_inverse=True)
+    bounds = np.searchsorted(texts, np.arange(table.num_rows + 1) << WORD_BITS)
     trained = trained.astype(bool)
     with tempfile.TemporaryDirectory() as folder:
         trie = PairTrie(first[trained], second[trained], folder)
@@ -252,14 +252,14 @@ def _score_shard(table: pa.Table, plan: Plan) -> pa.Table:
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, kind))
 
     def summed(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(text, values, bounds[-1])
+        return np.bincount(text, values, len(texts))
 
     once = np.arange(table.num_rows) == 0
     return pa.table({
         "batch": table["batch"], "shard": table["shard"], "trained": once * int(trained.sum()),
         "types": once * (len(trie.totals) if hot is None else 0), "doc_id": table["doc_id"],
-        "n": listed(summed(None), pa.int32()), "n_known": listed(summed(known).astype(np.int32), pa.int32()),
-        "base": listed(summed(base), pa.float64()), "score": listed(summed(logs), pa.float64())})
+        "text": listed(texts & ((1 << WORD_BITS) - 1), pa.int32()), "n": listed(summed(None), pa.int32()), "n_known": listed(summed(known).astype(np.int32), pa.int32()),
+        "base": listed(summed(base), pa.float64()), "score": listed(summed(logs), pa.float32())})
 
 
 def _finished(sums: DataFrame, plan: Plan) -> DataFrame:
@@ -275,8 +275,8 @@ def _finished(sums: DataFrame, plan: Plan) -> DataFrame:
 
     def add(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        lists = {name: table[name].combine_chunks() for name in ("doc_id", "n", "n_known", "base", "score")}
-        sizes = np.diff(lists["doc_id"].offsets.to_numpy())
+        lists = {name: table[name].combine_chunks() for name in ("doc_id", "text", "n", "n_known", "base", "score")}
+        sizes = np.diff(lists["text"].offsets.to_numpy())
         values = {name: column.flatten().to_numpy() for name, column in lists.items()}
         shard = np.repeat(table["shard"].to_numpy(), sizes)
         hot = np.where(shard >= plan.shards, (shard - plan.shards) >> 20, -1)
@@ -285,7 +285,7 @@ def _finished(sums: DataFrame, plan: Plan) -> DataFrame:
         score = values["score"] - np.where(split, n * whole[hot], 0.0)
         base = values["base"] + np.where(word, n * np.log10(hot_totals + 1)[hot], 0.0)
         known = values["n_known"] + np.where(word & (hot_totals[hot] > 0), n, 0)
-        ids, text = np.unique(values["doc_id"], return_inverse=True)
+        ids, text = values["doc_id"], values["text"]
         n = np.bincount(text, n).astype(np.int64)
         return pa.table({
             "doc_id": ids, "n_tokens": n, "n_known": np.bincount(text, known).astype(np.int64) + int(ends > 0),
