@@ -42,7 +42,8 @@ def parse_id(c: Column | str) -> Column:
     """Text id to long: trimmed, read as a decimal number and truncated toward
     zero, so '7', '7.0' and ' 7 ' all give 7. NULL for text that is not a
     number or is missing; loaders reject such rows before writing."""
-    return F.trim(_col(c)).try_cast("decimal(38,9)").cast("long")
+    number = F.regexp_replace(F.trim(_col(c)), r"(\.\d{9})\d+$", "$1")
+    return number.try_cast("decimal(38,9)").cast("long")
 
 
 def parse_double(c: Column | str) -> Column:

@@ -29,21 +29,21 @@ def maintenance_facts(maintenance: DataFrame, as_of: dt.date) -> DataFrame:
         F.col("return_date").isNotNull().alias("is_closed"))
 
 
-def _downtime_bounds(as_of: dt.date, max_days: int) -> tuple[Column, Column, Column]:
+def _downtime_bounds(as_of: dt.date, max_days: int | None) -> tuple[Column, Column, Column]:
     """(first day, uncapped last day, capped last day) of a job's downtime."""
     lo = F.to_date("entry_date")
     end = F.least(F.coalesce(F.to_date("return_date"), as_of_literal(as_of)),
                   as_of_literal(as_of))
-    hi = F.least(end, F.date_add(lo, max_days - 1))
+    hi = end if max_days is None else F.least(end, F.date_add(lo, max_days - 1))
     return lo, end, hi
 
 
 def downtime_days(maintenance: DataFrame, as_of: dt.date,
-                  max_days: int = MAX_DOWNTIME_DAYS) -> DataFrame:
+                  max_days: int | None = MAX_DOWNTIME_DAYS) -> DataFrame:
     """One row per job row per calendar day in the workshop.
 
     Days run from the entry date to the return date (as_of while open), both
-    included, never past as_of and at most ``max_days`` per job. Reversed
+    included, never past as_of and at most ``max_days`` per job (None: no limit). Reversed
     jobs and jobs entered after as_of give no row. The range is filtered
     before ``sequence`` (which would count backwards on reversed bounds), and
     each row expands on its own, so no join or shuffle is involved.

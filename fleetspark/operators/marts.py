@@ -154,7 +154,8 @@ def costliest_vehicles(cpk: DataFrame, as_of: dt.date, k: int = 10) -> DataFrame
                   .select("vehicle_id", "_r.*"))
     top = candidates.orderBy(F.col("cost_per_km").desc(), F.col("vehicle_id").asc()).limit(k)
     ranked = Window.orderBy(F.col("cost_per_km").desc(), F.col("vehicle_id").asc())
-    return top.select(F.row_number().over(ranked).alias("rank"), *CPK_COLUMNS)
+    return top.select(F.row_number().over(ranked).alias("rank"),
+                      *[c for c in CPK_COLUMNS if c != "period_end"])
 
 
 def mart_preview(mart: DataFrame, n: int = 10) -> DataFrame:

@@ -7,7 +7,11 @@ Tables in the store (``fleetspark.sources.store.TableStore``):
 * ``intermediate/telemetry_daily``: the daily table, partitioned by ``date``;
 * ``state/telemetry_day_last``: the last reading of every vehicle-day, kept
   for the seeded refresh and the backfill, partitioned by ``date``;
-* ``state/daily_runs/<run>``: what one refresh run chose and staged.
+* ``raw/raw_telemetry_batches``: readings that streams landed, by stream and
+  batch; every read of the readings covers both raw tables;
+* ``state/daily_runs/<version>/<run>``: what one refresh run chose and staged.
+  The version names the whole build of the daily table that the run started
+  from, so a rebuilt table is never taken for one that the run has updated.
 
 A lookback run (``DailyRefresh``) goes in three recorded steps, so a run
 stopped anywhere can be resumed and ends as an uninterrupted run would:
@@ -19,9 +23,9 @@ stopped anywhere can be resumed and ends as an uninterrupted run would:
    key was not recomputed, plus the recomputed rows), written to the run's
    folder; the stored table is untouched until this step is complete;
 3. *publish*: those dates' partitions are replaced from the staged rows by a
-   dynamic partition overwrite. Spark moves each new partition into place at
-   commit, so a reader sees a date either before or after, never half
-   replaced, and repeating the step gives the same table.
+   dynamic partition overwrite. Spark takes each old partition away and then
+   moves the new one in, so a date can be missing for a moment, or after a
+   stop until the run is resumed; repeating the step gives the same table.
 
 The plain run recomputes the window from its readings alone: each
 vehicle's first reading in the window has no predecessor and scores 0, so
@@ -33,6 +37,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +70,24 @@ def store_readings(store: TableStore, readings: DataFrame,
 
 
 def read_readings(store: TableStore, table: tuple[str, str] = RAW_TELEMETRY) -> DataFrame:
-    return store.read(*table).select(*TELEMETRY_COLUMNS, "event_date")
+    found = [store.spark.read.schema(READINGS_SCHEMA).parquet(store.path(*name))
+             .select(*TELEMETRY_COLUMNS, "event_date") for name in (table, batches_of(table)) if store.exists(*name)]
+    if not found:
+        return store.spark.createDataFrame([], READINGS_SCHEMA)
+    return reduce(DataFrame.unionByName, found)
+
+
+def batches_of(table: tuple[str, str]) -> tuple[str, str]:
+    """Where streams land readings that belong to a raw table."""
+    return table[0], f"{table[1]}_batches"
+
+
+def land_batch(store: TableStore, batch: DataFrame, stream: str, batch_id: int,
+               table: tuple[str, str] = RAW_TELEMETRY) -> DataFrame:
+    """Store one batch of a stream's readings; landing it again replaces it."""
+    name = f"{batches_of(table)[1]}/stream={stream}/batch_id={batch_id}"
+    store.replace(with_event_date(batch), table[0], name, partition_by=("event_date",))
+    return store.read(table[0], name).select(*TELEMETRY_COLUMNS)
 
 
 def _days(first: dt.date, last: dt.date) -> list[str]:
@@ -79,10 +102,13 @@ def read_readings_between(store: TableStore, first: dt.date, last: dt.date,
                           table: tuple[str, str] = RAW_TELEMETRY) -> DataFrame:
     """Stored readings dated ``first`` to ``last``: only those dates'
     partition folders are listed and read."""
-    df = store.read_partitions(*table, "event_date", _days(first, last))
-    if df is None:
+    days = _days(first, last)
+    found = [store.read_partitions(*table, "event_date", days, READINGS_SCHEMA),
+             store.read_partitions(*batches_of(table), "event_date", days, READINGS_SCHEMA, levels_above=2)]
+    found = [df.select(*TELEMETRY_COLUMNS, "event_date") for df in found if df is not None]
+    if not found:
         return store.spark.createDataFrame([], READINGS_SCHEMA)
-    return df.select(*TELEMETRY_COLUMNS, "event_date")
+    return reduce(DataFrame.unionByName, found)
 
 
 def append_readings(store: TableStore, batch: DataFrame, track_state: bool = False,
@@ -96,6 +122,7 @@ def append_readings(store: TableStore, batch: DataFrame, track_state: bool = Fal
 
 # Daily table and its state
 DAILY_SCHEMA = ("state", "telemetry_daily_schema")
+DAILY_VERSION = ("state", "telemetry_daily_version")
 
 
 def read_daily(store: TableStore) -> DataFrame:
@@ -145,6 +172,20 @@ def replace_daily(store: TableStore, rows: DataFrame) -> None:
     """Write ``rows`` as the whole daily table, partitioned by date."""
     store.replace(rows, *DAILY, partition_by=("date",))
     _record_daily_schema(store, rows, whole=True)
+    store.put_marker(*DAILY_VERSION, uuid.uuid4().hex, replace=True)
+
+
+def daily_version(store: TableStore) -> str:
+    """The name of the last whole build of the daily table."""
+    return store.get_marker(*DAILY_VERSION) if store.has_marker(*DAILY_VERSION) else "first"
+
+
+def _attempt(store: TableStore, job: str) -> str:
+    """The folder of a job's unfinished attempt, or of a new one if all are finished."""
+    number = 0
+    while store.has_marker("state", f"{job}/{number}/published"):
+        number += 1
+    return f"{job}/{number}"
 
 
 def replace_daily_dates(store: TableStore, rows: DataFrame) -> None:
@@ -232,11 +273,11 @@ class DailyRefresh:
         self.seeded = seeded
         self.readings_table = readings
         kind = "seeded" if seeded else "lookback"
-        self.run_dir = f"daily_runs/{run_name or as_of.isoformat()}-{kind}-{lookback_days}"
+        self.run_name = f"{run_name or as_of.isoformat()}-{kind}-{lookback_days}"
 
     # Recorded steps
     def _marker(self, step: str) -> tuple[str, str]:
-        return ("state", f"{self.run_dir}/{step}")
+        return ("state", f"daily_runs/{daily_version(self.store)}/{self.run_name}/{step}")
 
     def window(self) -> tuple[dt.date, dt.date]:
         """The run's window, recorded on first use and reused afterwards."""
@@ -285,10 +326,13 @@ class DailyRefresh:
         """Run (or resume) the refresh and return the stored daily table.
 
         With no stored table yet this is the first build over all readings.
+        That counts as this run, so running it again changes nothing.
         """
         if not daily_exists(self.store):
-            return build_daily(self.store, read_readings(self.store, self.readings_table)
-                               .drop("event_date"), track_state=self.seeded)
+            built = build_daily(self.store, read_readings(self.store, self.readings_table)
+                                .drop("event_date"), track_state=self.seeded)
+            self.store.put_marker(*self._marker("published"))
+            return built
         if not self.finished():
             self.stage()
             self.publish()
@@ -302,14 +346,15 @@ def upsert_daily(store: TableStore, batch: DataFrame, run_name: str) -> DataFram
     ``run_name`` first, so a retry after a stop finishes the same merge.
     Columns the batch adds are added to the table.
     """
-    staged = ("state", f"daily_upserts/{run_name}/staged")
-    done = ("state", f"daily_upserts/{run_name}/staged_done")
+    attempt = _attempt(store, f"daily_upserts/{daily_version(store)}/{run_name}")
+    staged, done = ("state", f"{attempt}/staged"), ("state", f"{attempt}/staged_done")
     if not store.has_marker(*done):
         dates = dates_of(batch)
         stored = on_dates(read_daily(store), dates)
         store.replace(inc.upsert_by_key(stored, batch), *staged, partition_by=("date",))
         store.put_marker(*done)
     replace_daily_dates(store, store.read(*staged))
+    store.put_marker("state", f"{attempt}/published")
     return read_daily(store)
 
 
@@ -319,18 +364,24 @@ def backfill_daily(store: TableStore, first: dt.date, last: dt.date,
 
     Each day's first reading takes its true predecessor from the day-last
     state, however old, so the range matches a full rebuild. The range's
-    partitions are replaced by the recomputed rows (staged first, so a rerun
-    gives the same table); other dates stay as they were.
+    partitions are replaced by the recomputed rows, staged first, so that a
+    stopped run can be resumed; stored dates of the range that have no
+    readings any more lose their rows. Other dates stay as they were.
     """
     name = run_name or f"{first.isoformat()}-{last.isoformat()}"
-    staged = ("state", f"daily_backfills/{name}/staged")
-    done = ("state", f"daily_backfills/{name}/staged_done")
+    attempt = _attempt(store, f"daily_backfills/{daily_version(store)}/{name}")
+    staged, done = ("state", f"{attempt}/staged"), ("state", f"{attempt}/staged_done")
     if not store.has_marker(*done):
         readings = inc.lookback_slice(read_readings_between(store, first, last), first, last)
         rows = inc.daily_for_days(readings, day_carries(store, first, last))
         store.replace(rows, *staged, partition_by=("date",))
         store.put_marker(*done)
     replace_daily_dates(store, store.read(*staged))
+    kept = store.partition_values(*staged, "date")
+    for date in store.partition_values(*DAILY, "date"):
+        if first.isoformat() <= date <= last.isoformat() and date not in kept:
+            store.empty_partition(*DAILY, f"date={date}")
+    store.put_marker("state", f"{attempt}/published")
     return read_daily(store)
 
 
@@ -350,6 +401,4 @@ def on_dates(df: DataFrame, dates: list[dt.date | None], column: str = "date") -
 
 
 def _fresh(store: TableStore, layer: str, name: str) -> str:
-    import uuid
-
     return store.path(layer, f"{name}-{uuid.uuid4().hex}")

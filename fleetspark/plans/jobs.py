@@ -25,7 +25,12 @@ from fleetspark.sources import feeds
 from fleetspark.sources.store import TableStore
 from fleetspark.sources.tables import read_table
 
-LOOKBACK_DAYS = 7
+LOOKBACK_CONF = "fleetspark.lookbackDays"
+
+
+def lookback_days(spark: SparkSession) -> int:
+    """Days that a lookback run goes back: ``fleetspark.lookbackDays``, or 7."""
+    return int(spark.conf.get(LOOKBACK_CONF, "7"))
 
 
 def new_store(spark: SparkSession, root: str | None = None) -> TableStore:
@@ -90,7 +95,7 @@ def lookback_slice(spark: SparkSession, folder: str) -> DataFrame:
     m, store = _first_build(spark, folder)
     dr.append_readings(store, m.late_telemetry)
     last = inc.last_stored_date(dr.read_daily(store))
-    first, end = inc.lookback_window(last, m.as_of, LOOKBACK_DAYS)
+    first, end = inc.lookback_window(last, m.as_of, lookback_days(spark))
     return inc.lookback_slice(dr.read_readings(store), first, end)
 
 
@@ -98,7 +103,7 @@ def incremental_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily table after a first build and one lookback run over late data."""
     m, store = _first_build(spark, folder)
     dr.append_readings(store, m.late_telemetry)
-    return dr.DailyRefresh(store, m.as_of, LOOKBACK_DAYS).run()
+    return dr.DailyRefresh(store, m.as_of, lookback_days(spark)).run()
 
 
 def rerun_incremental_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,18 +115,18 @@ def rerun_incremental_daily(spark: SparkSession, folder: str) -> DataFrame:
     """
     m, store = _first_build(spark, folder)
     dr.append_readings(store, m.late_telemetry)
-    stopped = dr.DailyRefresh(store, m.as_of, LOOKBACK_DAYS, run_name="nightly")
+    stopped = dr.DailyRefresh(store, m.as_of, lookback_days(spark), run_name="nightly")
     staged = store.spark.read.parquet(stopped.stage())
     first_date = staged.agg(F.min("date")).first()[0]
     dr.replace_daily_dates(store, staged.filter(F.col("date") == F.lit(first_date)))
-    return dr.DailyRefresh(store, m.as_of, LOOKBACK_DAYS, run_name="nightly").run()
+    return dr.DailyRefresh(store, m.as_of, lookback_days(spark), run_name="nightly").run()
 
 
 def seeded_incremental_daily(spark: SparkSession, folder: str) -> DataFrame:
     """As incremental_daily, each window's first reading seeded from state."""
     m, store = _first_build(spark, folder, track_state=True)
     dr.append_readings(store, m.late_telemetry, track_state=True)
-    return dr.DailyRefresh(store, m.as_of, LOOKBACK_DAYS, seeded=True).run()
+    return dr.DailyRefresh(store, m.as_of, lookback_days(spark), seeded=True).run()
 
 
 def incremental_vs_rebuild(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +142,7 @@ def ignored_late_events(spark: SparkSession, folder: str) -> DataFrame:
     # The daily table has a row for every reading's date, so its last date
     # is the readings' last date.
     last = m.raw_telemetry.agg(F.max(F.to_date("timestamp"))).first()[0]
-    return inc.ignored_late_events(m.late_telemetry, last, m.as_of, LOOKBACK_DAYS)
+    return inc.ignored_late_events(m.late_telemetry, last, m.as_of, lookback_days(spark))
 
 
 def upsert_by_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,10 +191,10 @@ def replay_daily_runs(spark: SparkSession, folder: str,
     dr.build_daily(store, first_days)
     night = start
     while night <= end:
-        dr.DailyRefresh(store, night, LOOKBACK_DAYS).run()
+        dr.DailyRefresh(store, night, lookback_days(spark)).run()
         night += dt.timedelta(days=1)
     dr.append_readings(store, m.late_telemetry)
-    return dr.DailyRefresh(store, end, LOOKBACK_DAYS, run_name=f"{end}-late").run()
+    return dr.DailyRefresh(store, end, lookback_days(spark), run_name=f"{end}-late").run()
 
 
 # Nightly build
@@ -200,5 +205,5 @@ def refresh_fleet(spark: SparkSession, folder: str) -> DataFrame:
     m = FleetModel(spark, folder)
     store = new_store(spark)
     load_raw(store, m.raw_vehicles, m.raw_maintenance, m.raw_telemetry)
-    return FleetRefresh(store, m.as_of, LOOKBACK_DAYS).run()
+    return FleetRefresh(store, m.as_of, lookback_days(spark)).run()
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.plans import daily_refresh as dr
-from fleetspark.plans.jobs import LOOKBACK_DAYS, new_store
+from fleetspark.plans.jobs import lookback_days, new_store
 from fleetspark.plans.model import FleetModel
 from fleetspark.sources import schemas
 from fleetspark.streaming.availability_stream import AvailabilityAnswers
@@ -20,7 +20,7 @@ from fleetspark.streaming.sources import table_files_stream
 from fleetspark.streaming.telemetry_stream import (
     DailyTableStream,
     LookbackRefreshStream,
-    land_readings,
+    ReadingsStream,
 )
 
 READING_TABLES = ["raw_telemetry", "late_telemetry"]
@@ -33,9 +33,9 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
 def raw_telemetry_append_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Arriving readings appended to the raw store by event date."""
     store = new_store(spark)
-    path = store.path(*dr.RAW_TELEMETRY)
-    land_readings(_readings(spark, folder), path,
-                  store.path("state", "checkpoints/raw_append")).awaitTermination()
+    ReadingsStream(store).start(
+        _readings(spark, folder), store.path("state", "checkpoints/raw_append")
+    ).awaitTermination()
     return dr.read_readings(store)
 
 
@@ -52,7 +52,7 @@ def incremental_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The daily table after one lookback refresh per arriving batch."""
     m = FleetModel(spark, folder)
     store = new_store(spark)
-    LookbackRefreshStream(store, m.as_of, LOOKBACK_DAYS).start(
+    LookbackRefreshStream(store, m.as_of, lookback_days(spark)).start(
         _readings(spark, folder), store.path("state", "checkpoints/lookback_stream")
     ).awaitTermination()
     return dr.read_daily(store)

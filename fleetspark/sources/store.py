@@ -4,8 +4,11 @@ A table lives at ``<root>/<layer>/<name>``; layers are ``raw``, ``staging``,
 ``intermediate``, ``marts`` and ``quarantine``. Writing a table creates its
 layer. Two ways of writing exist:
 
-* ``replace`` swaps the whole table (static overwrite): old rows never mix
-  with new ones, and rerunning it after a stop gives the same table;
+* ``replace`` swaps the whole table: the new rows are written beside it and
+  take its place once they are complete, so a failed write leaves the old
+  table as it was. The old table moves to ``<root>/replaced``, where it can be
+  deleted when nobody needs it any more; one that the same store object wrote
+  is deleted at once;
 * ``replace_partitions`` rewrites only the date partitions present in the
   given rows (dynamic overwrite). Spark writes the new partitions into a
   staging folder and moves each into place at commit, so a failed write
@@ -23,10 +26,12 @@ into several advisory-sized tasks and merges small ones.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 LAYERS = ("raw", "staging", "intermediate", "marts", "quarantine", "state")
 
@@ -42,6 +47,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -119,17 +125,15 @@ class TableStore:
                 if n.startswith(prefix) and n != f"{prefix}__HIVE_DEFAULT_PARTITION__"]
 
     def read_partitions(self, layer: str, name: str, column: str, values: list[str],
-                        schema=None) -> DataFrame | None:
+                        schema=None, levels_above: int = 0) -> DataFrame | None:
         """Only the partitions ``column`` = one of ``values``, found by a path
         glob, so the rest of the table is never listed; None when none of
-        them exists. The column may sit under one more partition level."""
+        them exists. The column may sit under ``levels_above`` others."""
         root = self.path(layer, name)
         fs, hroot = self._fs(root)
         if not values or not fs.exists(hroot):
             return None
-        top = [st.getPath().getName() for st in fs.listStatus(hroot)]
-        nested = not any(n.startswith(f"{column}=") for n in top)
-        pattern = f"{root}/*/" if nested else f"{root}/"
+        pattern = f"{root}/" + "*/" * levels_above
         pattern += f"{column}={{{','.join(values)}}}"
         found = fs.globStatus(self._fs(pattern)[1])
         if found is None or len(found) == 0:
@@ -140,19 +144,50 @@ class TableStore:
         return reader.parquet(pattern)
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        """The stored table. One that was written without rows, and so may have
+        no files to tell its columns, is read by the schema kept beside it."""
+        try:
+            return self.spark.read.parquet(self.path(layer, name))
+        except AnalysisException:
+            if not self.has_marker("state", f"schemas/{layer}/{name}"):
+                raise
+            schema = json.loads(self.get_marker("state", f"schemas/{layer}/{name}"))
+            return self.spark.createDataFrame([], StructType.fromJson(schema))
 
     def replace(self, df: DataFrame, layer: str, name: str,
                 partition_by: tuple[str, ...] | list[str] = ()) -> str:
         """Write ``df`` as the whole table, dropping every earlier row."""
         path = self.path(layer, name)
-        writer = (clustered(df, partition_by).write.mode("overwrite")
-                  .option("partitionOverwriteMode", "static"))
+        fresh = self.path("state", f"writing/{uuid.uuid4().hex}")
+        writer = clustered(df, partition_by).write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        writer.parquet(fresh)
+        self.put_marker("state", f"schemas/{layer}/{name}", df.schema.json(), replace=True)
+        self._take_place(fresh, path, f"{layer}/{name}")
         return path
 
+    def _take_place(self, fresh: str, path: str, name: str) -> None:
+        """Move a complete table to its path, and what was there aside."""
+        fs, target = self._fs(path)
+        fs.mkdirs(target.getParent())
+        if fs.exists(target):
+            aside = self._fs(f"{self.root}/replaced/{name}-{uuid.uuid4().hex}")[1]
+            fs.mkdirs(aside.getParent())
+            if not fs.rename(target, aside):
+                raise OSError(f"cannot move {path} aside")
+            if path in self._written:
+                fs.delete(aside, True)
+        if not fs.rename(self._fs(fresh)[1], target):
+            raise OSError(f"cannot move the new table to {path}")
+        self._written.add(path)
+
+    def empty_partition(self, layer: str, name: str, partition: str) -> None:
+        """Replace one partition, such as ``date=2024-06-30``, by no rows."""
+        column = partition.split("=")[0]
+        none = self.read(layer, name).drop(column).limit(0)
+        none.coalesce(1).write.mode("overwrite").parquet(f"{self.path(layer, name)}/{partition}")
+
     def replace_partitions(self, df: DataFrame, layer: str, name: str,
                            partition_by: str = "date") -> str:
         """Rewrite only the partitions that occur in ``df``; keep the others.

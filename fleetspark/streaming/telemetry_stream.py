@@ -1,20 +1,20 @@
 """Telemetry streams: landing raw readings and keeping the daily table current.
 
-``land_readings`` appends arriving readings to the raw store with the file
-sink, partitioned by ``event_date``; the sink's commit log makes a restart
-from the checkpoint add each batch exactly once.
+``ReadingsStream`` lands arriving readings in the raw store, in a folder for
+each stream and batch, partitioned by ``event_date``. A batch that is replayed
+after a restart replaces its own folder, and another stream has other folders,
+so every reading is stored exactly once.
 
 ``DailyTableStream`` maintains the daily table from the stream. Each
 micro-batch:
 
-1. writes its readings to ``raw/raw_telemetry/batch_id=<id>`` (a replace, so
-   a replayed batch rewrites the same files rather than adding rows);
+1. lands its readings as above;
 2. folds the batch's last reading per vehicle-day into the day-last state
    (the later reading wins, so a replay changes nothing);
 3. recomputes the vehicle-days it touches, plus each such vehicle's next day
    with readings, whose first km depend on the touched day's last reading;
 4. merges the recomputed rows into the daily table by (vehicle_id, date),
-   staged under the batch id, rewriting only the affected date partitions.
+   staged under the stream's and batch's names, rewriting only the affected date partitions.
 
 Each recomputed day takes its first reading's predecessor from the state,
 however old, so after the stream is consumed the table equals a full rebuild
@@ -26,6 +26,7 @@ over every reading, whatever the arrival order.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,20 +39,6 @@ from fleetspark.sources.schemas import TELEMETRY_COLUMNS
 from fleetspark.sources.store import TableStore
 
 
-def land_readings(stream: DataFrame, path: str, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
-    """Append the stream's readings to the Parquet table at ``path``,
-    partitioned by ``event_date``; nothing is deduplicated or dropped."""
-    writer = (dr.with_event_date(stream).writeStream.format("parquet")
-              .partitionBy("event_date")
-              .option("path", path)
-              .option("checkpointLocation", checkpoint)
-              .outputMode("append"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
 def _keys_on(df: DataFrame, keys: DataFrame) -> DataFrame:
     """Rows of ``df`` whose (vehicle_id, date) is one of ``keys``; a NULL
     date is a key of its own."""
@@ -110,31 +97,23 @@ def recompute_days(store: TableStore, keys: DataFrame) -> DataFrame:
     return inc.daily_for_days(readings.select(*TELEMETRY_COLUMNS), carries)
 
 
-class DailyTableStream:
-    """Maintains ``intermediate/telemetry_daily`` of ``store`` from a stream
-    of readings (see the module notes)."""
+class ReadingsStream:
+    """Lands a stream of readings in ``store``; nothing is deduplicated or dropped."""
 
     def __init__(self, store: TableStore):
         self.store = store
+        self.name = "direct"
 
     def _land(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        name = f"{dr.RAW_TELEMETRY[1]}/batch_id={batch_id}"
-        self.store.replace(dr.with_event_date(batch), dr.RAW_TELEMETRY[0], name,
-                           partition_by=("event_date",))
-        return self.store.read(dr.RAW_TELEMETRY[0], name).select(*TELEMETRY_COLUMNS)
+        return dr.land_batch(self.store, batch.select(*TELEMETRY_COLUMNS), self.name, batch_id)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        landed = self._land(batch.select(*TELEMETRY_COLUMNS), batch_id)
-        dr.update_day_last(self.store, landed)
-        keys = landed.select("vehicle_id", F.to_date("timestamp").alias("date")).distinct()
-        rows = recompute_days(self.store, keys)
-        if dr.daily_exists(self.store):
-            dr.upsert_daily(self.store, rows, f"stream-{batch_id}")
-        else:
-            dr.replace_daily(self.store, rows)
+        self._land(batch, batch_id)
 
     def start(self, stream: DataFrame, checkpoint: str,
               available_now: bool = True) -> StreamingQuery:
+        """Start the stream; its checkpoint folder tells it from other streams."""
+        self.name = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
         writer = (stream.writeStream.foreachBatch(self.process_batch)
                   .option("checkpointLocation", checkpoint))
         if available_now:
@@ -142,7 +121,22 @@ class DailyTableStream:
         return writer.start()
 
 
-class LookbackRefreshStream(DailyTableStream):
+class DailyTableStream(ReadingsStream):
+    """Maintains ``intermediate/telemetry_daily`` of ``store`` from a stream
+    of readings (see the module notes)."""
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        landed = self._land(batch, batch_id)
+        dr.update_day_last(self.store, landed)
+        keys = landed.select("vehicle_id", F.to_date("timestamp").alias("date")).distinct()
+        rows = recompute_days(self.store, keys)
+        if dr.daily_exists(self.store):
+            dr.upsert_daily(self.store, rows, f"stream-{self.name}-{batch_id}")
+        else:
+            dr.replace_daily(self.store, rows)
+
+
+class LookbackRefreshStream(ReadingsStream):
     """Lands each batch of readings, then runs the lookback refresh for
     ``as_of`` (the first batch builds the table from all stored readings)."""
 
@@ -152,6 +146,6 @@ class LookbackRefreshStream(DailyTableStream):
         self.lookback_days = lookback_days
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._land(batch.select(*TELEMETRY_COLUMNS), batch_id)
+        self._land(batch, batch_id)
         dr.DailyRefresh(self.store, self.as_of, self.lookback_days,
-                        run_name=f"stream-{batch_id}").run()
+                        run_name=f"stream-{self.name}-{batch_id}").run()
