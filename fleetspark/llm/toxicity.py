@@ -40,7 +40,7 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, max_documents: int = 12_000,
-                   max_features: int = 4096, epochs: int = 6) -> ToxicityModel:
+                   max_features: int = 4096, epochs: int = 4) -> ToxicityModel:
     """Train on a bounded sample of labelled documents.
 
     ``documents`` has doc_id and text, ``labels`` has doc_id and toxic; null
@@ -73,7 +73,7 @@ def _at_most(places: np.ndarray, count: int) -> np.ndarray:
 
 
 def _train(places: list[np.ndarray], toxic: np.ndarray, epochs: int, alpha: float = 4.0,
-           beta: float = 1.0, l1: float = 5.0, l2: float = 0.1) -> ToxicityModel:
+           beta: float = 1.0, l1: float = 8.0, l2: float = 0.1) -> ToxicityModel:
     gradients, squares = np.zeros(1 << BITS), np.zeros(1 << BITS)
     constant = np.zeros(2)
 
