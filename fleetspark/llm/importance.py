@@ -30,12 +30,15 @@ def _places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn_importance(documents: DataFrame, target_ids: DataFrame, max_targets: int = 20_000,
-                     smoothing: float = 1.0) -> np.ndarray:
+                     prior: float = 50.0) -> np.ndarray:
     """For each place, the log ratio of its frequency in target and raw text.
 
     The raw model counts every document. The target model counts those whose
     doc_id is in ``target_ids``, at most ``max_targets`` of them, chosen by a
-    hash of their ids. Each task sends one count per place.
+    hash of their ids. To them come ``prior`` counts per place, but no
+    more than six times what the targets have, spread as in
+    the raw text, so that with few targets chance differences stay small and
+    don't add up against long texts. Each task sends one count per place.
     """
     targets = (target_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id", F.lit(9)))
                .limit(max_targets).withColumn("_target", F.lit(True)))
@@ -54,10 +57,11 @@ def learn_importance(documents: DataFrame, target_ids: DataFrame, max_targets: i
 
     counts = (rows.mapInArrow(count, "place long, target long, raw long")
               .groupBy("place").agg(F.sum("target").alias("target"), F.sum("raw").alias("raw")).toArrow())
-    target, raw = np.full(PLACES, smoothing), np.full(PLACES, smoothing)
+    target, raw = np.ones(PLACES), np.ones(PLACES)
     place = counts["place"].to_numpy()
     target[place] += counts["target"].to_numpy()
     raw[place] += counts["raw"].to_numpy()
+    target += min(prior * PLACES, 6 * (target.sum() - PLACES)) * raw / raw.sum()
     return np.log(target / target.sum()) - np.log(raw / raw.sum())
 
 
