@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from fleetspark.llm import decontamination, importance, language, minhash, mixing
 from fleetspark.llm.tables import written
 
+# As a hash table, so many ids take about 100 MB on each executor.
+IDS_TO_SEND = 2_000_000
+
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told with certainty."""
@@ -32,9 +35,15 @@ def like_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicate documents keep the one with the smallest id."""
+    """Of near-duplicate documents keep the one with the smallest id.
+
+    Up to ``IDS_TO_SEND`` copies are sent to every executor as ids, so that no
+    text moves; with more, texts and ids meet in a shuffle.
+    """
     groups = written(minhash.near_duplicates(docs), "groups")
     copies = groups.where("doc_id <> component_id").select("doc_id")
+    if copies.count() <= IDS_TO_SEND:
+        copies = F.broadcast(copies)
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
