@@ -10,67 +10,70 @@ Two answers exist and can disagree:
 
 The job check is a range condition. Joining probes to jobs on the vehicle
 alone and filtering would pair every probe of a busy vehicle with every one
-of its jobs, so instead each job is expanded to the calendar days whose
-midnight it covers, limited to the span of days actually asked about, and
-the probes are equi-joined on (vehicle_id, date). For the yes/no answer the
-covered days are first reduced to one row per (vehicle_id, date) carrying the
-lowest job id, so the join emits at most one match per probe.
+of its jobs. Instead each job is cut into the whole months it covers and the
+single days before and after them, and probes are equi-joined on both. A job
+gives at most 60 days and one row per whole month, whatever days are asked
+about. For the yes/no answer the periods are first reduced to the lowest job
+id each, so a probe meets at most one day and one month.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.functions.expressions import as_of_literal
+from fleetspark.functions.expressions import as_of_literal, month_start
 
 
-def _probe_span(probes: DataFrame) -> tuple[dt.date | None, dt.date | None]:
-    """Earliest and latest day asked about (one small aggregate)."""
-    row = probes.agg(F.min("check_date").alias("lo"), F.max("check_date").alias("hi")).first()
-    return row["lo"], row["hi"]
+def _dates(first: Column, last: Column, step: str = "1 day") -> Column:
+    """Dates from first to last, or none when last comes before first."""
+    return (F.when(first <= last, F.sequence(first, last, F.expr(f"interval {step}")))
+            .otherwise(F.array().cast("array<date>")))
 
 
-def covered_days(maintenance: DataFrame, as_of: dt.date,
-                 span: tuple[dt.date | None, dt.date | None] | None = None) -> DataFrame:
-    """Per job row, every calendar day D whose midnight lies in the job.
+def covered_periods(maintenance: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per job row, the months and days whose midnights all lie in the job.
 
-    The first such day is the entry date when the job entered at midnight and
-    the next date otherwise; the last is the date of the return (midnight of
-    as_of while open). ``span`` limits the expansion to the days of interest.
+    ``start`` is a day or, where ``whole_month`` is true, a month's first day;
+    no date is covered twice by one row. The first covered day is the entry
+    date when the job entered at midnight and the next date otherwise; the
+    last is the date of the return (midnight of as_of while open).
     """
     entry_day = F.to_date("entry_date")
     first = (F.when(F.col("entry_date") == entry_day.cast("timestamp_ntz"), entry_day)
              .otherwise(F.date_add(entry_day, 1)))
-    end = F.coalesce(F.col("return_date"), as_of_literal(as_of).cast("timestamp_ntz"))
-    last = F.to_date(end)
-    if span is not None:
-        lo, hi = span
-        if lo is None:
-            return maintenance.sparkSession.createDataFrame(
-                [], "vehicle_id bigint, date date, maintenance_id bigint, "
-                    "entry_date timestamp_ntz, return_date timestamp_ntz")
-        first = F.greatest(first, F.lit(lo))
-        last = F.least(last, F.lit(hi))
-    return (maintenance
-            .select("vehicle_id", "maintenance_id", "entry_date", "return_date",
-                    first.alias("_lo"), last.alias("_hi"))
-            .filter(F.col("vehicle_id").isNotNull() & F.col("entry_date").isNotNull()
-                    & (F.col("_hi") >= F.col("_lo")))
-            .select("vehicle_id",
-                    F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 day"))).alias("date"),
-                    "maintenance_id", "entry_date", "return_date"))
+    last = F.coalesce(F.to_date("return_date"), as_of_literal(as_of))
+    lo, hi = F.col("_lo"), F.col("_hi")
+    # Whole months start from _from on and before _to.
+    jobs = (maintenance.withColumns({"_lo": first, "_hi": last})
+            .filter(F.col("vehicle_id").isNotNull() & F.col("entry_date").isNotNull() & (hi >= lo))
+            .withColumns({"_from": F.add_months(month_start(F.date_sub(lo, 1)), 1),
+                          "_to": month_start(F.date_add(hi, 1))}))
+    start, end = F.col("_from"), F.col("_to")
+    days = (F.when(start < end, F.concat(_dates(lo, F.date_sub(start, 1)), _dates(end, hi)))
+            .otherwise(_dates(lo, hi)))
+    months = _dates(start, F.add_months(end, -1), "1 month")
+    periods = F.concat(*[F.transform(dates, lambda d: F.struct(d.alias("start"), F.lit(whole).alias("whole_month")))
+                         for dates, whole in ((days, False), (months, True))])
+    return (jobs.select("vehicle_id", "maintenance_id", "entry_date", "return_date",
+                        F.explode(periods).alias("_period"))
+            .select("vehicle_id", "_period.*", "maintenance_id", "entry_date", "return_date"))
 
 
 def availability_check(probes: DataFrame, maintenance: DataFrame, as_of: dt.date) -> DataFrame:
     """One answer per probe: available, or the lowest covering job id."""
-    held = (covered_days(maintenance, as_of, _probe_span(probes))
-            .groupBy("vehicle_id", "date")
-            .agg(F.min("maintenance_id").alias("maintenance_id")))
-    answers = probes.join(
-        held.withColumnRenamed("date", "check_date"), ["vehicle_id", "check_date"], "left")
+    held = (covered_periods(maintenance, as_of).groupBy("vehicle_id", "start", "whole_month")
+            .agg(F.min("maintenance_id").alias("job")))
+    days = held.filter(~F.col("whole_month")).select(
+        "vehicle_id", F.col("start").alias("check_date"), F.col("job").alias("_day_job"))
+    months = held.filter("whole_month").select(
+        "vehicle_id", F.col("start").alias("_month"), F.col("job").alias("_month_job"))
+    answers = (probes.withColumn("_month", month_start("check_date"))
+               .join(days, ["vehicle_id", "check_date"], "left")
+               .join(months, ["vehicle_id", "_month"], "left")
+               .withColumn("maintenance_id", F.least("_day_job", "_month_job")))
     return answers.select("probe_id", "vehicle_id", "check_date",
                           F.col("maintenance_id").isNull().alias("is_available"),
                           "maintenance_id")
@@ -78,9 +81,11 @@ def availability_check(probes: DataFrame, maintenance: DataFrame, as_of: dt.date
 
 def covering_jobs(probes: DataFrame, maintenance: DataFrame, as_of: dt.date) -> DataFrame:
     """Every (probe, job) pair where the job covers the probe's vehicle and day."""
-    days = covered_days(maintenance, as_of, _probe_span(probes))
-    return (probes.filter(F.col("vehicle_id").isNotNull())
-            .join(days.withColumnRenamed("date", "check_date"), ["vehicle_id", "check_date"])
+    asked = F.array(F.struct(F.col("check_date").alias("start"), F.lit(False).alias("whole_month")),
+                    F.struct(month_start("check_date").alias("start"), F.lit(True).alias("whole_month")))
+    return (probes.select("probe_id", "vehicle_id", "check_date", F.explode(asked).alias("_asked"))
+            .select("probe_id", "vehicle_id", "check_date", "_asked.*")
+            .join(covered_periods(maintenance, as_of), ["vehicle_id", "start", "whole_month"])
             .select("probe_id", "vehicle_id", "check_date", "maintenance_id",
                     "entry_date", "return_date"))
 

@@ -83,6 +83,27 @@ def downtime_cap_hits(maintenance: DataFrame, as_of: dt.date,
             .distinct())
 
 
+def km_while_in_workshop(maintenance: DataFrame, daily: DataFrame, as_of: dt.date) -> DataFrame:
+    """Days on which a vehicle drove although a job held it all day.
+
+    A job holds its vehicle all day between the entry and return dates, both
+    left out, and before as_of. Such days point at return dates that nobody
+    entered and at trackers that sit in another vehicle.
+    """
+    first = F.date_add(F.to_date("entry_date"), 1)
+    last = F.date_sub(F.least(F.to_date("return_date"), as_of_literal(as_of)), 1)
+    held = (maintenance.select("vehicle_id", "maintenance_id", F.col("return_date").isNull().alias("open"),
+                               first.alias("_lo"), last.alias("_hi"))
+            .filter(F.col("_lo") <= F.col("_hi"))
+            .select("vehicle_id", "maintenance_id", "open",
+                    F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 day"))).alias("date"))
+            .groupBy("vehicle_id", "date")
+            .agg(F.count_distinct("maintenance_id").alias("jobs"),
+                 F.min("maintenance_id").alias("maintenance_id"), F.bool_or("open").alias("open_job")))
+    return (daily.filter(F.col("total_km_driven") > 0).join(held, ["vehicle_id", "date"])
+            .select("vehicle_id", "date", "total_km_driven", "jobs", "maintenance_id", "open_job"))
+
+
 def open_jobs(maintenance: DataFrame, as_of: dt.date) -> DataFrame:
     """Jobs without a return date and how long each has been open at as_of."""
     return (maintenance.filter(F.col("return_date").isNull())

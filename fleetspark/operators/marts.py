@@ -34,8 +34,6 @@ CPK_COLUMNS = ["vehicle_id", "plate", "type", "period_start", "period_end",
 AVAILABILITY_COLUMNS = ["vehicle_id", "plate", "type", "period_start", "period_end",
                         "total_days", "available_days", "maintenance_days",
                         "availability_rate"]
-# Months are turned into literal arrays in slices of this many values.
-MONTH_SLICE = 2000
 
 
 def _zero_money():
@@ -182,17 +180,11 @@ def _month_values(months: DataFrame) -> list[dt.date]:
 
 
 def _pair_with_months(rows: DataFrame, months: list[dt.date]) -> DataFrame:
-    """Every row once per month: a narrow explode of literal month arrays."""
+    """Every row once per month: a narrow explode of one constant array."""
     if not months:
         return rows.withColumn("period_start", F.lit(None).cast("date")).limit(0)
-    parts = []
-    for i in range(0, len(months), MONTH_SLICE):
-        values = F.array(*[F.lit(m) for m in months[i:i + MONTH_SLICE]])
-        parts.append(rows.withColumn("period_start", F.explode(values)))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    dates = F.split(F.lit(",".join(m.isoformat() for m in months)), ",").cast("array<date>")
+    return rows.withColumn("period_start", F.explode(dates))
 
 
 def vehicle_month_spine(vehicles: DataFrame, downtime: DataFrame) -> DataFrame:

@@ -215,6 +215,22 @@ def fleet_daily_km(daily: DataFrame) -> DataFrame:
                  F.sum("total_events").alias("total_events")))
 
 
+def late_arrival_lag(drops: DataFrame) -> DataFrame:
+    """Per day of arrival, the readings dated on an earlier day and their lag.
+
+    The lags show how far back a daily run must look to pick up most late
+    readings. Median and 95th percentile are lags that occur; days without
+    late readings have none.
+    """
+    lag = F.datediff(F.to_date("arrived_at"), F.to_date("timestamp"))
+    share = [F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY lag)").cast("long") for p in (0.5, 0.95)]
+    return (drops.select(F.to_date("arrived_at").alias("arrival_date"), F.when(lag >= 1, lag).alias("lag"))
+            .groupBy("arrival_date")
+            .agg(F.count(F.lit(1)).alias("readings"), F.count("lag").alias("late_readings"),
+                 share[0].alias("median_lag_days"), share[1].alias("p95_lag_days"),
+                 F.max("lag").cast("long").alias("max_lag_days")))
+
+
 def idle_share(readings: DataFrame) -> DataFrame:
     """Idling per vehicle-day: readings with the engine on and speed 0.
 

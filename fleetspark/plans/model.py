@@ -24,11 +24,17 @@ SNAPSHOT_AS_OF = dt.date(2024, 7, 1)
 
 
 class FleetModel:
-    """Layers of the fleet model over the tables in ``folder``."""
+    """Layers of the fleet model over the tables in ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: dt.date | str | None = None):
+    A job counts at most ``max_downtime_days`` days of downtime; None lifts
+    the limit.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, as_of: dt.date | str | None = None,
+                 max_downtime_days: int | None = mnt.MAX_DOWNTIME_DAYS):
         self.spark = spark
         self.tables = FleetTables(spark, folder)
+        self.max_downtime_days = max_downtime_days
         self.as_of = resolve_as_of(spark, as_of, SNAPSHOT_AS_OF)
 
     # Raw layer
@@ -80,7 +86,7 @@ class FleetModel:
 
     @cached_property
     def downtime(self) -> DataFrame:
-        return mnt.downtime_days(self.raw_maintenance, self.as_of)
+        return mnt.downtime_days(self.raw_maintenance, self.as_of, self.max_downtime_days)
 
     # Marts
     @cached_property

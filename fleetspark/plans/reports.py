@@ -59,6 +59,11 @@ def vehicle_idle_share(spark: SparkSession, folder: str) -> DataFrame:
     return telemetry.idle_share(_model(spark, folder).readings)
 
 
+def late_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of arrival, how many readings came late and by how many days."""
+    return telemetry.late_arrival_lag(_model(spark, folder).tables.telemetry_drops)
+
+
 def monthly_km(spark: SparkSession, folder: str) -> DataFrame:
     """Km per vehicle and calendar month."""
     return marts.monthly_km(_model(spark, folder).daily)
@@ -99,6 +104,12 @@ def open_jobs(spark: SparkSession, folder: str) -> DataFrame:
     return mnt.open_jobs(m.raw_maintenance, m.as_of)
 
 
+def km_while_in_workshop(spark: SparkSession, folder: str) -> DataFrame:
+    """Days a vehicle drove although a workshop job held it all day."""
+    m = _model(spark, folder)
+    return mnt.km_while_in_workshop(m.raw_maintenance, m.daily, m.as_of)
+
+
 def open_job_aging_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Workshop backlog per vehicle type, banded by days open at as_of."""
     m = _model(spark, folder)

@@ -32,6 +32,8 @@ RAW_TELEMETRY = T.StructType([
     T.StructField("speed", T.DoubleType()),
 ])
 
+TELEMETRY_DROPS = T.StructType(RAW_TELEMETRY.fields + [T.StructField("arrived_at", T.TimestampNTZType())])
+
 AVAILABILITY_PROBES = T.StructType([
     T.StructField("probe_id", T.LongType()),
     T.StructField("vehicle_id", T.LongType()),

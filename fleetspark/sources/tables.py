@@ -18,6 +18,7 @@ RAW_TABLES = {
     "raw_maintenance_costs": schemas.RAW_MAINTENANCE,
     "raw_telemetry": schemas.RAW_TELEMETRY,
     "late_telemetry": schemas.RAW_TELEMETRY,
+    "telemetry_drops": schemas.TELEMETRY_DROPS,
     "availability_probes": schemas.AVAILABILITY_PROBES,
     "vehicle_feed": schemas.VEHICLE_FEED,
     "maintenance_feed": schemas.MAINTENANCE_FEED,

@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import SparkSession
 
-FLEET_TABLES = ["raw_vehicles", "raw_maintenance_costs", "raw_telemetry", "late_telemetry",
+FLEET_TABLES = ["raw_vehicles", "raw_maintenance_costs", "raw_telemetry", "late_telemetry", "telemetry_drops",
                 "availability_probes", "vehicle_feed", "maintenance_feed", "telemetry_feed"]
 
 
