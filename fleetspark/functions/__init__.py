@@ -4,18 +4,13 @@ from fleetspark.functions.expressions import (
     MONEY,
     MONEY_SUM,
     as_of_literal,
-    cast_date,
-    clamp,
     days_between,
     days_in_month,
     engine_flag,
-    month_end,
     month_start,
     parse_double,
     parse_id,
     parse_timestamp,
     percentage,
     safe_ratio,
-    shift_days,
-    to_money,
 )

@@ -31,13 +31,6 @@ def as_of_literal(as_of: dt.date) -> Column:
     return F.lit(as_of).cast("date")
 
 
-def to_money(c: Column | str) -> Column:
-    """Round a double to cents: the double's shortest decimal form, half away
-    from zero (1.005 -> 1.01, -2.675 -> -2.68). ANSI mode raises when the
-    result does not fit decimal(10,2), that is from 10^8 reais."""
-    return _col(c).cast(MONEY)
-
-
 def parse_id(c: Column | str) -> Column:
     """Text id to long: trimmed, read as a decimal number and truncated toward
     zero, so '7', '7.0' and ' 7 ' all give 7. NULL for text that is not a
@@ -70,26 +63,11 @@ def engine_flag(c: Column | str) -> Column:
             .when(text == "false", F.lit(False)))
 
 
-def cast_date(c: Column | str) -> Column:
-    """Calendar date of a timestamp (the time of day is dropped)."""
-    return F.to_date(_col(c))
-
-
 def month_start(c: Column | str) -> Column:
     """First day of the month, as a date."""
     return F.trunc(_col(c), "month")
 
 
-def month_end(c: Column | str) -> Column:
-    """Last day of the month, as a date."""
-    return F.last_day(_col(c))
-
-
-def shift_days(c: Column | str, n: int | Column) -> Column:
-    """Date plus n days (n may be negative)."""
-    return F.date_add(_col(c), n if isinstance(n, Column) else F.lit(n))
-
-
 def days_between(start: Column | str, end: Column | str) -> Column:
     """Signed calendar days from start to end, as long."""
     return F.datediff(_col(end), _col(start)).cast("long")
@@ -100,12 +78,6 @@ def days_in_month(c: Column | str) -> Column:
     return F.dayofmonth(F.last_day(_col(c))).cast("long")
 
 
-def clamp(x: Column, lo: Column | float, hi: Column | float) -> Column:
-    """Keep x within [lo, hi]."""
-    return F.least(F.greatest(x, F.lit(lo) if not isinstance(lo, Column) else lo),
-                   F.lit(hi) if not isinstance(hi, Column) else hi)
-
-
 def safe_ratio(num: Column | str, den: Column | str) -> Column:
     """num / den as double when den > 0, else 0."""
     n, d = _col(num), _col(den)
