@@ -73,6 +73,37 @@ def daily_order(df: DataFrame) -> DataFrame:
     return df.select(*DAILY_COLUMNS, *extra)
 
 
+def lookback_tradeoff(stored: DataFrame, drops: DataFrame, longest: int = 30) -> DataFrame:
+    """What each lookback from 0 to ``longest`` days would read and miss.
+
+    A run takes place on every date from the first to the last arrival in
+    ``drops``; the ``stored`` readings were there before. A reading is first
+    read some days after its own date, which is the lookback it needs. Only
+    counts by date and by needed lookback are paired with the lookbacks.
+    """
+    day, arrived = F.to_date("timestamp").alias("day"), F.to_date("arrived_at")
+    runs = drops.agg(F.min(arrived).alias("first_run"), F.max(arrived).alias("last_run"))
+    late = drops.select("vehicle_id", day, arrived.alias("arrived"), F.lit(True).alias("new"))
+    early = stored.select("vehicle_id", day, F.lit(None).cast("date").alias("arrived"), F.lit(False).alias("new"))
+    readings = (late.unionByName(early).join(F.broadcast(runs), F.col("day") <= F.col("last_run"))
+                .withColumn("seen", F.greatest("day", "arrived", "first_run"))
+                .withColumn("needed", F.datediff("seen", "day")))
+    lookbacks = F.explode(F.sequence(F.lit(0), F.lit(longest))).alias("lookback_days")
+    times = F.greatest(F.datediff(F.least(F.expr("date_add(day, lookback_days)"), "last_run"), "seen") + 1, F.lit(0))
+    missed = F.col("needed") > F.col("lookback_days")
+    counts = (readings.groupBy("day", "seen", "last_run", "needed", "new").agg(F.count(F.lit(1)).alias("rows"))
+              .select("*", lookbacks).groupBy("lookback_days")
+              .agg(F.sum(F.col("rows") * times).alias("readings_read"),
+                   F.sum(F.when(missed & F.col("new"), F.col("rows")).otherwise(0)).alias("missed_readings")))
+    days = (readings.filter("new").groupBy("vehicle_id", "day").agg(F.max("needed").alias("needed"))
+            .groupBy("needed").agg(F.count(F.lit(1)).alias("days"))
+            .select("*", lookbacks).filter(missed)
+            .groupBy("lookback_days").agg(F.sum("days").alias("missed_vehicle_days")))
+    every = stored.sparkSession.range(longest + 1).select(F.col("id").cast("int").alias("lookback_days"))
+    return (every.join(counts, "lookback_days", "left").join(days, "lookback_days", "left")
+            .na.fill(0))
+
+
 def ignored_late_events(late: DataFrame, last_date: dt.date | None, as_of: dt.date,
                         lookback_days: int = 7) -> DataFrame:
     """Late readings the next lookback run cannot see, with the reason.

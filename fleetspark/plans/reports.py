@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.operators import availability as av
 from fleetspark.operators import maintenance as mnt
-from fleetspark.operators import marts, quality, staging, telemetry
+from fleetspark.operators import incremental, marts, quality, staging, telemetry
 from fleetspark.plans.model import FleetModel
 
 
@@ -64,6 +64,12 @@ def late_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     return telemetry.late_arrival_lag(_model(spark, folder).tables.telemetry_drops)
 
 
+def lookback_tradeoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that nightly runs would read and miss, for each lookback."""
+    m = _model(spark, folder)
+    return incremental.lookback_tradeoff(m.raw_telemetry, m.tables.telemetry_drops)
+
+
 def monthly_km(spark: SparkSession, folder: str) -> DataFrame:
     """Km per vehicle and calendar month."""
     return marts.monthly_km(_model(spark, folder).daily)
