@@ -12,9 +12,9 @@ and calendar day, the grain of the daily table. The only state that crosses
 midnight, each day's last odometer reading, comes from a small per-vehicle-day
 aggregate (map-side combined) and is handed to the next day as a carry row
 that sorts before that day's readings. The result equals a per-vehicle window
-exactly, while no task holds more than one vehicle-day of readings. The
-shuffle feeding the window, on (vehicle_id, date), is reused by the daily
-aggregation, so the daily table costs one exchange of the readings.
+exactly, while no task holds more than one vehicle-day of readings. The daily
+table needs no carry rows: it scans and shuffles the readings once and credits
+the km across midnight on its own rows (see ``telemetry_daily``).
 """
 
 from __future__ import annotations
@@ -142,8 +142,28 @@ def daily_from_scored(scored: DataFrame, extra: list[Column] | None = None) -> D
 
 
 def telemetry_daily(readings: DataFrame) -> DataFrame:
-    """Daily driving per vehicle: km, readings, mean and top speed, engine-on readings."""
-    return daily_from_scored(scored_readings(readings))
+    """Daily driving per vehicle: km, readings, mean and top speed, engine-on readings.
+
+    One pass over the readings scores each day on its own and keeps the day's
+    first and last odometer. The km between one day's last reading and the
+    next day's first are then credited on the small daily table.
+    """
+    in_day = Window.partitionBy("vehicle_id", "date").orderBy(*_sort_columns())
+    scored = (readings.withColumn("date", F.to_date("timestamp"))
+              .select("*", F.lag("odometer_value").over(in_day).alias("prev_odometer_value"),
+                      F.row_number().over(in_day).alias("_position"),
+                      F.lead(F.lit(True)).over(in_day).isNull().alias("_is_last"))
+              .withColumn("km_driven", counter_delta()))
+    is_first = F.col("_position") == 1
+    daily = daily_from_scored(scored, extra=[
+        F.max(F.when(is_first, F.col("odometer_value"))).alias("_first_odometer"),
+        F.max(F.when(is_first, F.col("engine_status"))).alias("_first_engine"),
+        F.max(F.when(F.col("_is_last"), F.col("odometer_value"))).alias("_last_odometer")])
+    by_vehicle = Window.partitionBy("vehicle_id").orderBy(F.col("date").asc_nulls_last())
+    overnight = counter_delta("_first_odometer", "_first_engine", "_day_before")
+    return (daily.withColumn("_day_before", F.lag("_last_odometer").over(by_vehicle))
+            .withColumn("total_km_driven", F.col("total_km_driven") + overnight)
+            .drop("_first_odometer", "_first_engine", "_last_odometer", "_day_before"))
 
 
 # Fastest plausible average speed between two readings, in km/h; an odometer

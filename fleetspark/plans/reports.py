@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.operators import availability as av
 from fleetspark.operators import maintenance as mnt
-from fleetspark.operators import incremental, marts, quality, staging, telemetry
+from fleetspark.operators import incremental, marts, quality, service, staging, telemetry
 from fleetspark.plans.model import FleetModel
 
 
@@ -116,6 +116,12 @@ def km_while_in_workshop(spark: SparkSession, folder: str) -> DataFrame:
     return mnt.km_while_in_workshop(m.raw_maintenance, m.daily, m.as_of)
 
 
+def service_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Days and km between one workshop entry of a vehicle and the next."""
+    m = _model(spark, folder)
+    return service.service_intervals(m.raw_maintenance, m.raw_telemetry, m.as_of)
+
+
 def open_job_aging_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Workshop backlog per vehicle type, banded by days open at as_of."""
     m = _model(spark, folder)
