@@ -108,7 +108,7 @@ def open_jobs(maintenance: DataFrame, as_of: dt.date) -> DataFrame:
     """Jobs without a return date and how long each has been open at as_of."""
     return (maintenance.filter(F.col("return_date").isNull())
             .select("maintenance_id", "vehicle_id", "cost_type",
-                    money("amount").alias("amount"), "entry_date",
+                    money().alias("amount"), "entry_date",
                     days_between(F.to_date("entry_date"), as_of_literal(as_of)).alias("days_open")))
 
 
@@ -143,7 +143,7 @@ def open_job_aging_by_type(maintenance: DataFrame, vehicles: DataFrame,
     band, order = _age_band(days)
     per_vehicle = (maintenance.filter(F.col("return_date").isNull())
                    .select("vehicle_id", band.alias("age_band"), order.alias("band_order"),
-                           money("amount").alias("amount"), days.alias("days_open"))
+                           money().alias("amount"), days.alias("days_open"))
                    .groupBy("vehicle_id", "age_band", "band_order")
                    .agg(F.count(F.lit(1)).alias("jobs"),
                         F.sum("amount").alias("amount"),

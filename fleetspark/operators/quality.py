@@ -209,6 +209,32 @@ def checks_of(table: str) -> list[Check]:
     return [c for c in DECLARED_CHECKS if c.table == table]
 
 
+def with_broken_checks(raw: DataFrame, table: str, kept: dict[str, DataFrame]) -> DataFrame:
+    """The distinct rows of a raw table with ``broken_checks``, the checks each one breaks.
+
+    A value of a unique column that several distinct rows hold breaks the
+    check for all of them. ``kept`` has the parent tables, already checked.
+    """
+    rows = raw.distinct()
+    marked, broken = rows, []
+    for check in checks_of(table):
+        value, found = F.col(check.column), f"_{check.kind}_{check.column}"
+        if check.kind == "not_null":
+            breaks = value.isNull()
+        elif check.kind == "accepted_values":
+            breaks = ~value.isin(list(check.values))
+        elif check.kind == "unique":
+            marked = marked.join(check_unique(rows, check.column).select(check.column, F.lit(True).alias(found)),
+                                 check.column, "left")
+            breaks = F.col(found).isNotNull()
+        else:
+            parents = kept[check.parent].select(F.col(check.parent_column).alias(check.column)).distinct()
+            marked = marked.join(parents.withColumn(found, F.lit(True)), check.column, "left")
+            breaks = value.isNotNull() & F.col(found).isNull()
+        broken.append(F.when(breaks, F.lit(f"{check.column} {check.kind}")))
+    return marked.select(*raw.columns, F.array_compact(F.array(*broken)).alias("broken_checks"))
+
+
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """All declared checks over raw and built tables, with failure counts."""
     return run_checks(tables, DECLARED_CHECKS)

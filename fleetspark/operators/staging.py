@@ -7,10 +7,11 @@ Only money is fixed, to decimal(10,2).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.functions.expressions import MONEY
+from fleetspark.sources import schemas
 
 VEHICLE_COLUMNS = ["vehicle_id", "plate", "type", "status"]
 MAINTENANCE_COLUMNS = ["maintenance_id", "vehicle_id", "cost_type", "amount",
@@ -26,29 +27,45 @@ def stage_vehicles(raw: DataFrame) -> DataFrame:
     return raw.select(*VEHICLE_COLUMNS)
 
 
-def money(column: str = "amount") -> F.Column:
-    """Round to cents half away from zero; stop the job when it does not fit.
+# Cents rounded half away from zero, from the double's shortest decimal form
+# (1.005 -> 1.01). The check stops the job even when ANSI mode is off.
+MONEY_SQL = f"""CAST(CASE WHEN abs(CAST(amount AS DECIMAL(38,2))) >= {MONEY_LIMIT}
+    THEN raise_error(concat('amount does not fit decimal(10,2): ', CAST(amount AS STRING)))
+    ELSE CAST(amount AS DECIMAL(38,2)) END AS {MONEY})"""
 
-    The double is read through its shortest decimal form (1.005 -> 1.01), as
-    Spark's double-to-decimal cast does; the explicit check keeps the failure
-    even when ANSI mode is off.
-    """
-    wide = F.col(column).cast("decimal(38,2)")
-    return (F.when(F.abs(wide) >= F.lit(MONEY_LIMIT),
-                   F.raise_error(F.concat(F.lit("amount does not fit decimal(10,2): "),
-                                          F.col(column).cast("string"))))
-            .otherwise(wide).cast(MONEY))
+
+def money() -> Column:
+    """The ``amount`` of a workshop job as staged."""
+    return F.expr(MONEY_SQL)
 
 
 def stage_maintenance(raw: DataFrame) -> DataFrame:
     return raw.select("maintenance_id", "vehicle_id", "cost_type",
-                      money("amount").alias("amount"), "entry_date", "return_date")
+                      money().alias("amount"), "entry_date", "return_date")
 
 
 def stage_telemetry(raw: DataFrame) -> DataFrame:
     return raw.select(*TELEMETRY_COLUMNS)
 
 
+STAGED = {"raw_vehicles": stage_vehicles, "raw_maintenance_costs": stage_maintenance,
+          "raw_telemetry": stage_telemetry}
+_SCHEMAS = {"raw_vehicles": schemas.RAW_VEHICLES, "raw_maintenance_costs": schemas.RAW_MAINTENANCE,
+            "raw_telemetry": schemas.RAW_TELEMETRY}
+
+
+def view_name(table: str) -> str:
+    """The name of the staged view over a raw table."""
+    return f"stg_{table.removeprefix('raw_')}"
+
+
+def view_sql(table: str, path: str) -> str:
+    """The staged view over a raw table that lies at ``path``, as SQL."""
+    columns = [f"{MONEY_SQL if field.name == 'amount' else f'CAST(`{field.name}` AS {field.dataType.simpleString()})'}"
+               f" AS `{field.name}`" for field in _SCHEMAS[table]]
+    return f"SELECT {', '.join(columns)} FROM parquet.`{path}`"
+
+
 def dim_vehicles(vehicles: DataFrame) -> DataFrame:
     """One current row per loaded vehicle row, every status kept."""
     return vehicles.select(*VEHICLE_COLUMNS)

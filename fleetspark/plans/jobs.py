@@ -11,15 +11,18 @@ session sets ``fleetspark.asOf``.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.operators import incremental as inc
-from fleetspark.operators import telemetry
+from fleetspark.operators import quality, staging, telemetry
 from fleetspark.plans import daily_refresh as dr
 from fleetspark.plans.model import FleetModel
-from fleetspark.plans.refresh import FleetRefresh, load_raw
+from fleetspark.plans.refresh import (
+    BY_NAME, RECIPES, STORED_MODELS, FleetRefresh, load_raw, read_model, store_model)
+from fleetspark.plans.repairs import repair_rollover
 from fleetspark.session import warehouse_root
 from fleetspark.sources import feeds
 from fleetspark.sources.store import TableStore
@@ -80,6 +83,68 @@ def store_raw_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     return dr.store_readings(new_store(spark), m.raw_telemetry)
 
 
+# Single models, stored in their layer
+def _staged_view(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    tables = FleetModel(spark, folder).tables
+    schema = staging.STAGED[table](read_table(spark, folder, table)).schema
+    return new_store(spark).publish_view(staging.view_name(table), staging.view_sql(table, tables.path(table)), schema)
+
+
+def stage_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged view of the vehicle list."""
+    return _staged_view(spark, folder, "raw_vehicles")
+
+
+def stage_maintenance(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged view of workshop jobs."""
+    return _staged_view(spark, folder, "raw_maintenance_costs")
+
+
+def stage_telemetry(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged view of readings."""
+    return _staged_view(spark, folder, "raw_telemetry")
+
+
+def dim_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """The vehicle dimension."""
+    return store_model(new_store(spark), "dim_vehicles", FleetModel(spark, folder).dim)
+
+
+def maintenance_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Workshop jobs with their days in the workshop."""
+    return store_model(new_store(spark), "maintenance_facts", FleetModel(spark, folder).facts)
+
+
+def telemetry_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily driving per vehicle rebuilt from all readings."""
+    return store_model(new_store(spark), "telemetry_daily", FleetModel(spark, folder).daily)
+
+
+def downtime_days(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per workshop job and day."""
+    return store_model(new_store(spark), "downtime_days", FleetModel(spark, folder).downtime)
+
+
+def cost_per_km(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart of monthly cost per km."""
+    return store_model(new_store(spark), "cost_per_km", FleetModel(spark, folder).cpk)
+
+
+def fleet_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart of monthly availability."""
+    return store_model(new_store(spark), "fleet_availability", FleetModel(spark, folder).availability)
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store every model from the one before, then run all checks on what is stored."""
+    m, store = FleetModel(spark, folder), new_store(spark)
+    tables = {"raw_vehicles": m.vehicles, "raw_maintenance_costs": m.maintenance, "raw_telemetry": m.readings}
+    for name in STORED_MODELS:
+        inputs = [tables[read] for read in BY_NAME[name].reads]
+        tables[name] = store_model(store, name, RECIPES[name](m.as_of, *inputs))
+    return quality.quality_report({**tables, **m.raw_tables()})
+
+
 # Incremental daily table
 def _first_build(spark: SparkSession, folder: str, track_state: bool = False):
     """Store raw telemetry and build the daily table over all of it."""
@@ -207,3 +272,75 @@ def refresh_fleet(spark: SparkSession, folder: str) -> DataFrame:
     load_raw(store, m.raw_vehicles, m.raw_maintenance, m.raw_telemetry)
     return FleetRefresh(store, m.as_of, lookback_days(spark)).run()
 
+
+def run_selected_model(spark: SparkSession, folder: str, model: str = "telemetry_daily",
+                       lookback: int = 14) -> DataFrame:
+    """Build one model alone after late readings arrived.
+
+    All models are stored first. Then only ``model`` is built, from the stored
+    tables that it reads. One row per stored table tells what it holds.
+    """
+    m, store = FleetModel(spark, folder), new_store(spark)
+    load_raw(store, m.raw_vehicles, m.raw_maintenance, m.raw_telemetry)
+    nightly = FleetRefresh(store, m.as_of, lookback_days(spark))
+    for name in BY_NAME:
+        nightly.build(name)
+    dr.append_readings(store, m.late_telemetry)
+    FleetRefresh(store, m.as_of, lookback, name="selected").build(model)
+
+    def size(name: str) -> DataFrame:
+        table = read_model(store, name)
+        km = F.coalesce(F.sum("total_km_driven"), F.lit(0.0)) if "total_km_driven" in table.columns else F.lit(None)
+        return table.agg(F.count(F.lit(1)).alias("row_count"), km.cast("double").alias("total_km_driven")).select(
+            F.lit(name).alias("model_name"), F.lit(name == model).alias("rebuilt"), "row_count", "total_km_driven")
+
+    return reduce(DataFrame.unionByName, map(size, STORED_MODELS))
+
+
+def refresh_clean_fleet(spark: SparkSession, folder: str) -> DataFrame:
+    """The nightly build over the raw rows that pass their checks.
+
+    Other rows go to quarantine tables with the checks that they broke, so
+    that they don't stop the build. Returns the mart of cost per km.
+    """
+    m, store = FleetModel(spark, folder), new_store(spark)
+    kept: dict[str, DataFrame] = {}
+    for name, raw in m.raw_tables().items():
+        store.replace(quality.with_broken_checks(raw, name, kept), "state", f"checked/{name}")
+        checked = store.read("state", f"checked/{name}")
+        store.replace(checked.filter(F.size("broken_checks") > 0), "quarantine", name)
+        kept[name] = checked.filter(F.size("broken_checks") == 0).drop("broken_checks")
+    load_raw(store, kept["raw_vehicles"], kept["raw_maintenance_costs"], kept["raw_telemetry"])
+    failed = FleetRefresh(store, m.as_of, lookback_days(spark)).run().filter("status <> 'pass'").collect()
+    if failed:
+        raise RuntimeError(f"checks failed on rows that were kept: {failed}")
+    return read_model(store, "cost_per_km")
+
+
+# Nights of refresh_from_drops; the last run looks back further, for stragglers.
+DROPS_START = dt.date(2024, 7, 1)
+DROPS_END = dt.date(2024, 7, 14)
+CATCH_UP_DAYS = 14
+
+
+def refresh_from_drops(spark: SparkSession, folder: str, start: dt.date = DROPS_START, end: dt.date = DROPS_END,
+                       catch_up_days: int = CATCH_UP_DAYS) -> DataFrame:
+    """The daily table after nightly runs over readings as they arrive.
+
+    Each night lands the readings that arrived that day, then runs. Landing
+    or running a night again changes nothing.
+    """
+    m, store = _first_build(spark, folder)
+    drops = m.tables.telemetry_drops
+    for night in (start + dt.timedelta(days=n) for n in range((end - start).days + 1)):
+        arrived = drops.filter(F.to_date("arrived_at") == F.lit(night))
+        dr.land_batch(store, arrived, "drops", night.toordinal())
+        lookback = catch_up_days if night == end else lookback_days(spark)
+        dr.DailyRefresh(store, night, lookback).run()
+    return dr.read_daily(store)
+
+
+def repair_rollover_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily table after readings of rolled-over trackers got their true dates."""
+    _, store = _first_build(spark, folder, track_state=True)
+    return repair_rollover(store)

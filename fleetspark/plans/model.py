@@ -101,9 +101,3 @@ class FleetModel:
         return {"raw_vehicles": self.raw_vehicles,
                 "raw_maintenance_costs": self.raw_maintenance,
                 "raw_telemetry": self.raw_telemetry}
-
-    def all_tables(self) -> dict[str, DataFrame]:
-        return {**self.raw_tables(), "dim_vehicles": self.dim,
-                "maintenance_facts": self.facts, "telemetry_daily": self.daily,
-                "downtime_days": self.downtime, "cost_per_km": self.cpk,
-                "fleet_availability": self.availability}

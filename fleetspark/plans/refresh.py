@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from fleetspark.operators import maintenance as mnt
-from fleetspark.operators import marts, quality, staging
+from fleetspark.operators import marts, quality, staging, telemetry
 from fleetspark.plans import daily_refresh as dr
 from fleetspark.sources.store import TableStore
 
@@ -51,63 +51,67 @@ MODELS = (
 )
 
 
+# How each stored model is computed from as_of and the models that it reads.
+RECIPES: dict[str, Callable[..., DataFrame]] = {
+    "dim_vehicles": lambda as_of, vehicles: staging.dim_vehicles(vehicles),
+    "maintenance_facts": lambda as_of, jobs: mnt.maintenance_facts(jobs, as_of),
+    "telemetry_daily": lambda as_of, readings: telemetry.telemetry_daily(readings),
+    "downtime_days": lambda as_of, jobs: mnt.downtime_days(jobs, as_of),
+    "cost_per_km": lambda as_of, vehicles, facts, daily: marts.cost_per_km(vehicles, facts, daily),
+    "fleet_availability": lambda as_of, vehicles, downtime: marts.fleet_availability(vehicles, downtime),
+}
+BY_NAME = {model.name: model for model in MODELS}
+STORED_MODELS = [model.name for model in MODELS if model.layer != "staging"]
+
+
+def store_model(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
+    """Replace one stored model by ``rows`` and return it as read back."""
+    if name == "telemetry_daily":
+        dr.replace_daily(store, rows)
+    else:
+        store.replace(rows, BY_NAME[name].layer, name)
+    return read_model(store, name)
+
+
+def read_model(store: TableStore, name: str) -> DataFrame:
+    """A stored table, or the staged view over a raw table."""
+    if name == "telemetry_daily":
+        return dr.read_daily(store)
+    if BY_NAME[name].layer == "staging":
+        return store.read_view(staging.view_name(name))
+    return store.read(BY_NAME[name].layer, name)
+
+
 class FleetRefresh:
     """One nightly build over the raw tables held in ``store``.
 
     ``store`` holds ``raw/raw_vehicles``, ``raw/raw_maintenance_costs`` and
-    ``raw/raw_telemetry`` (the last partitioned by ``event_date``).
+    ``raw/raw_telemetry`` (the last partitioned by ``event_date``). Builds of
+    the same night that should each update the daily table need names of
+    their own; repeating a name finishes or keeps that build.
     """
 
-    def __init__(self, store: TableStore, as_of: dt.date, lookback_days: int = 7):
+    def __init__(self, store: TableStore, as_of: dt.date, lookback_days: int = 7, name: str = "refresh"):
         self.store = store
         self.as_of = as_of
         self.lookback_days = lookback_days
+        self.name = name
         self.tables: dict[str, DataFrame] = {}
 
-    # Model builders: each returns the model as read back from the store.
-    def _staged(self, name: str) -> DataFrame:
-        raw = self.store.read("raw", name)
-        view = {"raw_vehicles": staging.stage_vehicles,
-                "raw_maintenance_costs": staging.stage_maintenance,
-                "raw_telemetry": staging.stage_telemetry}[name](raw)
-        view.createOrReplaceTempView(f"stg_{name.removeprefix('raw_')}")
-        return view
-
-    def _replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        self.store.replace(df, layer, name)
-        return self.store.read(layer, name)
-
-    def _daily(self) -> DataFrame:
-        run = dr.DailyRefresh(self.store, self.as_of, self.lookback_days,
-                              run_name=f"refresh-{self.as_of.isoformat()}")
-        return run.run()
-
-    def _builders(self) -> dict[str, Callable[[], DataFrame]]:
-        t = self.tables
-        return {
-            "raw_vehicles": lambda: self._staged("raw_vehicles"),
-            "raw_maintenance_costs": lambda: self._staged("raw_maintenance_costs"),
-            "raw_telemetry": lambda: self._staged("raw_telemetry"),
-            "dim_vehicles": lambda: self._replace(
-                staging.dim_vehicles(t["raw_vehicles"]), "intermediate", "dim_vehicles"),
-            "maintenance_facts": lambda: self._replace(
-                mnt.maintenance_facts(t["raw_maintenance_costs"], self.as_of),
-                "intermediate", "maintenance_facts"),
-            "telemetry_daily": self._daily,
-            "downtime_days": lambda: self._replace(
-                mnt.downtime_days(t["raw_maintenance_costs"], self.as_of),
-                "intermediate", "downtime_days"),
-            "cost_per_km": lambda: self._replace(
-                marts.cost_per_km(t["dim_vehicles"], t["maintenance_facts"],
-                                  t["telemetry_daily"]), "marts", "cost_per_km"),
-            "fleet_availability": lambda: self._replace(
-                marts.fleet_availability(t["dim_vehicles"], t["downtime_days"]),
-                "marts", "fleet_availability"),
-        }
+    def build(self, name: str) -> DataFrame:
+        """Build one model alone from stored tables, and leave all others as they are."""
+        model = BY_NAME[name]
+        if model.layer == "staging":
+            return self.store.publish_view(staging.view_name(name), staging.view_sql(name, self.store.path("raw", name)),
+                                           staging.STAGED[name](self.store.read("raw", name)).schema)
+        if name == "telemetry_daily":
+            return dr.DailyRefresh(self.store, self.as_of, self.lookback_days,
+                                   run_name=f"{self.name}-{self.as_of.isoformat()}").run()
+        inputs = [read_model(self.store, read) for read in model.reads]
+        return store_model(self.store, name, RECIPES[name](self.as_of, *inputs))
 
     def run(self) -> DataFrame:
         """Build every model whose inputs passed; return the check report."""
-        builders = self._builders()
         passed: dict[str, bool] = {}
         rows: list[tuple] = []
         for model in MODELS:
@@ -116,7 +120,7 @@ class FleetRefresh:
                 passed[model.name] = False
                 rows += [(c.table, c.column, c.kind, "skipped", None) for c in checks]
                 continue
-            self.tables[model.name] = builders[model.name]()
+            self.tables[model.name] = self.build(model.name)
             # One small row per check: the failure counts are what decides
             # which models run next, so they are brought to the driver.
             counts = {(r["table_name"], r["column_name"], r["check_name"]): r["failures"]
@@ -129,8 +133,8 @@ class FleetRefresh:
 
 
 def load_raw(store: TableStore, vehicles: DataFrame, maintenance: DataFrame,
-             telemetry: DataFrame) -> None:
+             readings: DataFrame) -> None:
     """Replace the three raw tables of ``store`` (telemetry by event date)."""
     store.replace(vehicles, "raw", "raw_vehicles")
     store.replace(maintenance, "raw", "raw_maintenance_costs")
-    dr.store_readings(store, telemetry)
+    dr.store_readings(store, readings)

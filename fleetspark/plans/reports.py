@@ -1,5 +1,6 @@
 """Read-only reports over a folder of loaded fleet tables.
 
+Reports on cost per km build and store that mart first, and read only it.
 Each function takes a session and the folder holding the loaded tables
 (``raw_vehicles``, ``raw_maintenance_costs``, ``raw_telemetry``,
 ``late_telemetry``, ``availability_probes``) and returns a lazy DataFrame.
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetspark.operators import availability as av
 from fleetspark.operators import maintenance as mnt
 from fleetspark.operators import incremental, marts, quality, service, staging, telemetry
+from fleetspark.plans.jobs import cost_per_km
 from fleetspark.plans.model import FleetModel
 
 
@@ -24,11 +26,6 @@ def _model(spark: SparkSession, folder: str) -> FleetModel:
 
 
 # Telemetry
-def telemetry_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily driving per vehicle rebuilt from all readings."""
-    return _model(spark, folder).daily
-
-
 def event_km(spark: SparkSession, folder: str) -> DataFrame:
     """Per reading, its predecessor's odometer and the km credited."""
     return telemetry.event_km(_model(spark, folder).readings)
@@ -76,35 +73,11 @@ def monthly_km(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Staging and dimension
-def stage_vehicles(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).vehicles
-
-
-def stage_maintenance(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).maintenance
-
-
-def stage_telemetry(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).readings
-
-
-def dim_vehicles(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).dim
-
-
 def active_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     return staging.active_vehicles(_model(spark, folder).vehicles)
 
 
 # Workshop jobs
-def maintenance_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).facts
-
-
-def downtime_days(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).downtime
-
-
 def open_jobs(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     return mnt.open_jobs(m.raw_maintenance, m.as_of)
@@ -167,10 +140,6 @@ def monthly_costs(spark: SparkSession, folder: str) -> DataFrame:
     return marts.monthly_costs(_model(spark, folder).facts)
 
 
-def cost_per_km(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).cpk
-
-
 def cost_per_km_full(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     return marts.cost_per_km_full(m.dim, m.facts, m.daily)
@@ -189,22 +158,22 @@ def last_closed_month(spark: SparkSession, folder: str) -> DataFrame:
 def cpk_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Headline report: mean cost per km by vehicle type, last closed month."""
     m = _model(spark, folder)
-    return marts.cpk_by_type(m.cpk, m.as_of)
+    return marts.cpk_by_type(cost_per_km(spark, folder), m.as_of)
 
 
 def cpk_by_type_weighted(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return marts.cpk_by_type(m.cpk, m.as_of, weighted=True)
+    return marts.cpk_by_type(cost_per_km(spark, folder), m.as_of, weighted=True)
 
 
 def cpk_by_type_monthly(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return marts.cpk_by_type_monthly(m.cpk, m.as_of)
+    return marts.cpk_by_type_monthly(cost_per_km(spark, folder), m.as_of)
 
 
 def costliest_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return marts.costliest_vehicles(m.cpk, m.as_of, k=10)
+    return marts.costliest_vehicles(cost_per_km(spark, folder), m.as_of, k=10)
 
 
 def mart_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,10 +186,6 @@ def vehicle_month_spine(spark: SparkSession, folder: str) -> DataFrame:
     return marts.vehicle_month_spine(m.dim, m.downtime)
 
 
-def fleet_availability(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).availability
-
-
 def availability_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return marts.availability_by_type(_model(spark, folder).availability)
 
@@ -294,10 +259,6 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     return quality.orphan_references(_model(spark, folder).raw_tables())
 
 
-def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_report(_model(spark, folder).all_tables())
-
-
 def recent_duplicate_events(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     return quality.recent_duplicate_events(m.raw_telemetry, m.as_of, 7)

@@ -154,6 +154,26 @@ class TableStore:
             schema = json.loads(self.get_marker("state", f"schemas/{layer}/{name}"))
             return self.spark.createDataFrame([], StructType.fromJson(schema))
 
+    def publish_view(self, name: str, sql: str, schema: StructType) -> DataFrame:
+        """Keep a view in the staging layer: its SQL and columns, and no rows.
+
+        The session gets it as a temporary view; ``read_view`` opens it again
+        in any later session.
+        """
+        self.put_marker("staging", f"{name}.sql", sql, replace=True)
+        self.put_marker("state", f"schemas/staging/{name}", schema.json(), replace=True)
+        return self.read_view(name)
+
+    def read_view(self, name: str) -> DataFrame:
+        """A view of the staging layer; empty if its table has no files."""
+        try:
+            view = self.spark.sql(self.get_marker("staging", f"{name}.sql"))
+        except AnalysisException:
+            schema = json.loads(self.get_marker("state", f"schemas/staging/{name}"))
+            view = self.spark.createDataFrame([], StructType.fromJson(schema))
+        view.createOrReplaceTempView(name)
+        return view
+
     def replace(self, df: DataFrame, layer: str, name: str,
                 partition_by: tuple[str, ...] | list[str] = ()) -> str:
         """Write ``df`` as the whole table, dropping every earlier row."""

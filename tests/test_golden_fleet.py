@@ -13,7 +13,7 @@ from decimal import Decimal
 
 import pytest
 
-from fleetspark.plans import reports
+from fleetspark.plans import jobs, reports
 from fleetspark.sources import schemas
 
 T = dt.datetime
@@ -50,7 +50,7 @@ def fleet(spark, tmp_path_factory):
 
 
 def test_daily_km_skip_engine_off_reading(spark, fleet):
-    rows = {(r.vehicle_id, r.date): r for r in reports.telemetry_daily(spark, fleet).collect()}
+    rows = {(r.vehicle_id, r.date): r for r in jobs.telemetry_daily(spark, fleet).collect()}
     # 1000 -> 1100 on (100 km), 1150 engine off (0), 1200 on (50 km).
     assert rows[(1, D(2024, 6, 5))].total_km_driven == 150.0
     assert rows[(1, D(2024, 6, 5))].engine_on_events == 3
@@ -58,7 +58,7 @@ def test_daily_km_skip_engine_off_reading(spark, fleet):
 
 
 def test_cost_per_km_counts_closed_jobs_only(spark, fleet):
-    rows = {r.vehicle_id: tuple(r) for r in reports.cost_per_km(spark, fleet).collect()}
+    rows = {r.vehicle_id: tuple(r) for r in jobs.cost_per_km(spark, fleet).collect()}
     assert set(rows) == {1, 2}
     vehicle, plate, vtype, start, end, cost, km, cpk = rows[1]
     assert (plate, vtype, start, end) == ("AAA1A11", "Truck", D(2024, 6, 1), D(2024, 6, 30))
@@ -78,7 +78,7 @@ def test_type_report_of_last_closed_month(spark, fleet):
 
 def test_availability_counts_overlapping_days_once(spark, fleet):
     rows = {(r.vehicle_id, r.period_start): r
-            for r in reports.fleet_availability(spark, fleet).collect()}
+            for r in jobs.fleet_availability(spark, fleet).collect()}
     june_truck = rows[(1, D(2024, 6, 1))]
     # Jobs 100 (June 10-12) and 101 (June 11) overlap: 3 distinct days.
     assert (june_truck.total_days, june_truck.maintenance_days,

@@ -12,7 +12,7 @@ import datetime as dt
 
 import pytest
 
-from fleetspark.plans import reports
+from fleetspark.plans import jobs, reports
 from fleetspark.sources import schemas
 
 T = dt.datetime
@@ -58,7 +58,7 @@ def test_impossible_rises_per_day(spark, readings_folder):
 
 def test_outlier_days_keep_the_daily_km(spark, readings_folder):
     daily = {(r.vehicle_id, r.date): r.total_km_driven
-             for r in reports.telemetry_daily(spark, readings_folder).collect()}
+             for r in jobs.telemetry_daily(spark, readings_folder).collect()}
     for r in reports.daily_km_outliers(spark, readings_folder).collect():
         assert r.total_km_driven == daily[(r.vehicle_id, r.date)]
         assert 0 < r.implausible_km <= r.total_km_driven

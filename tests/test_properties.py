@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetspark.operators import incremental as inc
 from fleetspark.operators import telemetry
 from fleetspark.plans import daily_refresh as dr
-from fleetspark.plans import reports
+from fleetspark.plans import jobs, reports
 from fleetspark.plans.model import FleetModel
 from fleetspark.plans.sql import names
 from fleetspark.sources.store import TableStore
@@ -21,7 +21,7 @@ from tests.conftest import folder, rows_of_spark
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_km_never_negative(spark, scale):
-    daily = reports.telemetry_daily(spark, folder(scale))
+    daily = jobs.telemetry_daily(spark, folder(scale))
     assert daily.filter(F.col("total_km_driven") < 0).count() == 0
     per_reading = reports.event_km(spark, folder(scale))
     assert per_reading.filter(F.col("km_driven") < 0).count() == 0
@@ -29,7 +29,7 @@ def test_km_never_negative(spark, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_month_days_add_up(spark, scale):
-    avail = reports.fleet_availability(spark, folder(scale))
+    avail = jobs.fleet_availability(spark, folder(scale))
     bad = avail.filter((F.col("available_days") + F.col("maintenance_days") != F.col("total_days"))
                        | (F.col("total_days") != F.dayofmonth(F.last_day("period_start"))))
     assert bad.count() == 0

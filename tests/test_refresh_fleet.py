@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from fleetspark.plans import jobs, reports
+from fleetspark.plans import jobs
 from fleetspark.plans.refresh import MODELS
 from tests.conftest import folder
 
@@ -16,7 +16,7 @@ def test_refresh_matches_quality_report_and_skips_downstream(spark, scale):
     report = {(r.table_name, r.column_name, r.check_name): r
               for r in jobs.refresh_fleet(spark, folder(scale)).collect()}
     quality = {(r.table_name, r.column_name, r.check_name): r.failures
-               for r in reports.quality_report(spark, folder(scale)).collect()}
+               for r in jobs.quality_report(spark, folder(scale)).collect()}
     assert set(report) == set(quality)
 
     passed = {}
