@@ -12,7 +12,8 @@ and calendar day, the grain of the daily table. The only state that crosses
 midnight, each day's last odometer reading, comes from a small per-vehicle-day
 aggregate (map-side combined) and is handed to the next day as a carry row
 that sorts before that day's readings. The result equals a per-vehicle window
-exactly, while no task holds more than one vehicle-day of readings. The daily
+exactly, while no task holds more than one vehicle-day of readings. Readings
+without a timestamp have no day; ranges of their event ids take its place. The daily
 table needs no carry rows: it scans and shuffles the readings once and credits
 the km across midnight on its own rows (see ``telemetry_daily``).
 """
@@ -44,13 +45,30 @@ def _sort_columns() -> list[Column]:
             + [F.col(c).asc_nulls_first() for c in TIE_COLUMNS])
 
 
+# The readings of a vehicle without a timestamp are split into ranges of 2^16 event ids.
+UNDATED_BITS = 16
+STRETCH = "_stretch"
+
+
+def _stretch() -> Column:
+    """The stretch of a vehicle's readings that a row belongs to: a day, or a
+    range of event ids. Stretches sort as the readings do."""
+    undated = F.col("timestamp").isNull()
+    ids = F.coalesce(F.shiftright("event_id", UNDATED_BITS), F.lit(2 ** 63 - 1))
+    return F.struct(undated.alias("undated"), F.to_date("timestamp").alias("date"),
+                    F.when(undated, ids).alias("ids"))
+
+
 def last_of_day(readings: DataFrame, value: str = "odometer_value",
                 day: str = "date") -> DataFrame:
     """The last reading of each vehicle-day: ``(vehicle_id, day, last_key,
     last_value)``. ``last_key`` is the reading's sort key, so two partial
     results merge exactly by taking the larger key; the aggregate combines
     map-side, so a hot vehicle costs one row per day and task."""
-    dated = readings.withColumn(day, F.to_date("timestamp"))
+    return _last_of_each(readings.withColumn(day, F.to_date("timestamp")), value, day)
+
+
+def _last_of_each(dated: DataFrame, value: str, day: str) -> DataFrame:
     last = F.max(F.struct(_order_key().alias("k"), F.col(value).alias("v")))
     return (dated.groupBy("vehicle_id", day).agg(last.alias("_l"))
             .select("vehicle_id", day, F.col("_l.k").alias("last_key"),
@@ -97,11 +115,11 @@ def with_previous(readings: DataFrame, value: str = "odometer_value",
     """Add ``prev_<value>``: the value of the vehicle's previous reading.
 
     Also adds ``day`` (the calendar date of the timestamp, NULL when it is
-    missing), which the window is partitioned by; callers keep or drop it.
+    missing); callers keep or drop it.
     """
-    dated = readings.withColumn(day, F.to_date("timestamp"))
-    carries = previous_day_carries(last_of_day(readings, value, day), value, day)
-    return with_carries(dated, carries, value, day)
+    dated = readings.withColumn(day, F.to_date("timestamp")).withColumn(STRETCH, _stretch())
+    carries = previous_day_carries(_last_of_each(dated, value, STRETCH), value, STRETCH)
+    return with_carries(dated, carries, value, STRETCH).drop(STRETCH)
 
 
 def counter_delta(counter: str = "odometer_value", gate: str = "engine_status",
@@ -144,26 +162,32 @@ def daily_from_scored(scored: DataFrame, extra: list[Column] | None = None) -> D
 def telemetry_daily(readings: DataFrame) -> DataFrame:
     """Daily driving per vehicle: km, readings, mean and top speed, engine-on readings.
 
-    One pass over the readings scores each day on its own and keeps the day's
-    first and last odometer. The km between one day's last reading and the
-    next day's first are then credited on the small daily table.
+    One pass over the readings scores each stretch (see ``_stretch``) on its
+    own and keeps its first and last odometer. The km between the last reading
+    of one stretch and the first of the next are then credited on these small
+    sums, before they are added up by date.
     """
-    in_day = Window.partitionBy("vehicle_id", "date").orderBy(*_sort_columns())
-    scored = (readings.withColumn("date", F.to_date("timestamp"))
-              .select("*", F.lag("odometer_value").over(in_day).alias("prev_odometer_value"),
-                      F.row_number().over(in_day).alias("_position"),
-                      F.lead(F.lit(True)).over(in_day).isNull().alias("_is_last"))
+    in_stretch = Window.partitionBy("vehicle_id", STRETCH).orderBy(*_sort_columns())
+    scored = (readings.withColumn(STRETCH, _stretch())
+              .select("*", F.lag("odometer_value").over(in_stretch).alias("prev_odometer_value"),
+                      F.row_number().over(in_stretch).alias("_position"),
+                      F.lead(F.lit(True)).over(in_stretch).isNull().alias("_is_last"))
               .withColumn("km_driven", counter_delta()))
     is_first = F.col("_position") == 1
-    daily = daily_from_scored(scored, extra=[
-        F.max(F.when(is_first, F.col("odometer_value"))).alias("_first_odometer"),
-        F.max(F.when(is_first, F.col("engine_status"))).alias("_first_engine"),
-        F.max(F.when(F.col("_is_last"), F.col("odometer_value"))).alias("_last_odometer")])
-    by_vehicle = Window.partitionBy("vehicle_id").orderBy(F.col("date").asc_nulls_last())
-    overnight = counter_delta("_first_odometer", "_first_engine", "_day_before")
-    return (daily.withColumn("_day_before", F.lag("_last_odometer").over(by_vehicle))
-            .withColumn("total_km_driven", F.col("total_km_driven") + overnight)
-            .drop("_first_odometer", "_first_engine", "_last_odometer", "_day_before"))
+    sums = scored.groupBy("vehicle_id", STRETCH).agg(
+        F.sum("km_driven").alias("km"), F.count(F.lit(1)).alias("events"),
+        F.sum("speed").alias("speeds"), F.count("speed").alias("with_speed"), F.max("speed").alias("top"),
+        F.count_if(F.col("engine_status")).alias("engine_on"),
+        F.max(F.when(is_first, F.col("odometer_value"))).alias("first_odometer"),
+        F.max(F.when(is_first, F.col("engine_status"))).alias("first_engine"),
+        F.max(F.when(F.col("_is_last"), F.col("odometer_value"))).alias("last_odometer"))
+    by_vehicle = Window.partitionBy("vehicle_id").orderBy(STRETCH)
+    return (sums.withColumn("before", F.lag("last_odometer").over(by_vehicle))
+            .withColumn("km", F.col("km") + counter_delta("first_odometer", "first_engine", "before"))
+            .groupBy("vehicle_id", F.col(STRETCH)["date"].alias("date"))
+            .agg(F.sum("km").alias("total_km_driven"), F.sum("events").alias("total_events"),
+                 F.try_divide(F.sum("speeds"), F.sum("with_speed")).alias("avg_speed"),
+                 F.max("top").alias("max_speed"), F.sum("engine_on").alias("engine_on_events")))
 
 
 # Fastest plausible average speed between two readings, in km/h; an odometer
