@@ -21,17 +21,28 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# On one machine, listing date folders from the driver beats a Spark job, and
+# small partitioned tables are written by all cores, as each folder takes time
+# of its own. A cluster keeps Spark's defaults, which avoid many small files.
+ONE_MACHINE_CONF = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+}
+
 AS_OF_CONF = "fleetspark.asOf"
 WAREHOUSE_CONF = "fleetspark.warehouse"
 
 
 def build_session(app_name: str = "fleetspark", master: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session carrying RECOMMENDED_CONF."""
+    """Create or reuse a session carrying RECOMMENDED_CONF, and for a local
+    ``master`` ONE_MACHINE_CONF."""
     builder = SparkSession.builder.appName(app_name)
+    local = {}
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
+        local = ONE_MACHINE_CONF if master.startswith("local[") or master == "local" else {}
+    for key, value in {**RECOMMENDED_CONF, **local, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
