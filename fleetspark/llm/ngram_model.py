@@ -188,10 +188,6 @@ class PairTrie:
         self.pointers = EliasFano(np.searchsorted(self.head_of, np.arange(len(heads) + 1)), folder, "pointers")
         self.successors = EliasFano(keys, folder, "successors")
 
-    def followers(self) -> np.ndarray:
-        """How many different words follow each first word."""
-        return np.diff(np.concatenate([values for _, values in self.pointers.chunks()]).astype(np.int64))
-
     def quantise(self, logs: np.ndarray) -> None:
         """Keep the pairs' log probabilities as one byte each."""
         low, high = (logs.min(), logs.max()) if len(logs) else (0.0, 0.0)
@@ -213,7 +209,7 @@ def _each(level: EliasFano, wanted: np.ndarray) -> np.ndarray:
 
 
 def _smoothing(counts: np.ndarray) -> np.ndarray:
-    """How many more tokens a split word counts as having, dealt out by word frequency."""
+    """How many more tokens a word counts as having, dealt out by word frequency."""
     return np.maximum(counts, 1.0) ** 0.75
 
 
@@ -232,7 +228,8 @@ def _score_shard(table: pa.Table, plan: Plan) -> pa.Table:
     with tempfile.TemporaryDirectory() as folder:
         trie = PairTrie(first[trained], second[trained], folder)
         if hot is None:
-            extra, whole = trie.followers(), trie.totals + trie.followers()
+            extra = _smoothing(trie.totals)
+            whole = trie.totals + extra
         else:
             extra, whole = np.full(len(trie.totals), _smoothing(plan.hot_counts[hot])), np.ones(len(trie.totals))
         trie.quantise(np.log10((trie.counts + extra[trie.head_of] * plan.chance(trie.tail_words)) / whole[trie.head_of]))

@@ -179,3 +179,13 @@ def test_next_word_chances_add_up_to_at_most_one(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
     total = sum(10 ** row.score for row in ngram_model.score_texts(table).where("doc_id >= 1000").collect())
     assert 0 < total <= 1.02
+
+
+def test_text_probabilities_do_not_depend_on_the_split(spark, monkeypatch):
+    """Many small shards, where frequent words are split, give the scores of a single one."""
+    rows = [(k, " ".join(f"often {random.Random(100 * k + n).choice('abc')}" for n in range(25)), k % 5 == 0) for k in range(80)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").coalesce(1)
+    whole = {row.doc_id: row.score for row in ngram_model.score_texts(table).collect()}
+    monkeypatch.setattr(ngram_model, "SHARD_BYTES", 1000)
+    for row in ngram_model.score_texts(table).collect():
+        assert abs(row.score - whole[row.doc_id]) < 0.01 * row.n_tokens
