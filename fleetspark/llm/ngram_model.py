@@ -1,21 +1,16 @@
 """A word-pair language model that is spread over the cluster, and texts' probabilities under it.
 
 The chance of a word after another is their pair's count, smoothed with the
-word's own frequency. Pairs are split by their first word, so that each task
-holds the whole statistics of its words. It keeps them as a trie of
-Elias-Fano sequences in mapped files: its words, and for each word its
-successors, numbered within the task so that all successor lists together
-form one rising sequence. Smoothed probabilities are kept in one byte each.
-
-Texts come to the model and not the model to the texts: both travel once, as
-packed pairs, and the tasks return sums for each text. A first word that is
-so frequent that it would fill a task has its pairs split by the second word
-too; what needs its total is added at the end.
-
-No table that grows with the corpus is broadcast. Words that are frequent
-somewhere are, as there can only be 2 ** 18 words with that share of all
-tokens; the other words share the rest of the probability evenly. How many those
-are is estimated from the words in one part of the hash space.
+word's own frequency. Every word of the training texts is counted: each slice
+of texts sends its distinct words to the tasks that count them, and gets back
+each word's count and a number. Numbers are given out by falling count, so
+that a table of the different counts, of which n tokens have at most
+sqrt(2 n), tells the exact count of any word. It is all that is broadcast.
+
+Texts come to the model and not the model to the texts: both travel as packed
+pairs of word numbers, and the tasks return sums for each text. Pairs are
+split by their first word, and those of a frequent one by the second word
+too. A task keeps its pairs as a trie of Elias-Fano sequences in mapped files.
 """
 
 from __future__ import annotations
@@ -31,57 +26,57 @@ from pyspark.sql import DataFrame, functions as F
 
 from fleetspark.llm.elias_fano import EliasFano
 from fleetspark.llm.tables import written
-from fleetspark.llm.words import mixed, text_slices, word_hashes
+from fleetspark.llm.words import mixed, text_of, text_slices, word_hashes
 
-START, END = np.uint64(1), np.uint64(2)
+START, END, UNSEEN, FIRST = 0, 1, 2, 3
 WORD_BITS = 48
 SHARD_BYTES = 12 << 20
+PART_BYTES = 128 << 20
 SLICE_BYTES = 4 << 20
-LEAST_SHARE = 2.0 ** -18
-PAIRS = "shard long, batch long, doc_id array<long>, pairs binary"
-NO_IDS = np.empty(0, np.int64)
-KNOWN_PART = 64
-SUMS = ("batch long, shard long, trained long, types long, doc_id array<long>, text array<int>, n array<int>,"
-        " n_known array<int>, base array<double>, score array<float>")
+SLICES = "batch long, doc_id array<long>, size array<long>, trained array<boolean>, tokens binary, words array<binary>"
+NUMBERS = "batch long, part int, numbers binary, counts array<long>, sizes array<long>"
+OF_TEXTS = "doc_id array<long>, n array<long>, n_known array<long>, base array<double>, alone array<double>"
+PAIRS = f"shard long, batch long, pairs binary, {OF_TEXTS}"
+SUMS = f"batch long, text array<int>, score array<float>, {OF_TEXTS}"
 
 
 @dataclass(frozen=True)
 class Plan:
-    """What every task knows: frequent words, and how pairs are dealt out."""
+    """What every task knows: the counts of word numbers, and how pairs are dealt out.
 
-    words: np.ndarray
-    chances: np.ndarray
-    rare: float
+    Numbers from ``starts[k]`` up to the next start have the count ``counts[k]``.
+    """
+
+    parts: int
     shards: int
-    hot: np.ndarray
-    hot_counts: np.ndarray
-    splits: np.ndarray
-
-    def shard_of(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Words in order go to the first shards in order; hot words have shards of their own."""
-        shard = (first >> np.uint64(WORD_BITS - 32)) * np.uint64(self.shards) >> np.uint64(32)
-        place = np.minimum(np.searchsorted(self.hot, first), len(self.hot) - 1)
-        is_hot = self.hot[place] == first
-        part = mixed(second[is_hot]) % self.splits[place[is_hot]].astype(np.uint64)
-        shard = shard.astype(np.int64)
-        shard[is_hot] = self.shards + (place[is_hot] << 20) + part.astype(np.int64)
-        return shard
+    tokens: int
+    types: int
+    starts: np.ndarray
+    counts: np.ndarray
 
-    def chance(self, words: np.ndarray) -> np.ndarray:
-        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[place] == words, self.chances[place], self.rare)
+    def number(self, count: np.ndarray, place: np.ndarray, part: np.ndarray) -> np.ndarray:
+        """The number of the word at a place among a part's words with the same count."""
+        kind = np.searchsorted(-self.counts[2:], -count) + 2
+        return np.where(count > 0, self.starts[np.minimum(kind, len(self.starts) - 1)] + place * self.parts + part, UNSEEN)
+
+    def count(self, words: np.ndarray) -> np.ndarray:
+        return self.counts[np.searchsorted(self.starts, words, "right") - 1]
 
+    def chance(self, words: np.ndarray) -> np.ndarray:
+        """Add-one word frequencies; all words that aren't in training count as one."""
+        return (self.count(words) + 1) / (self.tokens + self.types + 1)
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of each token's predecessor and the token, and the number of each pair's text.
+    def chance_after(self, last: np.ndarray, words: np.ndarray, pairs: np.ndarray | int) -> np.ndarray:
+        """The chance of words after others, with which they were seen ``pairs`` times."""
+        count = self.count(last)
+        extra = np.maximum(count, 1) ** 0.75
+        return (pairs + extra * self.chance(words)) / (count + extra)
 
-    A text's tokens are its words and one end; the first follows a start.
-    """
-    hashes, bounds = word_hashes(texts)
-    hashes = np.maximum(hashes >> np.uint64(64 - WORD_BITS), END + np.uint64(1))
-    second = np.insert(hashes, bounds[1:], END)
-    first = np.insert(hashes, bounds[:-1], START)
-    return first, second, np.repeat(np.arange(len(texts)), np.diff(bounds) + 1)
+    def shard_of(self, last: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """A word's pairs are in one shard, or in as many more as its frequency asks for."""
+        splits = 1 + 4 * self.count(last) * self.shards // max(self.tokens, 1)
+        shard = mixed(last.astype(np.uint64)) % np.uint64(self.shards)
+        return ((shard + mixed(words.astype(np.uint64)) % splits.astype(np.uint64)) % np.uint64(self.shards)).astype(np.int64)
 
 
 def _packed(*columns: np.ndarray) -> bytes:
@@ -90,43 +85,60 @@ def _packed(*columns: np.ndarray) -> bytes:
     return zstandard.ZstdCompressor(level=1).compress(b"".join(planes))
 
 
-def _unpacked(data: bytes, columns: int) -> list[np.ndarray]:
+def _unpacked(data: bytes, columns: int) -> np.ndarray:
     planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(columns, 6, -1)
     wide = np.zeros((columns, planes.shape[2], 8), np.uint8)
     wide[:, :, :6] = planes.transpose(0, 2, 1)
-    return list(wide.view("<u8").reshape(columns, -1))
+    return wide.view("<i8").reshape(columns, -1)
 
 
-def _plan(texts: DataFrame) -> Plan:
-    """Frequent words of the training texts and the number of shards."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(texts: DataFrame, parts: int) -> DataFrame:
+    """Slices of texts as places in their lists of distinct words; an end follows each text's words."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=SLICE_BYTES):
             trained = ~batch["held_out"].to_numpy(zero_copy_only=False)
-            first, second, text = _tokens(batch["text"])
-            words, counts = np.unique(np.concatenate([first[(first == START) & trained[text]], second[trained[text]]]),
-                                      return_counts=True)
-            often = counts >= max(2, LEAST_SHARE * counts.sum())
-            often |= (words <= END) | (words % np.uint64(KNOWN_PART) == 0)
+            hashes, bounds = word_hashes(batch["text"])
+            hashes = np.insert(np.maximum(hashes >> np.uint64(64 - WORD_BITS), np.uint64(1)), bounds[1:], np.uint64(0))
+            bounds = bounds + np.arange(len(bounds))
+            words, tokens = np.unique(hashes, return_inverse=True)
+            counts = np.bincount(tokens, trained[text_of(bounds)], len(words))
+            cuts = np.searchsorted(words * np.uint64(parts) >> np.uint64(WORD_BITS), np.arange(1, parts))
+            packed = [_packed(np.diff(some, prepend=np.uint64(0)), count)
+                      for some, count in zip(np.split(words, cuts), np.split(counts, cuts))]
+            ids = batch["doc_id"].to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(words[often], 0).astype(np.int64)),
-                 pa.array(np.append(counts[often], counts[words != START].sum()).astype(np.int64))], ["word", "count"])
-
-    counts = written(texts.select("text", "held_out").mapInArrow(count, "word long, count long")
-                     .groupBy("word").agg(F.sum("count").alias("count")), "words")
-    total = counts.where("word = 0").agg(F.sum("count")).first()[0] or 1
-    frequent = (counts.where((F.col("word") > 0) & ((F.col("count") >= total * LEAST_SHARE) | (F.col("word") <= 2)))
-                .orderBy("word").toArrow())
-    words = frequent["word"].to_numpy().astype(np.uint64)
-    words, counted = (np.array([1, 2], np.uint64), np.zeros(2)) if not len(words) else (words, frequent["count"].to_numpy())
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = int(size) // SHARD_BYTES + 1
-    chances = np.where(words == START, 0.0, counted) / total
-    known = KNOWN_PART * counts.where((F.col("word") > 2) & (F.col("word") % KNOWN_PART == 0)).count()
-    rare = max(1 - chances.sum(), 1 / total) / (1.1 * max(known - len(words), 0) + 1)
-    load = counted * shards / total
-    hot = (load >= 0.25) | (words == START)
-    return Plan(words, chances, rare, shards, words[hot], counted[hot],
-                np.ceil(2 * load[hot]).astype(np.int64) + 1)
+                [pa.array(ids[:1]), pa.array([ids]), pa.array([np.diff(bounds)]), pa.array([trained]),
+                 pa.array([_packed(tokens)]), pa.array([packed])],
+                ["batch", "doc_id", "size", "trained", "tokens", "words"])
+
+    return texts.mapInArrow(cut, SLICES)
+
+
+def _count_part(table: pa.Table) -> pa.Table:
+    """Count a part of all words, and tell each slice its words' counts and places among equal counts."""
+    table = table.combine_chunks()
+    lists = [_unpacked(packed.as_py(), 2) for packed in table["words"]]
+    words, at = np.unique(np.concatenate([np.cumsum(some) for some, _ in lists]), return_inverse=True)
+    counts = np.bincount(at, np.concatenate([count for _, count in lists]), len(words)).astype(np.int64)
+    order = np.argsort(counts, kind="stable")
+    kinds, firsts, sizes = np.unique(counts[order], return_index=True, return_counts=True)
+    places = np.empty(len(words), np.int64)
+    places[order] = np.arange(len(words)) - np.repeat(firsts, sizes)
+    numbers = [_packed(counts[some], places[some]) for some in np.split(at, np.cumsum([len(some) for some, _ in lists])[:-1])]
+    others = [[]] * (table.num_rows - 1)
+    return pa.table({"batch": table["batch"], "part": table["part"], "numbers": pa.array(numbers, pa.binary()),
+                     "counts": pa.array([kinds, *others], pa.list_(pa.int64())),
+                     "sizes": pa.array([sizes, *others], pa.list_(pa.int64()))})
+
+
+def _plan(numbers: DataFrame, parts: int, shards: int, trained: int) -> Plan:
+    kinds = (numbers.select(F.explode(F.arrays_zip("counts", "sizes")).alias("kind")).select("kind.*")
+             .where("counts > 0").groupBy("counts").agg(F.sum("sizes").alias("words"), F.max("sizes").alias("most"))
+             .orderBy(F.desc("counts")).toArrow())
+    counts, words, most = (kinds[name].to_numpy().astype(np.int64) for name in ("counts", "words", "most"))
+    starts = FIRST + parts * (np.cumsum(most) - most)
+    return Plan(parts, shards, int(counts @ words), int(words.sum()),
+                np.append([START, UNSEEN], starts), np.append([trained, 0], counts))
 
 
 def score_texts(texts: DataFrame) -> DataFrame:
@@ -141,66 +153,84 @@ def score_texts(texts: DataFrame) -> DataFrame:
     """
     texts = texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                          F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    plan = _plan(texts)
+    size, trained = texts.agg(F.sum(F.octet_length("text")), F.count_if(~F.col("held_out"))).first()
+    parts, shards = (size or 0) // PART_BYTES + 1, (size or 0) // SHARD_BYTES + 1
+    slices = written(_cut(texts, parts), "slices")
+    numbers = written(slices.select("batch", F.posexplode("words").alias("part", "words"))
+                      .groupBy("part").applyInArrow(_count_part, NUMBERS), "numbers")
+    plan = _plan(numbers, parts, shards, trained)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pack each slice's pairs by shard; the first pack also has the slice's ids."""
-        for batch in text_slices(batches, limit=SLICE_BYTES):
-            trained = ~batch["held_out"].to_numpy(zero_copy_only=False)
-            ids = batch["doc_id"].to_numpy()
-            first, second, text = _tokens(batch["text"])
-            shard = plan.shard_of(first, second)
-            order = np.argsort(first, kind="stable")
-            order = order[np.argsort(shard[order], kind="stable")]
-            cuts = np.flatnonzero(np.diff(shard[order])) + 1
-            packed = [_packed(first[rows], second[rows], text[rows], trained[text[rows]])
-                      for rows in np.split(order, cuts)]
-            named = [ids] + [NO_IDS] * (len(packed) - 1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(shard[order][np.append(0, cuts)]), pa.array(np.full(len(packed), ids[0])),
-                 pa.array(named, pa.list_(pa.int64())), pa.array(packed)], ["shard", "batch", "doc_id", "pairs"])
+    def deal(cut: pa.Table, numbers: pa.Table) -> pa.Table:
+        return _deal_slice(cut, numbers, plan)
 
     def score(table: pa.Table) -> pa.Table:
         return _score_shard(table, plan)
 
-    sums = written(texts.mapInArrow(deal, PAIRS).groupBy("shard").applyInArrow(score, SUMS), "sums")
-    return _finished(sums, plan)
+    def add(table: pa.Table) -> pa.Table:
+        """Add up each text's sums."""
+        values = {name: table[name].combine_chunks().flatten().to_numpy() for name in table.column_names[1:]}
+        ids = values["doc_id"]
+        return pa.table({
+            "doc_id": ids, "n_tokens": values["n"], "n_known": values["n_known"],
+            "train_tokens": np.full(len(ids), plan.tokens), "base_score": values["base"],
+            "score": values["alone"] + np.bincount(values["text"], values["score"], len(ids))})
+
+    pairs = (slices.drop("words").groupBy("batch")
+             .cogroup(numbers.select("batch", "part", "numbers").groupBy("batch")).applyInArrow(deal, PAIRS))
+    return written(pairs.groupBy("shard").applyInArrow(score, SUMS), "sums").groupBy("batch").applyInArrow(
+        add, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+
+
+def _deal_slice(cut: pa.Table, numbers: pa.Table, plan: Plan) -> pa.Table:
+    """Pack a slice's pairs by shard; the first row has what is known of its texts without their pairs."""
+    row = {name: cut[name].combine_chunks() for name in ("doc_id", "size", "trained")}
+    ids, size, trained = (column.flatten().to_numpy(zero_copy_only=False) for column in row.values())
+    answers = numbers.sort_by("part")
+    lists = [_unpacked(packed.as_py(), 2) for packed in answers["numbers"]]
+    count, place = np.concatenate(lists, axis=1)
+    names = plan.number(count, place, np.repeat(answers["part"].to_numpy(), [some.shape[1] for some in lists]))
+    names[0] = END
+    word = names[_unpacked(cut["tokens"][0].as_py(), 1)[0]]
+    text, firsts = np.repeat(np.arange(len(size)), size), np.cumsum(size) - size
+    last = np.roll(word, 1)
+    last[firsts] = START
+    alone = (plan.count(word) == 0) | (plan.count(last) == 0)
+    scores = np.where(alone, np.log10(plan.chance_after(last, word, 0)), 0.0)
+    of_texts = {"doc_id": ids, "n": size, "n_known": np.bincount(text, plan.count(word) > 0).astype(np.int64),
+                "base": np.bincount(text, np.log10(plan.chance(word))), "alone": np.bincount(text, scores)}
+    shard = plan.shard_of(last, word)
+    rows = np.flatnonzero(~alone)
+    rows = rows[np.lexsort((last[rows], shard[rows]))]
+    groups = np.split(rows, np.flatnonzero(np.diff(shard[rows])) + 1)
+    packed = [_packed(np.diff(last[some], prepend=0), word[some], 2 * text[some] + trained[text[some]]) for some in groups]
+    return pa.table({
+        "shard": [int(shard[some[0]]) if len(some) else int(ids[0]) % plan.shards for some in groups],
+        "batch": np.full(len(groups), cut["batch"][0].as_py()), "pairs": pa.array(packed, pa.binary())} | {
+        name: pa.array([values] + [values[:0]] * (len(groups) - 1)) for name, values in of_texts.items()})
 
 
-class PairTrie:
+class WordTrie:
     """The words of a task's training pairs, and each word's successors.
 
-    ``pointers`` has for each first word where its successors start.
     ``successors`` holds their numbers, raised by the number of the first word
     times the count of all second words, so that it rises throughout.
     """
 
-    def __init__(self, first: np.ndarray, second: np.ndarray, folder: str) -> None:
-        heads, first = np.unique(first, return_inverse=True)
-        tails, second = np.unique(second, return_inverse=True)
+    def __init__(self, last: np.ndarray, word: np.ndarray, folder: str) -> None:
+        heads, head = np.unique(last, return_inverse=True)
+        tails, tail = np.unique(word, return_inverse=True)
         self.width = len(tails)
-        keys, self.counts = np.unique(first * self.width + second, return_counts=True)
-        self.head_of = keys // max(self.width, 1)
-        self.tail_words = tails[keys % max(self.width, 1)] if len(keys) else tails
-        self.totals = np.bincount(first, minlength=len(heads))
+        keys, self.counts = np.unique(head * self.width + tail, return_counts=True)
         self.heads = EliasFano(heads, folder, "heads")
         self.tails = EliasFano(tails, folder, "tails")
-        self.pointers = EliasFano(np.searchsorted(self.head_of, np.arange(len(heads) + 1)), folder, "pointers")
         self.successors = EliasFano(keys, folder, "successors")
 
-    def quantise(self, logs: np.ndarray) -> None:
-        """Keep the pairs' log probabilities as one byte each."""
-        low, high = (logs.min(), logs.max()) if len(logs) else (0.0, 0.0)
-        self.low, self.step = low, (high - low) / 255 or 1.0
-        self.codes = np.rint((logs - low) / self.step).astype(np.uint8)
-
-    def find(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each first word, and the place of each pair; -1 where there is none."""
-        head, tail = _each(self.heads, first), _each(self.tails, second)
-        place = np.full(len(first), -1)
-        both = (head >= 0) & (tail >= 0)
-        place[both] = _each(self.successors, head[both] * self.width + tail[both])
-        return head, place
+    def count(self, last: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """How often each pair was seen."""
+        head, tail = _each(self.heads, last), _each(self.tails, word)
+        place = np.where((head >= 0) & (tail >= 0), 0, -1)
+        place[place == 0] = _each(self.successors, (head * self.width + tail)[place == 0])
+        return np.append(self.counts, 0)[place]
 
 
 def _each(level: EliasFano, wanted: np.ndarray) -> np.ndarray:
@@ -208,87 +238,25 @@ def _each(level: EliasFano, wanted: np.ndarray) -> np.ndarray:
     return level.find(names)[at]
 
 
-def _smoothing(counts: np.ndarray) -> np.ndarray:
-    """How many more tokens a word counts as having, dealt out by word frequency."""
-    return np.maximum(counts, 1.0) ** 0.75
-
-
 def _score_shard(table: pa.Table, plan: Plan) -> pa.Table:
     """Learn from a shard's training pairs, and sum the logs of all its pairs for each text."""
     table = table.combine_chunks()
-    shard = table["shard"][0].as_py()
-    hot = (shard - plan.shards) >> 20 if shard >= plan.shards else None
-    parts = [_unpacked(pairs.as_py(), 4) for pairs in table["pairs"]]
-    first, second, trained = (np.concatenate([part[k] for part in parts]) for k in (0, 1, 3))
-    text = np.concatenate([part[2].astype(np.int64) | k << WORD_BITS for k, part in enumerate(parts)])
-    del parts
-    texts, text = np.unique(text, return_inverse=True)
-    bounds = np.searchsorted(texts, np.arange(table.num_rows + 1) << WORD_BITS)
-    trained = trained.astype(bool)
+    packs = [_unpacked(pairs.as_py(), 3) for pairs in table["pairs"]]
+    last = np.concatenate([np.cumsum(pack[0]) for pack in packs])
+    word = np.concatenate([pack[1] for pack in packs])
+    text = np.concatenate([pack[2] | k << WORD_BITS - 16 for k, pack in enumerate(packs)])
+    del packs
+    trained = text % 2 == 1
+    texts, text = np.unique(text >> 1, return_inverse=True)
+    bounds = np.searchsorted(texts, np.arange(table.num_rows + 1) << WORD_BITS - 17)
     with tempfile.TemporaryDirectory() as folder:
-        trie = PairTrie(first[trained], second[trained], folder)
-        if hot is None:
-            extra = _smoothing(trie.totals)
-            whole = trie.totals + extra
-        else:
-            extra, whole = np.full(len(trie.totals), _smoothing(plan.hot_counts[hot])), np.ones(len(trie.totals))
-        trie.quantise(np.log10((trie.counts + extra[trie.head_of] * plan.chance(trie.tail_words)) / whole[trie.head_of]))
-        head, place = trie.find(first, second)
-    logs = np.log10(plan.chance(second))
-    if hot is None:
-        known = head >= 0
-        logs[known] += np.log10(extra[head[known]] / whole[head[known]])
-        base = np.where(known, np.log10(np.append(trie.totals, 0)[head] + 1.0), 0.0)
-    else:
-        known, base = np.zeros(len(first), bool), np.zeros(len(first))
-        logs += np.log10(_smoothing(plan.hot_counts[hot]))
-    seen = place >= 0
-    logs[seen] = trie.low + trie.step * trie.codes[place[seen]]
+        trie = WordTrie(last[trained], word[trained], folder)
+        logs = np.log10(plan.chance_after(last, word, trie.count(last, word)))
 
     def listed(values: np.ndarray, kind: pa.DataType) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, kind))
 
-    def summed(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(text, values, len(texts))
-
-    once = np.arange(table.num_rows) == 0
     return pa.table({
-        "batch": table["batch"], "shard": table["shard"], "trained": once * int(trained.sum()),
-        "types": once * (len(trie.totals) if hot is None else 0), "doc_id": table["doc_id"],
-        "text": listed(texts & ((1 << WORD_BITS) - 1), pa.int32()), "n": listed(summed(None), pa.int32()), "n_known": listed(summed(known).astype(np.int32), pa.int32()),
-        "base": listed(summed(base), pa.float64()), "score": listed(summed(logs), pa.float32())})
-
-
-def _finished(sums: DataFrame, plan: Plan) -> DataFrame:
-    """Add what needs totals over the whole corpus, and each text's sums."""
-    of = F.when(F.col("shard") >= plan.shards, F.shiftright(F.col("shard") - plan.shards, 20)).otherwise(-1)
-    totals = {row["of"]: row for row in sums.groupBy(of.alias("of")).agg(
-        F.sum("trained").alias("trained"), F.sum("types").alias("types")).collect()}
-    hot_totals = np.array([totals[k]["trained"] if k in totals else 0 for k in range(len(plan.hot))], float)
-    tokens = int(sum(row["trained"] for row in totals.values()))
-    is_start = plan.hot == START
-    ends = float(hot_totals[is_start].sum())
-    types = int(sum(row["types"] for row in totals.values()) + (hot_totals[~is_start] > 0).sum() + (ends > 0))
-
-    def add(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        lists = {name: table[name].combine_chunks() for name in ("doc_id", "text", "n", "n_known", "base", "score")}
-        sizes = np.diff(lists["text"].offsets.to_numpy())
-        values = {name: column.flatten().to_numpy() for name, column in lists.items()}
-        shard = np.repeat(table["shard"].to_numpy(), sizes)
-        hot = np.where(shard >= plan.shards, (shard - plan.shards) >> 20, -1)
-        n, split, word = values["n"], hot >= 0, (hot >= 0) & ~is_start[hot]
-        whole = np.log10(hot_totals + _smoothing(plan.hot_counts))
-        score = values["score"] - np.where(split, n * whole[hot], 0.0)
-        base = values["base"] + np.where(word, n * np.log10(hot_totals + 1)[hot], 0.0)
-        known = values["n_known"] + np.where(word & (hot_totals[hot] > 0), n, 0)
-        ids, text = values["doc_id"], values["text"]
-        n = np.bincount(text, n).astype(np.int64)
-        return pa.table({
-            "doc_id": ids, "n_tokens": n, "n_known": np.bincount(text, known).astype(np.int64) + int(ends > 0),
-            "train_tokens": np.full(len(ids), tokens),
-            "base_score": np.bincount(text, base) + np.log10(ends + 1) - n * np.log10(tokens + types + 1),
-            "score": np.bincount(text, score)})
-
-    return sums.groupBy("batch").applyInArrow(
-        add, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        "batch": table["batch"], "text": listed(texts & ((1 << WORD_BITS - 17) - 1), pa.int32()),
+        "score": listed(np.bincount(text, logs, len(texts)), pa.float32())} | {
+        name: table[name] for name in ("doc_id", "n", "n_known", "base", "alone")})

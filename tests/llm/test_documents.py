@@ -188,4 +188,19 @@ def test_text_probabilities_do_not_depend_on_the_split(spark, monkeypatch):
     whole = {row.doc_id: row.score for row in ngram_model.score_texts(table).collect()}
     monkeypatch.setattr(ngram_model, "SHARD_BYTES", 1000)
     for row in ngram_model.score_texts(table).collect():
-        assert abs(row.score - whole[row.doc_id]) < 0.01 * row.n_tokens
+        assert math.isclose(row.score, whole[row.doc_id], rel_tol=1e-5)
+
+
+def test_rare_words_keep_their_counts(spark, monkeypatch):
+    """A word seen once in each of many slices of one text is likelier than an unseen one."""
+    monkeypatch.setattr(ngram_model, "SHARD_BYTES", 1000)
+    rows = [(k, f"{prose(k, 30)}{' scattered' if k % 2 else ''}", False) for k in range(20)]
+    rows += [(100, "unheard scattered unheard", True), (101, "unheard novel unheard", True)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        scored = ngram_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"))
+        scattered, novel = scored.where("doc_id >= 100").orderBy("doc_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert math.isclose(scattered.base_score - novel.base_score, math.log10(11))
+    assert scattered.score > novel.score + 0.3
