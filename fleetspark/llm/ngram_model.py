@@ -1,16 +1,18 @@
-"""A word-pair language model that is spread over the cluster, and texts' probabilities under it.
+"""A language model of three words in a row, spread over the cluster, and texts' probabilities under it.
 
-The chance of a word after another is their pair's count, smoothed with the
-word's own frequency. Every word of the training texts is counted: each slice
+The chance of a word after two others is the count of the three, smoothed with
+its chance after the last one, and that with the word's own frequency. Every word of the training texts is counted: each slice
 of texts sends its distinct words to the tasks that count them, and gets back
 each word's count and a number. Numbers are given out by falling count, so
 that a table of the different counts, of which n tokens have at most
 sqrt(2 n), tells the exact count of any word. It is all that is broadcast.
 
 Texts come to the model and not the model to the texts: both travel as packed
-pairs of word numbers, and the tasks return sums for each text. Pairs are
-split by their first word, and those of a frequent one by the second word
-too. A task keeps its pairs as a trie of Elias-Fano sequences in mapped files.
+word numbers, and the tasks return sums for each text. Each word goes with the
+two before it to a task of the last one, or of both if the last one is
+frequent. So a task has all counts of its pairs, but not always those of the
+two words before. The chance's divisor is the count of these two, which the
+task of that pair knows, and as logs are summed, it is taken off there.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ WORD_BITS = 48
 SHARD_BYTES = 12 << 20
 PART_BYTES = 128 << 20
 SLICE_BYTES = 4 << 20
+CONTEXT_WEIGHT = 5.0
 SLICES = "batch long, doc_id array<long>, size array<long>, trained array<boolean>, tokens binary, words array<binary>"
 NUMBERS = "batch long, part int, numbers binary, counts array<long>, sizes array<long>"
 OF_TEXTS = "doc_id array<long>, n array<long>, n_known array<long>, base array<double>, alone array<double>"
@@ -72,6 +75,17 @@ class Plan:
         extra = np.maximum(count, 1) ** 0.75
         return (pairs + extra * self.chance(words)) / (count + extra)
 
+    def log_share(self, last: np.ndarray, words: np.ndarray, pairs: np.ndarray | int,
+                  triples: np.ndarray | int) -> np.ndarray:
+        """What words add to their texts' log chance, with the divisor of the next word's chance.
+
+        After two words seen n times, a word's chance is (``triples`` +
+        CONTEXT_WEIGHT * its chance after the last one) / (n + CONTEXT_WEIGHT).
+        Nothing comes after an end.
+        """
+        share = triples + CONTEXT_WEIGHT * self.chance_after(last, words, pairs)
+        return np.log10(share / np.where(words == END, 1.0, pairs + CONTEXT_WEIGHT))
+
     def shard_of(self, last: np.ndarray, words: np.ndarray) -> np.ndarray:
         """A word's pairs are in one shard, or in as many more as its frequency asks for."""
         splits = 1 + 4 * self.count(last) * self.shards // max(self.tokens, 1)
@@ -147,7 +161,7 @@ def score_texts(texts: DataFrame) -> DataFrame:
     ``texts`` has doc_id (unique), text and held_out. Returns for each text
     doc_id, n_tokens, n_known (tokens that occur in training),
     train_tokens, base_score (log10 of the chance under add-one word
-    frequencies) and score (log10 of the chance under the word-pair model).
+    frequencies) and score (log10 of the chance given the two words before).
     A null text is an empty one, whose only token is its end. Without
     training texts every word is as unlikely as any other.
     """
@@ -194,15 +208,18 @@ def _deal_slice(cut: pa.Table, numbers: pa.Table, plan: Plan) -> pa.Table:
     text, firsts = np.repeat(np.arange(len(size)), size), np.cumsum(size) - size
     last = np.roll(word, 1)
     last[firsts] = START
+    before = np.roll(last, 1)
+    before[firsts] = START
     alone = (plan.count(word) == 0) | (plan.count(last) == 0)
-    scores = np.where(alone, np.log10(plan.chance_after(last, word, 0)), 0.0)
+    scores = np.where(alone, plan.log_share(last, word, 0, 0), 0.0)
     of_texts = {"doc_id": ids, "n": size, "n_known": np.bincount(text, plan.count(word) > 0).astype(np.int64),
-                "base": np.bincount(text, np.log10(plan.chance(word))), "alone": np.bincount(text, scores)}
+                "base": np.bincount(text, np.log10(plan.chance(word))), "alone": np.bincount(text, scores) - np.log10(plan.count(np.array([START])) + CONTEXT_WEIGHT)}
     shard = plan.shard_of(last, word)
     rows = np.flatnonzero(~alone)
     rows = rows[np.lexsort((last[rows], shard[rows]))]
     groups = np.split(rows, np.flatnonzero(np.diff(shard[rows])) + 1)
-    packed = [_packed(np.diff(last[some], prepend=0), word[some], 2 * text[some] + trained[text[some]]) for some in groups]
+    packed = [_packed(np.diff(last[some], prepend=0), before[some], word[some], 2 * text[some] + trained[text[some]])
+              for some in groups]
     return pa.table({
         "shard": [int(shard[some[0]]) if len(some) else int(ids[0]) % plan.shards for some in groups],
         "batch": np.full(len(groups), cut["batch"][0].as_py()), "pairs": pa.array(packed, pa.binary())} | {
@@ -210,27 +227,51 @@ def _deal_slice(cut: pa.Table, numbers: pa.Table, plan: Plan) -> pa.Table:
 
 
 class WordTrie:
-    """The words of a task's training pairs, and each word's successors.
-
-    ``successors`` holds their numbers, raised by the number of the first word
-    times the count of all second words, so that it rises throughout.
+    """The words of a task's training texts, their successors, and those after two words.
+
+    ``successors`` holds the numbers of each word's successors, raised by the
+    word's number times the count of all second words, so that it rises
+    throughout; ``pointers`` has where each word's successors start. After two
+    words only successors of the last one can follow. So ``thirds`` numbers
+    them by their places among these, which takes few bits, and raises them by
+    the number of the two words in ``contexts``.
     """
 
-    def __init__(self, last: np.ndarray, word: np.ndarray, folder: str) -> None:
+    def __init__(self, before: np.ndarray, last: np.ndarray, word: np.ndarray, folder: str) -> None:
         heads, head = np.unique(last, return_inverse=True)
         tails, tail = np.unique(word, return_inverse=True)
-        self.width = len(tails)
-        keys, self.counts = np.unique(head * self.width + tail, return_counts=True)
+        befores, before = np.unique(before, return_inverse=True)
+        self.width, self.depth = len(tails), len(befores)
+        pairs, pair, self.pairs = np.unique(head * self.width + tail, return_inverse=True, return_counts=True)
+        pointers = np.searchsorted(pairs, np.arange(len(heads) + 1) * self.width)
+        self.reach = int(np.diff(pointers).max(initial=1))
+        contexts, context = np.unique(head * self.depth + before, return_inverse=True)
+        thirds, self.triples = np.unique(context * self.reach + pair - pointers[head], return_counts=True)
         self.heads = EliasFano(heads, folder, "heads")
         self.tails = EliasFano(tails, folder, "tails")
-        self.successors = EliasFano(keys, folder, "successors")
-
-    def count(self, last: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """How often each pair was seen."""
-        head, tail = _each(self.heads, last), _each(self.tails, word)
-        place = np.where((head >= 0) & (tail >= 0), 0, -1)
-        place[place == 0] = _each(self.successors, (head * self.width + tail)[place == 0])
-        return np.append(self.counts, 0)[place]
+        self.befores = EliasFano(befores, folder, "befores")
+        self.pointers = EliasFano(pointers, folder, "pointers")
+        self.successors = EliasFano(pairs, folder, "successors")
+        self.contexts = EliasFano(contexts, folder, "contexts")
+        self.thirds = EliasFano(thirds, folder, "thirds")
+
+    def count(self, before: np.ndarray, last: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often the last two and all three words were seen in a row."""
+        head = _each(self.heads, last)
+        pair = _below(self.successors, head, self.width, _each(self.tails, word))
+        context = _below(self.contexts, head, self.depth, _each(self.befores, before))
+        pointers = np.concatenate([values for _, values in self.pointers.chunks()]).astype(np.int64)
+        place = np.where(pair >= 0, pair - pointers[head], -1)
+        third = _below(self.thirds, context, self.reach, place)
+        return np.append(self.pairs, 0)[pair], np.append(self.triples, 0)[third]
+
+
+def _below(level: EliasFano, parent: np.ndarray, width: int, child: np.ndarray) -> np.ndarray:
+    """The place of each child of a parent; -1 where there is none."""
+    place = np.full(len(parent), -1)
+    both = (parent >= 0) & (child >= 0)
+    place[both] = _each(level, parent[both] * width + child[both])
+    return place
 
 
 def _each(level: EliasFano, wanted: np.ndarray) -> np.ndarray:
@@ -239,19 +280,19 @@ def _each(level: EliasFano, wanted: np.ndarray) -> np.ndarray:
 
 
 def _score_shard(table: pa.Table, plan: Plan) -> pa.Table:
-    """Learn from a shard's training pairs, and sum the logs of all its pairs for each text."""
+    """Learn from a shard's training texts, and sum the logs of all its words for each text."""
     table = table.combine_chunks()
-    packs = [_unpacked(pairs.as_py(), 3) for pairs in table["pairs"]]
+    packs = [_unpacked(pairs.as_py(), 4) for pairs in table["pairs"]]
     last = np.concatenate([np.cumsum(pack[0]) for pack in packs])
-    word = np.concatenate([pack[1] for pack in packs])
-    text = np.concatenate([pack[2] | k << WORD_BITS - 16 for k, pack in enumerate(packs)])
+    before, word = (np.concatenate([pack[k] for pack in packs]) for k in (1, 2))
+    text = np.concatenate([pack[3] | k << WORD_BITS - 16 for k, pack in enumerate(packs)])
     del packs
     trained = text % 2 == 1
     texts, text = np.unique(text >> 1, return_inverse=True)
     bounds = np.searchsorted(texts, np.arange(table.num_rows + 1) << WORD_BITS - 17)
     with tempfile.TemporaryDirectory() as folder:
-        trie = WordTrie(last[trained], word[trained], folder)
-        logs = np.log10(plan.chance_after(last, word, trie.count(last, word)))
+        trie = WordTrie(before[trained], last[trained], word[trained], folder)
+        logs = plan.log_share(last, word, *trie.count(before, last, word))
 
     def listed(values: np.ndarray, kind: pa.DataType) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, kind))

@@ -81,7 +81,7 @@ def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = N
 
 
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
-    """The probability of every document under a word-pair model of six sevenths of them."""
+    """The probability of every document under a model of three words in a row, learnt from six sevenths of them."""
     held_out = _part(7) == 2
     documents = _table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
     scores = ngram_model.score_texts(documents)

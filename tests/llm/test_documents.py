@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -204,3 +205,29 @@ def test_rare_words_keep_their_counts(spark, monkeypatch):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert math.isclose(scattered.base_score - novel.base_score, math.log10(11))
     assert scattered.score > novel.score + 0.3
+
+
+def test_text_probabilities_equal_direct_counts(spark, monkeypatch):
+    """The word two back decides what follows, as in counts of all rows of three, two and one words."""
+    monkeypatch.setattr(ngram_model, "SHARD_BYTES", 300)
+    texts = [["red", "x", "one"], ["blue", "x", "two"]] * 20 + [["red", "x", "one"], ["red", "x", "two"], ["new", "x"], []]
+    rows = [(k, " ".join(text), k >= 40) for k, text in enumerate(texts)]
+    scores = {row.doc_id: row.score for row in ngram_model.score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    seen = Counter()
+    for text in texts[:40]:
+        padded = ["<", "<", *text, ">"]
+        for k in range(2, len(padded)):
+            seen.update([padded[k], ("after", padded[k - 1]), (padded[k - 1], padded[k]), ("after", *padded[k - 2:k]),
+                         tuple(padded[k - 2:k + 1])])
+    words_seen = {word: count for word, count in seen.items() if isinstance(word, str)}
+    for k, text in enumerate(texts):
+        padded, total = ["<", "<", *text, ">"], 0.0
+        for a, b, c in zip(padded, padded[1:], padded[2:]):
+            chance = (seen[c] + 1) / (sum(words_seen.values()) + len(words_seen) + 1)
+            extra = max(seen["after", b], 1) ** 0.75
+            chance = (seen[b, c] + extra * chance) / (seen["after", b] + extra)
+            weight = ngram_model.CONTEXT_WEIGHT
+            total += math.log10((seen[a, b, c] + weight * chance) / (seen["after", a, b] + weight))
+        assert math.isclose(scores[k], total, rel_tol=1e-5)
+    assert scores[40] > scores[41] + 0.3
