@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from fleetspark.llm.tables import written
 from fleetspark.llm.words import text_slices, word_hashes, word_ngrams
 
 BITS = 20
@@ -40,17 +41,19 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, max_documents: int = 12_000,
-                   max_features: int = 4096, epochs: int = 4) -> ToxicityModel:
+                   max_features: int = 12_000 * 4096, epochs: int = 4) -> ToxicityModel:
     """Train on a bounded sample of labelled documents.
 
     ``documents`` has doc_id and text, ``labels`` has doc_id and toxic; null
     labels are left out. At most ``max_documents`` labelled documents are
-    used, chosen by a hash of their ids, and of a very long text at most
-    ``max_features`` places, so that training takes bounded memory.
+    used, chosen by a hash of their ids, and fewer if they have more than
+    ``max_features`` places together, so that training takes bounded memory.
+    Each text is used whole, as its label may rest on any part of it.
     """
+    key = F.xxhash64("doc_id", F.lit(5))
     sample = (labels.where(F.col("toxic").isNotNull())
               .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id", F.lit(5)), "toxic").limit(max_documents))
+              .orderBy(key, "toxic").limit(max_documents))
     rows = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
             .select("doc_id", "toxic", "text"))
 
@@ -59,19 +62,20 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, max_documents: int =
             places, owners = features(batch["text"])
             once = np.unique(owners << BITS | places)
             cuts = np.searchsorted(once >> BITS, np.arange(1, batch.num_rows))
-            each = [_at_most(p, max_features) for p in np.split(once & ((1 << BITS) - 1), cuts)]
+            each = np.split(once & ((1 << BITS) - 1), cuts)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["toxic"], pa.array(each, pa.list_(pa.int32()))], ["doc_id", "toxic", "places"])
 
-    found = (rows.mapInArrow(places_of, "doc_id long, toxic int, places array<int>").toArrow()
+    found = written(rows.mapInArrow(places_of, "doc_id long, toxic int, places array<int>"), "features")
+    sizes = found.select(key.alias("key"), F.size("places").alias("size")).orderBy("key").toArrow()
+    beyond = np.flatnonzero(np.cumsum(sizes["size"].to_numpy().astype(np.int64)) > max_features)
+    if len(beyond):
+        found = found.where(key < sizes["key"][int(beyond[0])].as_py())
+    found = (found.toArrow()
              .sort_by([("doc_id", "ascending"), ("toxic", "ascending")]).combine_chunks())
     return _train([np.asarray(p.values) for p in found["places"]], found["toxic"].to_numpy(), epochs)
 
 
-def _at_most(places: np.ndarray, count: int) -> np.ndarray:
-    return places if len(places) <= count else np.random.default_rng(0).choice(places, count, replace=False)
-
-
 def _train(places: list[np.ndarray], toxic: np.ndarray, epochs: int, alpha: float = 4.0,
            beta: float = 1.0, l1: float = 8.0, l2: float = 0.1) -> ToxicityModel:
     gradients, squares = np.zeros(1 << BITS), np.zeros(1 << BITS)

@@ -147,6 +147,20 @@ def test_toxicity_of_held_out_texts(spark):
     assert table.limit(1).select(toxicity.toxicity_of(untrained, F.col("text")).alias("s")).first().s == 0.5
 
 
+def test_toxicity_learns_from_whole_texts(spark, monkeypatch):
+    """Long texts keep all their features; a smaller limit takes fewer texts."""
+    learnt = []
+    monkeypatch.setattr(toxicity, "_train", lambda places, toxic, epochs: learnt.append([len(p) for p in places]))
+    texts = [prose(k, 3000) for k in range(6)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(6)], "doc_id long, toxic int")
+    whole = [len(np.unique(toxicity.features(pa.array([text]))[0])) for text in texts]
+    toxicity.learn_toxicity(table, labels)
+    toxicity.learn_toxicity(table, labels, max_features=30_000)
+    assert learnt[0] == whole
+    assert len(learnt[1]) == 3 and set(learnt[1]) <= set(whole)
+
+
 def test_importance_prefers_the_target(spark):
     rows = [(k, prose(k, 80, "aeioubcdfg" if k % 2 else "wxzkq!%#")) for k in range(200)]
     table = spark.createDataFrame(rows + [(900, None)], "doc_id long, text string")
