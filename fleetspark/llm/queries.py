@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fleetspark.llm import (decontamination, embeddings, importance, language, minhash, mixing, ngram_model,
-                            token_counts, toxicity)
+                            phrases, piece_encoding, token_counts, toxicity, whitening)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,14 +69,14 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
-    """The number of tokens of every document.
+def _piece_model(path: str | None) -> str:
+    """The path of a SentencePiece model file; by default piece_bpe_32k.model in the folder TOKENIZER_DIR."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
-    ``vocabulary`` is the path of a SentencePiece model file; by default
-    piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
-    """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    counted = token_counts.token_count(token_counts.read_vocabulary(path), F.col("text"))
+
+def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """The number of tokens of every document under the scores of a SentencePiece model file."""
+    counted = token_counts.token_count(token_counts.read_vocabulary(_piece_model(vocabulary)), F.col("text"))
     return _table(spark, folder, "documents").select("doc_id", counted.alias("n_tokens"))
 
 
@@ -93,3 +93,27 @@ def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     ratios = importance.learn_importance(documents, _table(spark, folder, "labels").where("quality = 1"))
     return importance.resampled(documents, ratios)
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return phrases.collocations(_table(spark, folder, "documents"), min_count=100, best=2000)
+
+
+def document_round_trips(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to.
+
+    Equal digests on two clusters or library versions show that both encode alike.
+    """
+    pieces = piece_encoding.read_pieces(_piece_model(vocabulary))
+    ids = _table(spark, folder, "documents").select("doc_id", piece_encoding.encoded(pieces, F.col("text")).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                      F.sha2(piece_encoding.decoded(pieces, F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its table's 32 main components, from 64ths of its entries above a common base."""
+    usable = F.expr("forall(embedding, c -> c IS NOT NULL AND abs(c) < double('Infinity'))")
+    fixed = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    return whitening.whitened(_table(spark, folder, "embeddings").where(usable).select("vec_id", fixed.alias("vector")))

@@ -87,10 +87,10 @@ def word_hashes(texts: pa.Array, symbols: bool = False) -> tuple[np.ndarray, np.
     lengths = np.diff(starts, append=len(data))
     is_word = kinds[starts] != 0
     starts, lengths = starts[is_word], lengths[is_word]
-    return _hash_spans(data, starts, lengths), np.searchsorted(starts, text_bounds)
+    return hash_spans(data, starts, lengths), np.searchsorted(starts, text_bounds)
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash spans of bytes eight at a time; the few very long ones one by one."""
     lowered = np.zeros(len(data) + 8, np.uint8)
     np.take(_LOWER, data, out=lowered[:len(data)])
