@@ -17,6 +17,7 @@ import codecs
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -30,8 +31,8 @@ from fleetspark.llm.words import utf8
 SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "
 NEVER = float("-inf")
-REMEMBERED = 400_000
-SLICE_BYTES = 1 << 20
+REMEMBERED = 200_000
+SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -63,59 +64,18 @@ def read_pieces(path: str) -> PieceVocabulary:
                            tuple(k for k in ids if model.is_control(k)), model.unk_id())
 
 
-class PieceEncoder:
-    """Encodes stretches of text; remembers what it has worked out, within bounds."""
+class PairTest(dict):
+    """Whether BPE keeps two pieces apart; with nothing on the left, whether it builds the right one."""
 
-    def __init__(self, vocabulary: PieceVocabulary) -> None:
-        special = {*vocabulary.byte_ids, *vocabulary.control_ids, vocabulary.unknown_id}
-        self.byte_ids = vocabulary.byte_ids
-        self.ids = {piece: k for k, piece in enumerate(vocabulary.pieces) if k not in special}
-        self.scores = {piece: vocabulary.scores[k] for piece, k in self.ids.items()}
-        self.automaton = ahocorasick.Automaton()
-        for piece in self.ids:
-            self.automaton.add_word(piece, piece)
-        self.automaton.make_automaton()
+    def __init__(self, scores: dict[str, float]) -> None:
+        super().__init__()
+        self.scores = scores
         self.steps: dict[str, list[tuple[float, str, str]] | None] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, list[int]] = {}
 
-    def ids_of(self, stretch: str) -> list[int]:
-        """The ids of a stretch in which spaces are written as the space symbol."""
-        found = self.known.get(stretch)
-        if found is None:
-            found = self._encoded(stretch)
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            if len(stretch) < 100:
-                self.known[stretch] = found
-        return found
-
-    def _encoded(self, stretch: str) -> list[int]:
-        last = [""]
-        for end, piece in self.automaton.iter(stretch):
-            while len(last) <= end:  # no piece ends here: the character stands alone
-                last.append(stretch[len(last) - 1])
-            if len(last) == end + 1 and self._may_follow(last[end + 1 - len(piece)], piece):
-                last.append(piece)
-        last.extend(stretch[len(last) - 1:])
-        backwards, end = [], len(stretch)
-        while end:
-            piece = last[end]
-            end -= len(piece)
-            if piece in self.ids:
-                backwards.append(self.ids[piece])
-            else:
-                backwards.extend(self.byte_ids[byte] for byte in reversed(piece.encode()))
-        return backwards[::-1]
-
-    def _may_follow(self, left: str, right: str) -> bool:
-        """Whether BPE keeps two pieces apart; with nothing on the left, whether it builds the right one."""
-        kept = self.pairs.get((left, right))
-        if kept is None:
-            kept = self._stay_apart(left, right)
-            if len(self.pairs) >= 4 * REMEMBERED:
-                self.pairs.clear()
-            self.pairs[left, right] = kept
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[pair] = kept = self._stay_apart(*pair)
         return kept
 
     def _stay_apart(self, left: str, right: str) -> bool:
@@ -159,6 +119,58 @@ class PieceEncoder:
         return self.steps[piece]
 
 
+class PieceEncoder:
+    """Encodes stretches of text; remembers what it has worked out, within bounds."""
+
+    def __init__(self, vocabulary: PieceVocabulary) -> None:
+        special = {*vocabulary.byte_ids, *vocabulary.control_ids, vocabulary.unknown_id}
+        self.byte_ids = vocabulary.byte_ids
+        self.ids = {piece: k for k, piece in enumerate(vocabulary.pieces) if k not in special}
+        self.stay_apart = PairTest({piece: vocabulary.scores[k] for piece, k in self.ids.items()})
+        self.automaton = ahocorasick.Automaton()
+        for piece in self.ids:
+            self.automaton.add_word(piece, piece)
+        self.automaton.make_automaton()
+        self.known: dict[str, tuple[int, ...]] = {}
+
+    def ids_of(self, stretch: str) -> tuple[int, ...]:
+        """The ids of a stretch in which spaces are written as the space symbol."""
+        found = self.known.get(stretch)
+        if found is None:
+            found = self._encoded(stretch)
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            if len(stretch) < 100:
+                self.known[stretch] = found
+        return found
+
+    def _encoded(self, stretch: str) -> tuple[int, ...]:
+        last, size, stay_apart = [""], 1, self.stay_apart
+        for end, piece in self.automaton.iter(stretch):
+            if size <= end:  # no piece ended in between: those characters stand alone
+                last.extend(stretch[size - 1:end])
+                size = end + 1
+            if size == end + 1 and stay_apart[last[size - len(piece)], piece]:
+                last.append(piece)
+                size += 1
+        last.extend(stretch[size - 1:])
+        backwards, end = [], len(stretch)
+        while end:
+            piece = last[end]
+            end -= len(piece)
+            if piece in self.ids:
+                backwards.append(self.ids[piece])
+            else:
+                backwards.extend(self.byte_ids[byte] for byte in reversed(piece.encode()))
+        return tuple(reversed(backwards))
+
+
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: PieceVocabulary) -> PieceEncoder:
+    """The tasks of a worker process share one encoder and what it remembers."""
+    return PieceEncoder(vocabulary)
+
+
 def encode_texts(encoder: PieceEncoder, texts: pa.Array) -> pa.ListArray:
     """The ids of each text; none for a null or empty one."""
     parts = []
@@ -258,7 +270,7 @@ def encoded(vocabulary: PieceVocabulary, text: Column) -> Column:
     """The ids of a text, whole and without begin or end ids; none for a null or empty text."""
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(vocabulary)
+        encoder = _encoder(vocabulary)
         for texts in batches:
             yield encode_texts(encoder, texts)
 
@@ -274,3 +286,15 @@ def decoded(vocabulary: PieceVocabulary, ids: Column) -> Column:
             yield decoder.texts_of(rows)
 
     return decode(ids)
+
+
+def round_trip(vocabulary: PieceVocabulary, text: Column) -> Column:
+    """A text's ids and what they decode to, worked out together: a struct of ids and text."""
+    @F.arrow_udf("ids array<int>, text string")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _encoder(vocabulary), PieceDecoder(vocabulary)
+        for texts in batches:
+            ids = encode_texts(encoder, texts)
+            yield pa.StructArray.from_arrays([ids, decoder.texts_of(ids)], ["ids", "text"])
+
+    return encode_and_decode(text)

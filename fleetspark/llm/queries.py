@@ -106,10 +106,11 @@ def document_round_trips(spark: SparkSession, folder: str, vocabulary: str | Non
     Equal digests on two clusters or library versions show that both encode alike.
     """
     pieces = piece_encoding.read_pieces(_piece_model(vocabulary))
-    ids = _table(spark, folder, "documents").select("doc_id", piece_encoding.encoded(pieces, F.col("text")).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                      F.sha2(piece_encoding.decoded(pieces, F.col("ids")), 256).alias("decoded_sha256"))
+    trip = piece_encoding.round_trip(pieces, F.col("text")).alias("trip")
+    return _table(spark, folder, "documents").select("doc_id", trip).select(
+        "doc_id", F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("trip.text", 256).alias("decoded_sha256"))
 
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 
 from fleetspark.llm import piece_encoding
-from fleetspark.llm.piece_encoding import PieceDecoder, PieceEncoder, PieceVocabulary, decoded, encode_texts, encoded
+from fleetspark.llm.piece_encoding import PieceDecoder, PieceEncoder, PieceVocabulary, decoded, encode_texts, encoded, round_trip
 
 ODD = ["", " ", "  ", "▁x", "\n", "a\n\nb", " \x00é漢🙂", "x" * 3000, "ab" * 2000, "▁▁", "<s> </s> <unk> <0x0A>",
        "🙂" * 50, "   \n  \t x   ", "Hello  world, hello", "trailing "]
@@ -55,7 +55,7 @@ def test_joins_by_score_and_then_from_the_left():
                 k = min(joins)[1]
                 symbols[k:k + 2] = [symbols[k] + symbols[k + 1]]
             expected = [256 + pieces.index(s) if s in score else ord(s) for s in symbols]
-            assert encoder.ids_of(text) == expected, (text, score)
+            assert list(encoder.ids_of(text)) == expected, (text, score)
 
 
 def test_columns(spark, path):
@@ -63,6 +63,8 @@ def test_columns(spark, path):
     texts = spark.createDataFrame([(k, text) for k, text in enumerate([None, "", "Hello  you", "Hello  you"])], "k long, text string")
     rows = texts.select("k", encoded(vocabulary, texts["text"]).alias("ids"))
     rows = rows.select("k", "ids", decoded(vocabulary, rows["ids"]).alias("text")).orderBy("k").collect()
+    trips = texts.select("k", round_trip(vocabulary, texts["text"]).alias("trip")).orderBy("k").collect()
+    assert [(row.trip.ids, row.trip.text) for row in trips] == [(row.ids, row.text) for row in rows]
     assert [row.text for row in rows] == ["", "", "Hello  you", "Hello  you"]
     assert rows[0].ids == rows[1].ids == [] and rows[2].ids == rows[3].ids
     assert texts.limit(0).select(encoded(vocabulary, texts["text"])).count() == 0
