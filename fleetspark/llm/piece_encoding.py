@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import codecs
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -31,7 +32,7 @@ from fleetspark.llm.words import utf8
 SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "
 NEVER = float("-inf")
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 SLICE_BYTES = 2 << 20
 
 
@@ -131,10 +132,10 @@ class PieceEncoder:
         for piece in self.ids:
             self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def ids_of(self, stretch: str) -> tuple[int, ...]:
-        """The ids of a stretch in which spaces are written as the space symbol."""
+    def ids_of(self, stretch: str) -> bytes:
+        """The ids, four bytes each, of a stretch in which spaces are written as the space symbol."""
         found = self.known.get(stretch)
         if found is None:
             found = self._encoded(stretch)
@@ -144,7 +145,7 @@ class PieceEncoder:
                 self.known[stretch] = found
         return found
 
-    def _encoded(self, stretch: str) -> tuple[int, ...]:
+    def _encoded(self, stretch: str) -> bytes:
         last, size, stay_apart = [""], 1, self.stay_apart
         for end, piece in self.automaton.iter(stretch):
             if size <= end:  # no piece ended in between: those characters stand alone
@@ -162,7 +163,7 @@ class PieceEncoder:
                 backwards.append(self.ids[piece])
             else:
                 backwards.extend(self.byte_ids[byte] for byte in reversed(piece.encode()))
-        return tuple(reversed(backwards))
+        return array("i", reversed(backwards)).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -200,8 +201,8 @@ def _encode_slice(encoder: PieceEncoder, texts: pa.Array) -> pa.ListArray:
     offsets = np.append(starts, len(data))
     stretches = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
     ids = [encoder.ids_of(stretch) for stretch in stretches.dictionary.to_pylist()]
-    lengths = np.array([len(row) for row in ids])
-    distinct = np.fromiter((k for row in ids for k in row), np.int32, int(lengths.sum()))
+    lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    distinct = np.frombuffer(b"".join(ids), np.int32)
     which = np.asarray(stretches.indices)
     ends = np.cumsum(lengths[which])
     begins = np.cumsum(lengths) - lengths

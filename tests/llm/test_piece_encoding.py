@@ -55,7 +55,7 @@ def test_joins_by_score_and_then_from_the_left():
                 k = min(joins)[1]
                 symbols[k:k + 2] = [symbols[k] + symbols[k + 1]]
             expected = [256 + pieces.index(s) if s in score else ord(s) for s in symbols]
-            assert list(encoder.ids_of(text)) == expected, (text, score)
+            assert np.frombuffer(encoder.ids_of(text), np.int32).tolist() == expected, (text, score)
 
 
 def test_columns(spark, path):
