@@ -3,7 +3,8 @@
 If an item of m characters occurs with at most k edits, then at least
 m - q + 1 - k * q of its q-grams occur too, all close to one diagonal of the
 comparison of document and item. So shared q-grams are counted in overlapping
-bands of diagonals, and only bands that reach this bound are aligned.
+bands of diagonals, and only bands that reach this bound are aligned. Short
+items have shorter q-grams, so that the bound is at least 1 for every item.
 
 Letter case and runs of white space don't count.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from fleetspark.llm.tables import written
 from fleetspark.llm.words import mixed, text_slices
 
-Q = 10
+LONGEST_Q = 10
 BLOCK_CHARS = 2_000_000
 FOUND = "array<struct<item_id: long, edits: int>>"
 _BASE = 0x9E3779B97F4A7C15
@@ -31,59 +32,52 @@ def plain(text: str | None) -> np.ndarray:
     return np.frombuffer(" ".join((text or "").lower().split()).encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def qgrams(chars: np.ndarray) -> np.ndarray:
-    """A hash of the Q characters from each place on."""
-    sums, width = {1: chars.astype(np.uint64)}, 1
-    while width < 8:
-        left = sums[width]
-        sums[2 * width] = left[:-width] * np.uint64(pow(_BASE, width, 2**64)) + left[width:]
-        width *= 2
-    return mixed(sums[8][:-2] * np.uint64(pow(_BASE, 2, 2**64)) + sums[2][8:])
+def qgrams(chars: np.ndarray, q: int) -> np.ndarray:
+    """A hash of the q characters from each place on."""
+    sums, width = chars.astype(np.uint64), 1
+    for bit in f"{q:b}"[1:]:
+        sums, width = sums[:-width] * np.uint64(pow(_BASE, width, 2**64)) + sums[width:], 2 * width
+        if bit == "1":
+            sums, width = sums[:-1] * np.uint64(_BASE) + chars[width:], width + 1
+    return mixed(sums)
 
 
 @dataclass
 class BenchmarkIndex:
-    """Where each q-gram occurs in the items of a benchmark."""
+    """Where each q-gram occurs in those items of a benchmark that have the same q."""
 
-    ids: np.ndarray
+    ids: list[int]
     items: list[np.ndarray]
-    edit_rate: float
+    budgets: np.ndarray
+    q: int
 
     def __post_init__(self) -> None:
         self.lengths = np.array([len(item) for item in self.items])
-        self.budgets = np.minimum((self.lengths * self.edit_rate).astype(int), (self.lengths - Q) // Q)
-        self.needed = self.lengths - Q + 1 - self.budgets * Q
+        self.needed = self.lengths - self.q + 1 - self.budgets * self.q
         self.steps = 2 * self.budgets + 1
-        grams = [qgrams(item) for item in self.items]
+        grams = [qgrams(item, self.q) for item in self.items]
         hashes = np.concatenate(grams)
         order = np.argsort(hashes, kind="stable")
         self.of_item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
         self.place = np.concatenate([np.arange(len(g)) for g in grams])[order]
         self.hashes, self.first, self.count = np.unique(hashes[order], return_index=True, return_counts=True)
-        self.seen = np.zeros(1 << 24, bool)
-        self.seen[self.hashes >> np.uint64(40)] = True
-
-    def search(self, texts: pa.Array) -> list[list[dict]]:
-        """For each text the items in it with their fewest edits."""
-        chars = [plain(text.as_py()) for text in texts]
-        bounds = np.concatenate([[0], np.cumsum([len(c) for c in chars])])
-        found: list[list[dict]] = [[] for _ in chars]
-        joined = np.concatenate(chars) if chars else np.empty(0, np.uint32)
-        if len(joined) < Q:
-            return found
-        text, item, band = self._regions(qgrams(joined), bounds)
+        self.seen = np.zeros(1 << 24 if len(hashes) > 1 << 16 else 1 << 20, bool)
+        self.unused_bits = np.uint64(65 - len(self.seen).bit_length())
+        self.seen[self.hashes >> self.unused_bits] = True
+
+    def search(self, joined: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Text, item and fewest edits wherever a text of a row of texts contains an item."""
+        if len(joined) < self.q:
+            return
+        text, item, band = self._regions(qgrams(joined, self.q), bounds)
         edits = self._aligned(joined, bounds, text, item, band)
-        best: dict[tuple[int, int], int] = {}
         for t, i, e in zip(text.tolist(), item.tolist(), edits.tolist()):
             if e <= self.budgets[i]:
-                best[t, i] = min(e, best.get((t, i), e))
-        for (t, i), e in sorted(best.items()):
-            found[t].append({"item_id": self.ids[i], "edits": e})
-        return found
+                yield t, self.ids[i], e
 
     def _regions(self, grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Bands of diagonals in which enough q-grams are shared: text, item, number of the band."""
-        at = np.flatnonzero(self.seen[grams >> np.uint64(40)])
+        at = np.flatnonzero(self.seen[grams >> self.unused_bits])
         entry = np.minimum(np.searchsorted(self.hashes, grams[at]), len(self.hashes) - 1)
         same = self.hashes[entry] == grams[at]
         at, entry = at[same], entry[same]
@@ -134,19 +128,50 @@ class BenchmarkIndex:
         return np.where(outside, far, edits).min(axis=1)
 
 
-def benchmark_blocks(benchmark: DataFrame, edit_rate: float = 0.08) -> Iterator[tuple[list, float]]:
+def benchmark_indexes(rows: list[tuple[int, str]], edit_rate: float) -> list[BenchmarkIndex]:
+    """An index for each length of q-grams that the items need.
+
+    With k edits allowed, an item of m characters keeps at least one of its
+    q-grams if q is at most m / (k + 1).
+    """
+    groups: dict[int, list[tuple[int, np.ndarray, int]]] = {}
+    for item_id, text in rows:
+        item = plain(text)
+        budget = int(len(item) * edit_rate)
+        groups.setdefault(min(LONGEST_Q, len(item) // (budget + 1)), []).append((item_id, item, budget))
+    return [BenchmarkIndex([i for i, _, _ in group], [item for _, item, _ in group],
+                           np.array([budget for _, _, budget in group]), q) for q, group in groups.items()]
+
+
+def find_items(indexes: list[BenchmarkIndex], texts: pa.Array) -> list[list[dict]]:
+    """For each text the items in it with their fewest edits."""
+    chars = [plain(text.as_py()) for text in texts]
+    bounds = np.concatenate([[0], np.cumsum([len(c) for c in chars])]).astype(int)
+    joined = np.concatenate(chars) if chars else np.empty(0, np.uint32)
+    best: dict[tuple[int, int], int] = {}
+    for index in indexes:
+        for text, item_id, edits in index.search(joined, bounds):
+            best[text, item_id] = min(edits, best.get((text, item_id), edits))
+    found: list[list[dict]] = [[] for _ in chars]
+    for (text, item_id), edits in sorted(best.items()):
+        found[text].append({"item_id": item_id, "edits": edits})
+    return found
+
+
+def benchmark_blocks(benchmark: DataFrame, edit_rate: float = 0.08, min_chars: int = 1
+                     ) -> Iterator[tuple[list, float]]:
     """The benchmark in blocks of a bounded number of characters.
 
-    ``benchmark`` has item_id and text. Null items, and items with fewer
-    than 2 * Q characters, prove nothing about a document and are left out.
-    Repeated rows count once.
+    ``benchmark`` has item_id and text. Rows without an id and items with
+    fewer than ``min_chars`` characters are left out. Repeated rows count once.
     """
-    items = benchmark.where(F.length("text") >= 2 * Q).select(F.col("item_id").cast("long"), "text").distinct()
+    items = (benchmark.where(F.col("item_id").isNotNull() & (F.length("text") >= max(min_chars, 1)))
+             .select(F.col("item_id").cast("long"), "text").distinct())
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-total // BLOCK_CHARS)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        rows = [(row["item_id"], row["text"]) for row in rows if len(plain(row["text"])) >= 2 * Q]
+        rows = [(row["item_id"], row["text"]) for row in rows if len(plain(row["text"])) >= max(min_chars, 1)]
         if rows:
             yield rows, edit_rate
 
@@ -155,12 +180,11 @@ def items_in(block: tuple[list, float], text: Column) -> Column:
     """The items of one block that a text contains, with the edits of the best match."""
     @F.arrow_udf(FOUND)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        rows, edit_rate = block
-        index = BenchmarkIndex([item for item, _ in rows], [plain(text) for _, text in rows], edit_rate)
+        indexes = benchmark_indexes(*block)
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
         for texts in batches:
             found = [f for part in text_slices(iter([pa.record_batch([texts], ["text"])]))
-                     for f in index.search(part["text"])]
+                     for f in find_items(indexes, part["text"])]
             yield pa.array(found, kind)
 
     return search(text)
@@ -169,7 +193,8 @@ def items_in(block: tuple[list, float], text: Column) -> Column:
 def contaminated(documents: DataFrame, benchmark: DataFrame, edit_rate: float = 0.08) -> DataFrame:
     """One row for each benchmark item in each document: doc_id, item_id, edits.
 
-    An item counts as found if at most ``edit_rate`` of its characters differ.
+    An item counts as found if at most ``edit_rate`` of its characters differ,
+    rounded down: items of up to 12 characters must occur as they are.
     """
     result = documents.sparkSession.createDataFrame([], "doc_id long, item_id long, edits int")
     for block in benchmark_blocks(benchmark, edit_rate):
@@ -178,9 +203,14 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, edit_rate: float =
     return result
 
 
-def decontaminated(documents: DataFrame, benchmark: DataFrame, edit_rate: float = 0.08) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns."""
-    for number, block in enumerate(benchmark_blocks(benchmark, edit_rate)):
+def decontaminated(documents: DataFrame, benchmark: DataFrame, edit_rate: float = 0.08,
+                   min_chars: int = 20) -> DataFrame:
+    """The documents that contain no benchmark item, with all their columns.
+
+    Items with fewer than ``min_chars`` characters remove nothing: a word or a
+    name occurs in many documents that never saw the benchmark.
+    """
+    for number, block in enumerate(benchmark_blocks(benchmark, edit_rate, min_chars)):
         documents = written(documents, "decontaminated") if number else documents
         documents = documents.where(F.size(items_in(block, F.col("text"))) == 0)
     return documents

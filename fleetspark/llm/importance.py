@@ -9,6 +9,7 @@ documents without replacement in proportion to their importance.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,20 +86,32 @@ def gumbel(seed: int = 0) -> Column:
     return -F.log(-F.log(draw))
 
 
-def resampled(documents: DataFrame, ratios: np.ndarray, count: int | None = None, seed: int = 0,
-              least: float = -10.0) -> DataFrame:
-    """Mark the ``count`` documents with the highest importance plus noise.
+def expected_targets(documents: DataFrame, labels: DataFrame) -> int:
+    """How many documents are of the target's kind, judged by those that are labelled.
 
-    By default as many are drawn as there are documents whose importance is
-    ``least`` or more. Text of the target's kind lies around or above 0 and
-    other text far below, so the noise doesn't push out the former. Returns
-    doc_id, importance, draw (importance plus noise) and selected. Equal
-    draws are ordered by doc_id.
+    ``labels`` has doc_id and quality (1: of the target's kind). To the share
+    found among labelled documents come three standard errors, so that chance
+    in the labels doesn't push out documents of the kind. Without a label of 1
+    there is no target, and all documents count.
+    """
+    labelled = (labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+                .join(documents.select("doc_id"), "doc_id", "left_semi")
+                .agg(F.count("*").alias("n"), F.count_if(F.col("quality") == 1).alias("good")).first())
+    total = documents.count()
+    if not labelled["good"]:
+        return total
+    share = labelled["good"] / labelled["n"]
+    return min(total, math.ceil(total * (share + 3 * math.sqrt(share * (1 - share) / labelled["n"]))))
+
+
+def resampled(documents: DataFrame, ratios: np.ndarray, count: int, seed: int = 0) -> DataFrame:
+    """Draw ``count`` documents: those with the highest importance plus noise.
+
+    Returns doc_id, importance, draw (importance plus noise) and selected.
+    Equal draws are ordered by doc_id; repeated rows are drawn each by itself.
     """
     scored = written(documents.select("doc_id", importance_of(ratios, F.col("text")).alias("importance"))
                      .withColumn("draw", F.col("importance") + gumbel(seed)), "importance")
-    if count is None:
-        count = scored.where(F.col("importance") >= least).count()
     return ranked(scored, F.desc("draw"), F.asc("doc_id")).withColumn("selected", F.col("rank") < count).drop("rank")
 
 

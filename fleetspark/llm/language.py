@@ -11,17 +11,15 @@ dictionary counts as much at the end of a long text as at its start.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 RESULT = "lang string, score double, reliable boolean"
 
 
@@ -43,12 +41,14 @@ def learn_languages(documents: DataFrame, pieces: int = 64, piece_chars: int = 1
     without a letter, teach nothing. Each language gives at most ``pieces``
     texts of ``piece_chars`` characters, chosen by a hash of the text, so
     that copies count once. All samples together keep within ``max_bytes``,
-    shared evenly, however many languages there are.
+    shared evenly. With very many languages each gives fewer texts, and every
+    language gives one before any gives a second.
     """
     usable = (documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
               .select("lang", "text", F.xxhash64("text").alias("key")))
-    chosen = (usable.groupBy("lang", F.pmod("key", F.lit(pieces))).agg(F.min("key").alias("key"))
-              .select("key").distinct().limit(max_bytes // 256))
+    pieces_of = (usable.groupBy("lang", F.pmod("key", F.lit(pieces))).agg(F.min("key").alias("key"))
+                 .withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("key"))))
+    chosen = pieces_of.groupBy("key").agg(F.min("nth").alias("nth")).orderBy("nth", "key").limit(max_bytes // 256)
     keys = [row["key"] for row in chosen.collect()]
     if not keys:
         return LanguageModel({})
@@ -88,7 +88,7 @@ def _compressor(sample: bytes, level: int) -> zstandard.ZstdCompressor:
 
 def _judge(text: str | None, languages: list[str], compressors: list, model: LanguageModel
            ) -> tuple[str, float, bool]:
-    if not text or not languages or not LETTER.search(text):
+    if not text or not languages or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0, False
     text = text.lower()
     blocks = [text[k:k + model.block_chars].encode() for k in range(0, len(text), model.block_chars)]

@@ -90,9 +90,9 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
     """Documents drawn by how much they resemble those labelled as good."""
-    documents = _table(spark, folder, "documents")
-    ratios = importance.learn_importance(documents, _table(spark, folder, "labels").where("quality = 1"))
-    return importance.resampled(documents, ratios)
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    ratios = importance.learn_importance(documents, labels.where("quality = 1"))
+    return importance.resampled(documents, ratios, importance.expected_targets(documents, labels))
 
 
 def document_phrases(spark: SparkSession, folder: str) -> DataFrame:

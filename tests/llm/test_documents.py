@@ -91,15 +91,45 @@ def test_sketches_estimate_similarity():
 
 
 def test_benchmark_items_are_found_with_edits(spark, documents):
-    benchmark = spark.createDataFrame([(1, ITEM), (1, ITEM), (2, "too short"), (None, None), (3, prose(99, 30))],
+    benchmark = spark.createDataFrame([(1, ITEM), (1, ITEM), (2, "two  words"), (None, None), (None, ITEM), (4, " "), (3, prose(99, 30))],
                                       "item_id long, text string")
     found = decontamination.contaminated(documents, benchmark).collect()
-    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(20, 1, 0), (22, 1, 1)]
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(17, 2, 0), (18, 2, 0), (20, 1, 0), (22, 1, 1)]
     clean = decontamination.decontaminated(documents, benchmark)
     assert clean.columns == documents.columns and clean.count() == 11
     assert decontamination.contaminated(documents, benchmark.limit(0)).count() == 0
 
 
+def fewest_edits(item: str, text: str) -> int:
+    """Between the item and any stretch of the text, one character after the other."""
+    row = [0] * (len(text) + 1)
+    for k, letter in enumerate(item, start=1):
+        above, row = row, [k]
+        for j, other in enumerate(text):
+            row.append(min(above[j] + (letter != other), above[j + 1] + 1, row[j] + 1))
+    return min(row)
+
+
+def test_items_of_every_length_equal_a_full_comparison():
+    chance = random.Random(4)
+    items = [(size, prose(size, 40, "abcdef")[:size]) for size in range(1, 90)]
+    texts = []
+    for _, item in items:
+        for edits in range(7):
+            changed = list(item)
+            for _ in range(edits):
+                at = chance.randrange(len(changed) + 1)
+                changed[at:at + chance.randrange(2)] = chance.choices("xyz", k=chance.randrange(2))
+            texts.append(" ".join([prose(chance.random(), 4, "ghi"), "".join(changed), prose(chance.random(), 4, "ghi")]))
+    texts = [" ".join(text.split()) for text in texts]
+    found = decontamination.find_items(decontamination.benchmark_indexes(items, 0.08), pa.array(texts))
+    for k, text in enumerate(texts):
+        size, item = items[k // 7]
+        edits = fewest_edits(" ".join(item.split()), text)
+        got = {f["item_id"]: f["edits"] for f in found[k]}
+        assert got.get(size) == (edits if edits <= int(len(" ".join(item.split())) * 0.08) else None), (item, text)
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(k, prose(k, 20), "a" if k < 600 else "b" if k < 660 else None) for k in range(1000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -126,7 +156,7 @@ def test_languages_of_held_out_texts(spark):
     rows = [(k, " ".join(random.Random(k).choices(vocabularies[name], k=60)), name) for k, name in enumerate(names)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language.learn_languages(table.where("doc_id < 120"))
-    odd = spark.createDataFrame([(900, None, "one"), (901, "12 + 34", "one"), (902, "", None)], table.schema)
+    odd = spark.createDataFrame([(900, None, "one"), (901, "12 + ½ ²", "one"), (902, "", None)], table.schema)
     answers = table.where("doc_id >= 120").union(odd).select("doc_id", "lang", language.language_of(model, F.col("text")).alias("p")).collect()
     known = [row for row in answers if row.doc_id < 900]
     assert sum(row.p.lang == row.lang for row in known) >= 0.95 * len(known)
@@ -135,6 +165,12 @@ def test_languages_of_held_out_texts(spark):
     assert table.limit(1).select(language.language_of(nothing, F.col("text")).alias("p")).first().p.lang == "und"
 
 
+def test_every_language_gives_a_text_before_any_gives_two(spark):
+    rows = [(f"{prose(k, 5)} {copy}", f"lang{k}") for k in range(30) for copy in range(6)]
+    model = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"), max_bytes=30 * 256)
+    assert len(model.samples) == 30
+
+
 def test_toxicity_of_held_out_texts(spark):
     rows = [(k, prose(k, 60) + (" awful insult, " if k % 4 == 0 else " ") + prose(-k, 10)) for k in range(600)]
     table = spark.createDataFrame(rows + [(900, None), (901, "")], "doc_id long, text string")
@@ -165,10 +201,18 @@ def test_importance_prefers_the_target(spark):
     rows = [(k, prose(k, 80, "aeioubcdfg" if k % 2 else "wxzkq!%#")) for k in range(200)]
     table = spark.createDataFrame(rows + [(900, None)], "doc_id long, text string")
     ratios = importance.learn_importance(table, table.where("doc_id % 2 = 1 AND doc_id < 100").select("doc_id"))
-    drawn = importance.resampled(table, ratios).collect()
+    drawn = importance.resampled(table, ratios, count=100).collect()
     assert all(row.selected == (row.doc_id % 2 == 1) for row in drawn if row.doc_id < 900)
     assert sum(row.selected for row in importance.resampled(table, ratios, count=7).collect()) == 7
-    assert importance.resampled(table.limit(0), ratios).count() == 0
+    assert importance.resampled(table.limit(0), ratios, count=5).count() == 0
+
+
+def test_number_of_targets_follows_the_labels(spark):
+    table = spark.createDataFrame([(k, "text") for k in range(1000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 4 > 0)) for k in range(400)] + [(5, None), (1, 0), (9000, 0)], "doc_id long, quality int")
+    assert importance.expected_targets(table, labels) == math.ceil(1000 * (0.75 + 3 * math.sqrt(0.75 * 0.25 / 400)))
+    assert importance.expected_targets(table, labels.where("quality = 0")) == 1000
+    assert importance.expected_targets(table.limit(0), labels) == 0
 
 
 def test_text_probabilities(spark, documents):

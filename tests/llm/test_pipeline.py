@@ -54,3 +54,20 @@ def test_stages_take_tables_without_text(spark, tables, texts):
         assert kept.count() <= len(texts), name
         if name != corpus_pipeline.STAGES[-1][0]:
             assert kept.columns == docs.columns, name
+
+
+def test_run_applies_all_stages_in_turn(spark, tmp_path):
+    """Made-up texts in two languages, with copies, noise and a benchmark item among them."""
+    folder = str(tmp_path)
+    words = {"en": [f"the{i}" for i in range(200)], "fr": [f"les{i}" for i in range(200)]}
+    texts = [(k, " ".join(random.Random(k).choices(words["fr" if k % 2 else "en"], k=90)), "fr" if k % 2 else "en") for k in range(80)]
+    item = " ".join(random.Random(999).choices(words["en"], k=30))
+    texts += [(100, texts[4][1], "en"), (101, f"{texts[6][1]} {item}", "en"), (102, None, None), (103, "12 34", "en")]
+    texts += [(200 + k, " ".join(random.Random(k).choices(["#!", "%%", "&*", "the1"], k=90)), "en") for k in range(20)]
+    spark.createDataFrame([(k, text, lang, "web", 1) for k, text, lang in texts],
+                          "doc_id long, text string, lang string, source string, n_chars int").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(k, int(k < 200)) for k, _, _ in texts], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    kept = {row.doc_id for row in corpus_pipeline.run(spark, folder).select("doc_id").collect()}
+    assert kept.isdisjoint({100, 101, 102, 103})
+    assert len(kept & set(range(80))) >= 78
