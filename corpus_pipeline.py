@@ -24,13 +24,13 @@ def in_a_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def like_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that don't resemble those labelled as good.
+    """Draw as many documents as are good by the share of good labels, those like good ones first.
 
     Without a good label there is nothing to resemble, and all stay.
     """
-    good = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1")
-    ratios = importance.learn_importance(docs, good)
-    lowest = importance.lowest_selected(importance.resampled(docs, ratios))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    ratios = importance.learn_importance(docs, labels.where("quality = 1"))
+    lowest = importance.lowest_selected(importance.resampled(docs, ratios, importance.expected_targets(docs, labels)))
     return docs.where(importance.importance_of(ratios, F.col("text")) + importance.gumbel() >= lowest)
 
 
