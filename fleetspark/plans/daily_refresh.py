@@ -23,14 +23,19 @@ stopped anywhere can be resumed and ends as an uninterrupted run would:
    key was not recomputed, plus the recomputed rows), written to the run's
    folder; the stored table is untouched until this step is complete;
 3. *publish*: those dates' partitions are replaced from the staged rows by a
-   dynamic partition overwrite. Spark takes each old partition away and then
-   moves the new one in, so a date can be missing for a moment, or after a
-   stop until the run is resumed; repeating the step gives the same table.
+   dynamic partition overwrite. Until that is done, and after a stop until the
+   next run finishes it, ``read_daily`` takes those dates from the staged rows,
+   so no date is ever missing.
+
+A first build is recorded when it starts and when it is complete; one that was
+stopped is built again, never taken for an old table to update.
 
 The plain run recomputes the window from its readings alone: each
 vehicle's first reading in the window has no predecessor and scores 0, so
 the table drifts from a full rebuild (see ``daily_drift``). The seeded run takes that predecessor
-from the day-last state and matches a rebuild inside the window.
+from the day-last state and matches a rebuild inside the window. So as not to
+read the whole state every night, the last reading of each vehicle before some
+date is kept by itself (*seeds*), and only later days are read besides.
 """
 
 from __future__ import annotations
@@ -38,9 +43,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,6 +60,8 @@ from fleetspark.sources.store import TableStore, clustered
 RAW_TELEMETRY = ("raw", "raw_telemetry")
 DAILY = ("intermediate", "telemetry_daily")
 DAY_LAST = ("state", "telemetry_day_last")
+SEEDS_DATE = ("state", "telemetry_seeds_date")
+SEEDS_AGE = dt.timedelta(days=31)
 
 
 # Readings
@@ -73,7 +81,7 @@ def read_readings(store: TableStore, table: tuple[str, str] = RAW_TELEMETRY) ->
     found = [store.spark.read.schema(READINGS_SCHEMA).parquet(store.path(*name))
              .select(*TELEMETRY_COLUMNS, "event_date") for name in (table, batches_of(table)) if store.exists(*name)]
     if not found:
-        return store.spark.createDataFrame([], READINGS_SCHEMA)
+        raise FileNotFoundError(f"no readings at {store.path(*table)}")
     return reduce(DataFrame.unionByName, found)
 
 
@@ -123,6 +131,8 @@ def append_readings(store: TableStore, batch: DataFrame, track_state: bool = Fal
 # Daily table and its state
 DAILY_SCHEMA = ("state", "telemetry_daily_schema")
 DAILY_VERSION = ("state", "telemetry_daily_version")
+FIRST_BUILD = ("state", "telemetry_daily_first_build")
+PUBLISHING = ("state", "telemetry_daily_publishing")
 
 
 def read_daily(store: TableStore) -> DataFrame:
@@ -139,7 +149,19 @@ def read_daily(store: TableStore) -> DataFrame:
         reader = reader.schema(schema)
     else:
         reader = reader.option("mergeSchema", "true")
-    return inc.daily_order(reader.parquet(store.path(*DAILY)))
+    stored = inc.daily_order(reader.parquet(store.path(*DAILY)))
+    staged = _being_published(store)
+    if staged is None:
+        return stored
+    rows = store.read(*staged)
+    others = stored.filter(~F.coalesce(_is_on(dates_of(rows), "date"), F.lit(False)))
+    return inc.daily_order(others.unionByName(rows, allowMissingColumns=True))
+
+
+def _being_published(store: TableStore) -> tuple[str, str] | None:
+    """The staged rows whose publishing has begun and not ended."""
+    name = store.get_marker(*PUBLISHING) if store.has_marker(*PUBLISHING) else ""
+    return ("state", name) if name and store.exists("state", name) else None
 
 
 def _daily_schema(store: TableStore) -> T.StructType | None:
@@ -188,6 +210,20 @@ def _attempt(store: TableStore, job: str) -> str:
     return f"{job}/{number}"
 
 
+def publish_daily_dates(store: TableStore, staged: tuple[str, str]) -> None:
+    """Rewrite the daily table's partitions of the dates in a staged table."""
+    store.put_marker(*PUBLISHING, staged[1], replace=True)
+    replace_daily_dates(store, store.read(*staged))
+    store.put_marker(*PUBLISHING, "", replace=True)
+
+
+def finish_publishing(store: TableStore) -> None:
+    """Publish what a stopped run had begun to publish. Every writer does so first."""
+    staged = _being_published(store)
+    if staged is not None:
+        publish_daily_dates(store, staged)
+
+
 def replace_daily_dates(store: TableStore, rows: DataFrame) -> None:
     """Rewrite the daily table's partitions of the dates in ``rows``."""
     store.replace_partitions(rows, *DAILY)
@@ -211,17 +247,76 @@ def last_daily_date(store: TableStore) -> dt.date | None:
 
 
 def daily_exists(store: TableStore) -> bool:
-    return store.exists(*DAILY)
+    """Whether the daily table has been built; one whose first build was stopped hasn't."""
+    stopped = store.has_marker(*FIRST_BUILD) and store.get_marker(*FIRST_BUILD) == "started"
+    return store.exists(*DAILY) and not stopped
 
 
-def build_daily(store: TableStore, readings: DataFrame, track_state: bool = False) -> DataFrame:
-    """First build: the daily table over all readings, no date bound."""
-    replace_daily(store, telemetry.telemetry_daily(readings))
+def build_daily(store: TableStore, readings: DataFrame, track_state: bool = False,
+                at_end: Callable[[], None] = lambda: None) -> DataFrame:
+    """First build: the daily table over all readings, no date bound.
+
+    ``at_end`` runs when the tables are complete, before the build counts as done.
+    """
+    store.put_marker(*FIRST_BUILD, "started", replace=True)
     if track_state:
-        store.replace(telemetry.last_of_day(readings), *DAY_LAST, partition_by=("date",))
+        build_day_last(store, readings)
+    replace_daily(store, telemetry.telemetry_daily(readings))
+    at_end()
+    store.put_marker(*FIRST_BUILD, "done", replace=True)
     return read_daily(store)
 
 
+def build_day_last(store: TableStore, readings: DataFrame) -> None:
+    """Build the day-last state over all readings."""
+    store.replace(telemetry.last_of_day(readings), *DAY_LAST, partition_by=("date",))
+    forget_seeds(store)
+
+
+# The last reading of each vehicle before a date
+def _seeds_of(day: dt.date) -> tuple[str, str]:
+    return "state", f"telemetry_seeds/{day.isoformat()}"
+
+
+def _seeds_date(store: TableStore) -> dt.date | None:
+    kept = store.get_marker(*SEEDS_DATE) if store.has_marker(*SEEDS_DATE) else ""
+    return dt.date.fromisoformat(kept) if kept else None
+
+
+def forget_seeds(store: TableStore) -> None:
+    """After readings were taken away the seeds are made again from the whole state."""
+    store.put_marker(*SEEDS_DATE, "", replace=True)
+
+
+def _latest_days(days: DataFrame) -> DataFrame:
+    """The last day with readings of each vehicle, as a row of the day-last state."""
+    latest = F.max(F.struct("date", "last_key", "last_value")).alias("_d")
+    return (days.groupBy("vehicle_id").agg(latest)
+            .select("vehicle_id", "_d.date", "_d.last_key", "_d.last_value"))
+
+
+def _state_since(store: TableStore, first: dt.date, last: dt.date) -> DataFrame:
+    """What the day-last state tells from ``first`` to ``last``, with one earlier row per vehicle.
+
+    Reads the seeds and the partitions after them. Seeds move on once they are
+    ``SEEDS_AGE`` old; for a start before them the whole state is read.
+    """
+    columns = ["vehicle_id", "date", "last_key", "last_value"]
+    state, cut = store.read(*DAY_LAST).select(*columns), _seeds_date(store)
+    if cut is not None and first < cut:
+        return state.filter(F.col("date") <= as_of_literal(last))
+    if cut is None or first - cut > SEEDS_AGE:
+        older = state.filter(F.col("date") < as_of_literal(first))
+        if cut is not None:
+            older = older.filter(F.col("date") >= as_of_literal(cut)).unionByName(store.read(*_seeds_of(cut)))
+        store.replace(_latest_days(older), *_seeds_of(first))
+        store.put_marker(*SEEDS_DATE, first.isoformat(), replace=True)
+        cut = first
+    days = store.read_partitions(*DAY_LAST, "date", _days(cut, last), state.schema)
+    seeds = store.read(*_seeds_of(cut))
+    return seeds if days is None else seeds.unionByName(days.select(*columns))
+
+
 def update_day_last(store: TableStore, batch: DataFrame) -> None:
     """Merge a batch's last readings per vehicle-day into the state.
 
@@ -240,20 +335,24 @@ def update_day_last(store: TableStore, batch: DataFrame) -> None:
         merged = update
     staging = _fresh(store, "state", "day_last_merge")
     clustered(merged, ["date"]).write.mode("overwrite").partitionBy("date").parquet(staging)
-    store.replace_partitions(store.spark.read.parquet(staging), *DAY_LAST)
+    merged = store.spark.read.parquet(staging)
+    cut = _seeds_date(store)
+    if cut is not None and any(day is not None and day < cut for day in dates):
+        older = merged.filter(F.col("date") < as_of_literal(cut)).select(*store.read(*_seeds_of(cut)).columns)
+        store.replace(_latest_days(store.read(*_seeds_of(cut)).unionByName(older)), *_seeds_of(cut))
+    store.replace_partitions(merged, *DAY_LAST)
 
 
 def day_carries(store: TableStore, first: dt.date | None = None,
                 last: dt.date | None = None) -> DataFrame:
     """Predecessor of each vehicle-day's first reading, from the state:
-    the last reading of the vehicle's previous day with readings."""
-    state = store.read(*DAY_LAST).select("vehicle_id", "date", "last_key", "last_value")
-    if last is not None:
-        state = state.filter(F.col("date") <= as_of_literal(last))
-    carries = telemetry.previous_day_carries(state)
-    if first is not None:
-        carries = carries.filter(F.col("date") >= as_of_literal(first))
-    return carries
+    the last reading of the vehicle's previous day with readings. With a range
+    of days only theirs, read without the history before them."""
+    if first is None or last is None:
+        return telemetry.previous_day_carries(
+            store.read(*DAY_LAST).select("vehicle_id", "date", "last_key", "last_value"))
+    carries = telemetry.previous_day_carries(_state_since(store, first, last))
+    return carries.filter(F.col("date") >= as_of_literal(first))
 
 
 class DailyRefresh:
@@ -315,8 +414,7 @@ class DailyRefresh:
 
     def publish(self) -> None:
         """Replace the staged dates' partitions of the daily table."""
-        staged = self.store.read(*self._marker("staged"))
-        replace_daily_dates(self.store, staged)
+        publish_daily_dates(self.store, self._marker("staged"))
         self.store.put_marker(*self._marker("published"))
 
     def finished(self) -> bool:
@@ -328,12 +426,16 @@ class DailyRefresh:
         With no stored table yet this is the first build over all readings.
         That counts as this run, so running it again changes nothing.
         """
+        def all_readings() -> DataFrame:
+            return read_readings(self.store, self.readings_table).drop("event_date")
+
         if not daily_exists(self.store):
-            built = build_daily(self.store, read_readings(self.store, self.readings_table)
-                                .drop("event_date"), track_state=self.seeded)
-            self.store.put_marker(*self._marker("published"))
-            return built
+            return build_daily(self.store, all_readings(), track_state=self.seeded,
+                               at_end=lambda: self.store.put_marker(*self._marker("published")))
+        finish_publishing(self.store)
         if not self.finished():
+            if self.seeded and not self.store.exists(*DAY_LAST):
+                build_day_last(self.store, all_readings())
             self.stage()
             self.publish()
         return read_daily(self.store)
@@ -348,12 +450,13 @@ def upsert_daily(store: TableStore, batch: DataFrame, run_name: str) -> DataFram
     """
     attempt = _attempt(store, f"daily_upserts/{daily_version(store)}/{run_name}")
     staged, done = ("state", f"{attempt}/staged"), ("state", f"{attempt}/staged_done")
+    finish_publishing(store)
     if not store.has_marker(*done):
         dates = dates_of(batch)
         stored = on_dates(read_daily(store), dates)
         store.replace(inc.upsert_by_key(stored, batch), *staged, partition_by=("date",))
         store.put_marker(*done)
-    replace_daily_dates(store, store.read(*staged))
+    publish_daily_dates(store, staged)
     store.put_marker("state", f"{attempt}/published")
     return read_daily(store)
 
@@ -371,12 +474,13 @@ def backfill_daily(store: TableStore, first: dt.date, last: dt.date,
     name = run_name or f"{first.isoformat()}-{last.isoformat()}"
     attempt = _attempt(store, f"daily_backfills/{daily_version(store)}/{name}")
     staged, done = ("state", f"{attempt}/staged"), ("state", f"{attempt}/staged_done")
+    finish_publishing(store)
     if not store.has_marker(*done):
         readings = inc.lookback_slice(read_readings_between(store, first, last), first, last)
         rows = inc.daily_for_days(readings, day_carries(store, first, last))
         store.replace(rows, *staged, partition_by=("date",))
         store.put_marker(*done)
-    replace_daily_dates(store, store.read(*staged))
+    publish_daily_dates(store, staged)
     kept = store.partition_values(*staged, "date")
     for date in store.partition_values(*DAILY, "date"):
         if first.isoformat() <= date <= last.isoformat() and date not in kept:
@@ -393,11 +497,13 @@ def dates_of(df: DataFrame, column: str = "date") -> list[dt.date | None]:
 
 
 def on_dates(df: DataFrame, dates: list[dt.date | None], column: str = "date") -> DataFrame:
+    return df.filter(_is_on(dates, column))
+
+
+def _is_on(dates: list[dt.date | None], column: str) -> Column:
     known = [d for d in dates if d is not None]
     cond = F.col(column).isin(known) if known else F.lit(False)
-    if len(known) < len(dates):
-        cond = cond | F.col(column).isNull()
-    return df.filter(cond)
+    return cond | F.col(column).isNull() if len(known) < len(dates) else cond
 
 
 def _fresh(store: TableStore, layer: str, name: str) -> str:

@@ -85,9 +85,9 @@ def store_raw_telemetry(spark: SparkSession, folder: str) -> DataFrame:
 
 # Single models, stored in their layer
 def _staged_view(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    tables = FleetModel(spark, folder).tables
+    path = FleetModel(spark, folder).tables.path(table)
     schema = staging.STAGED[table](read_table(spark, folder, table)).schema
-    return new_store(spark).publish_view(staging.view_name(table), staging.view_sql(table, tables.path(table)), schema)
+    return new_store(spark).publish_view(staging.view_name(table), staging.view_sql(table, path), schema, path)
 
 
 def stage_vehicles(spark: SparkSession, folder: str) -> DataFrame:

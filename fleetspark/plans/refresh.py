@@ -102,8 +102,9 @@ class FleetRefresh:
         """Build one model alone from stored tables, and leave all others as they are."""
         model = BY_NAME[name]
         if model.layer == "staging":
-            return self.store.publish_view(staging.view_name(name), staging.view_sql(name, self.store.path("raw", name)),
-                                           staging.STAGED[name](self.store.read("raw", name)).schema)
+            path = self.store.path("raw", name)
+            return self.store.publish_view(staging.view_name(name), staging.view_sql(name, path),
+                                           staging.STAGED[name](self.store.read("raw", name)).schema, path)
         if name == "telemetry_daily":
             return dr.DailyRefresh(self.store, self.as_of, self.lookback_days,
                                    run_name=f"{self.name}-{self.as_of.isoformat()}").run()

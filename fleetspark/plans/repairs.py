@@ -49,6 +49,7 @@ def repair_rollover(store: TableStore, before: dt.date = FIRST_TRUE_DAY, days: i
     rows = dr.on_dates(dr.read_readings(store), touched, "event_date").select(*TELEMETRY_COLUMNS)
     store.replace(telemetry.last_of_day(rows), *last, partition_by=("date",))
     _replace_dates(store, dr.DAY_LAST, last, "date", old_dates)
+    dr.forget_seeds(store)
 
     affected = sorted({*touched, *_next_days(store, changes)}, key=lambda day: (day is None, day))
     rows = dr.on_dates(dr.read_readings(store), affected, "event_date").select(*TELEMETRY_COLUMNS)
@@ -74,7 +75,7 @@ def _replace_dates(store: TableStore, table: tuple[str, str], staged: tuple[str,
                    old_dates: list[dt.date]) -> None:
     """Take over the staged dates, and empty old ones that have no rows any more."""
     if table == dr.DAILY:
-        dr.replace_daily_dates(store, store.read(*staged))
+        dr.publish_daily_dates(store, staged)
     else:
         store.replace_partitions(store.read(*staged), *table, column)
     stays = store.partition_values(*staged, column)

@@ -6,7 +6,8 @@ layer. Two ways of writing exist:
 
 * ``replace`` swaps the whole table: the new rows are written beside it and
   take its place once they are complete, so a failed write leaves the old
-  table as it was. The old table moves to ``<root>/replaced``, where it can be
+  table as it was. Where the new rows lie is recorded first, so that a swap
+  that stops half-way is finished by the next access. The old table moves to ``<root>/replaced``, where it can be
   deleted when nobody needs it any more; one that the same store object wrote
   is deleted at once;
 * ``replace_partitions`` rewrites only the date partitions present in the
@@ -14,6 +15,9 @@ layer. Two ways of writing exist:
   staging folder and moves each into place at commit, so a failed write
   leaves the previous table readable.
 
+A table that was written and is gone raises FileNotFoundError on every access;
+it never reads as empty or as not yet written.
+
 Overwrite modes are set on each writer, never through the session, so a
 session that sets ``partitionOverwriteMode`` cannot turn a full replace into a
 partial one or the reverse.
@@ -34,6 +38,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 LAYERS = ("raw", "staging", "intermediate", "marts", "quarantine", "state")
+# In the folder of a table without files: the columns that it would have.
+EMPTY = "_EMPTY"
 
 
 def clustered(df: DataFrame, partition_by: tuple[str, ...] | list[str]) -> DataFrame:
@@ -64,7 +70,7 @@ class TableStore:
         one file-system call; without the marker (writers configured not to
         leave one) the table is probed by reading its schema.
         """
-        path = self.path(layer, name)
+        path = self._settled(layer, name)
         fs, hpath = self._fs(path)
         if not fs.exists(hpath):
             return False
@@ -88,14 +94,10 @@ class TableStore:
         path = self.path(layer, name)
         fs, hpath = self._fs(path)
         if replace:
-            out = fs.create(hpath, True)
-            out.write(bytearray(text.encode("utf-8")))
-            out.close()
+            self._write_text(hpath, text)
             return
         tmp = hpath.suffix(f".tmp-{uuid.uuid4().hex}")
-        out = fs.create(tmp, False)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
+        self._write_text(tmp, text)
         if not fs.rename(tmp, hpath):
             # Already written by an earlier attempt: keep it, drop our copy.
             fs.delete(tmp, False)
@@ -104,10 +106,17 @@ class TableStore:
         fs, hpath = self._fs(self.path(layer, name))
         return fs.exists(hpath)
 
+    def _write_text(self, hpath, text: str) -> None:
+        out = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+
     def get_marker(self, layer: str, name: str) -> str:
-        fs, hpath = self._fs(self.path(layer, name))
+        return self._text_of(self._fs(self.path(layer, name))[1])
+
+    def _text_of(self, hpath) -> str:
         jvm = self.spark.sparkContext._jvm
-        stream = fs.open(hpath)
+        stream = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
         try:
             return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
@@ -144,36 +153,61 @@ class TableStore:
         return reader.parquet(pattern)
 
     def read(self, layer: str, name: str) -> DataFrame:
-        """The stored table. One that was written without rows, and so may have
-        no files to tell its columns, is read by the schema kept beside it."""
+        """The stored table; FileNotFoundError if there is none."""
+        path = self._settled(layer, name)
+        if not self._fs(path)[0].exists(self._fs(path)[1]):
+            raise FileNotFoundError(f"no table at {path}")
         try:
-            return self.spark.read.parquet(self.path(layer, name))
+            return self.spark.read.parquet(path)
         except AnalysisException:
-            if not self.has_marker("state", f"schemas/{layer}/{name}"):
+            empty = self._without_files(path)
+            if empty is None:
                 raise
-            schema = json.loads(self.get_marker("state", f"schemas/{layer}/{name}"))
-            return self.spark.createDataFrame([], StructType.fromJson(schema))
+            return empty
+
+    def _without_files(self, path: str) -> DataFrame | None:
+        """The table of a folder that was written without rows and has no file to tell its columns."""
+        fs, mark = self._fs(f"{path}/{EMPTY}")
+        if not fs.exists(mark):
+            return None
+        return self.spark.createDataFrame([], StructType.fromJson(json.loads(self._text_of(mark))))
 
-    def publish_view(self, name: str, sql: str, schema: StructType) -> DataFrame:
-        """Keep a view in the staging layer: its SQL and columns, and no rows.
+    def _settled(self, layer: str, name: str) -> str:
+        """The path of a table, after finishing a swap that stopped between its two moves."""
+        path, record = self.path(layer, name), ("state", f"written/{layer}/{name}")
+        fs, target = self._fs(path)
+        if not fs.exists(target) and self.has_marker(*record):
+            fresh = self.get_marker(*record)
+            if not fresh or not fs.exists(self._fs(fresh)[1]):
+                raise FileNotFoundError(f"{path} was written but is gone")
+            self._move(fresh, path)
+        return path
+
+    def publish_view(self, name: str, sql: str, schema: StructType, over: str) -> DataFrame:
+        """Keep a view in the staging layer: its SQL, its columns and the folder it reads, and no rows.
 
         The session gets it as a temporary view; ``read_view`` opens it again
         in any later session.
         """
-        self.put_marker("staging", f"{name}.sql", sql, replace=True)
-        self.put_marker("state", f"schemas/staging/{name}", schema.json(), replace=True)
+        self.put_marker("staging", f"{name}.view", json.dumps({"sql": sql, "schema": schema.jsonValue(), "over": over}), replace=True)
         return self.read_view(name)
 
     def read_view(self, name: str) -> DataFrame:
-        """A view of the staging layer; empty if its table has no files."""
-        try:
-            view = self.spark.sql(self.get_marker("staging", f"{name}.sql"))
-        except AnalysisException:
-            schema = json.loads(self.get_marker("state", f"schemas/staging/{name}"))
-            view = self.spark.createDataFrame([], StructType.fromJson(schema))
+        """A view of the staging layer; empty if its table was written without rows."""
+        kept = json.loads(self.get_marker("staging", f"{name}.view"))
+        if kept["over"].startswith(f"{self.root}/"):
+            self._settled(*kept["over"].removeprefix(f"{self.root}/").split("/", 1))
+        if self._without_files(kept["over"]) is not None and not self._has_files(kept["over"]):
+            view = self.spark.createDataFrame([], StructType.fromJson(kept["schema"]))
+        else:
+            view = self.spark.sql(kept["sql"])
         view.createOrReplaceTempView(name)
         return view
 
+    def _has_files(self, path: str) -> bool:
+        fs, folder = self._fs(path)
+        return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(folder))
+
     def replace(self, df: DataFrame, layer: str, name: str,
                 partition_by: tuple[str, ...] | list[str] = ()) -> str:
         """Write ``df`` as the whole table, dropping every earlier row."""
@@ -183,7 +217,9 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(fresh)
-        self.put_marker("state", f"schemas/{layer}/{name}", df.schema.json(), replace=True)
+        if not self._has_files(fresh):
+            self._write_text(self._fs(f"{fresh}/{EMPTY}")[1], df.schema.json())
+        self.put_marker("state", f"written/{layer}/{name}", fresh, replace=True)
         self._take_place(fresh, path, f"{layer}/{name}")
         return path
 
@@ -198,10 +234,22 @@ class TableStore:
                 raise OSError(f"cannot move {path} aside")
             if path in self._written:
                 fs.delete(aside, True)
-        if not fs.rename(self._fs(fresh)[1], target):
-            raise OSError(f"cannot move the new table to {path}")
+        self._move(fresh, path)
         self._written.add(path)
 
+    def _move(self, source: str, path: str) -> None:
+        fs, target = self._fs(path)
+        if not fs.rename(self._fs(source)[1], target):
+            raise OSError(f"cannot move the new table to {path}")
+
+    def _recorded(self, layer: str, name: str) -> str:
+        """The path of a table to add to; from now on its loss is noticed."""
+        path = self._settled(layer, name)
+        if not self._fs(path)[0].exists(self._fs(path)[1]):
+            self._fs(path)[0].mkdirs(self._fs(path)[1])
+        self.put_marker("state", f"written/{layer}/{name}")
+        return path
+
     def empty_partition(self, layer: str, name: str, partition: str) -> None:
         """Replace one partition, such as ``date=2024-06-30``, by no rows."""
         column = partition.split("=")[0]
@@ -214,7 +262,7 @@ class TableStore:
 
         ``df`` must hold every row that the rewritten partitions should keep.
         """
-        path = self.path(layer, name)
+        path = self._recorded(layer, name)
         (clustered(df, [partition_by]).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_by).parquet(path))
@@ -222,7 +270,7 @@ class TableStore:
 
     def append(self, df: DataFrame, layer: str, name: str,
                partition_by: tuple[str, ...] | list[str] = ()) -> str:
-        path = self.path(layer, name)
+        path = self._recorded(layer, name)
         writer = clustered(df, partition_by).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
