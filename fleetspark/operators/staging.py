@@ -56,14 +56,14 @@ _SCHEMAS = {"raw_vehicles": schemas.RAW_VEHICLES, "raw_maintenance_costs": schem
 
 def view_name(table: str) -> str:
     """The name of the staged view over a raw table."""
-    return f"stg_{table.removeprefix('raw_')}"
+    return STAGED[table].__name__
 
 
-def view_sql(table: str, path: str) -> str:
-    """The staged view over a raw table that lies at ``path``, as SQL."""
+def view_sql(table: str, source: str) -> str:
+    """The staged view over a raw table, as SQL; ``source`` is a folder or a query in brackets."""
     columns = [f"{MONEY_SQL if field.name == 'amount' else f'CAST(`{field.name}` AS {field.dataType.simpleString()})'}"
                f" AS `{field.name}`" for field in _SCHEMAS[table]]
-    return f"SELECT {', '.join(columns)} FROM parquet.`{path}`"
+    return f"SELECT {', '.join(columns)} FROM {source if source.startswith('(') else f'parquet.`{source}`'}"
 
 
 def dim_vehicles(vehicles: DataFrame) -> DataFrame:

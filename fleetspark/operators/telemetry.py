@@ -39,7 +39,7 @@ def _order_key() -> Column:
     return F.struct(*parts)
 
 
-def _sort_columns() -> list[Column]:
+def reading_order() -> list[Column]:
     """The same order as window sort expressions."""
     return ([F.col("timestamp").asc_nulls_last(), F.col("event_id").asc_nulls_last()]
             + [F.col(c).asc_nulls_first() for c in TIE_COLUMNS])
@@ -105,7 +105,7 @@ def with_carries(dated: DataFrame, carries: DataFrame, value: str = "odometer_va
               .unionByName(carries.select("vehicle_id", day, value)
                            .withColumn(CARRY, F.lit(True)), allowMissingColumns=True))
     in_day = (Window.partitionBy("vehicle_id", day)
-              .orderBy(F.col(CARRY).desc(), *_sort_columns()))
+              .orderBy(F.col(CARRY).desc(), *reading_order()))
     return (stream.withColumn(prev, F.lag(value).over(in_day))
             .filter(~F.col(CARRY)).drop(CARRY))
 
@@ -167,7 +167,7 @@ def telemetry_daily(readings: DataFrame) -> DataFrame:
     of one stretch and the first of the next are then credited on these small
     sums, before they are added up by date.
     """
-    in_stretch = Window.partitionBy("vehicle_id", STRETCH).orderBy(*_sort_columns())
+    in_stretch = Window.partitionBy("vehicle_id", STRETCH).orderBy(*reading_order())
     scored = (readings.withColumn(STRETCH, _stretch())
               .select("*", F.lag("odometer_value").over(in_stretch).alias("prev_odometer_value"),
                       F.row_number().over(in_stretch).alias("_position"),

@@ -202,7 +202,7 @@ def daily_version(store: TableStore) -> str:
     return store.get_marker(*DAILY_VERSION) if store.has_marker(*DAILY_VERSION) else "first"
 
 
-def _attempt(store: TableStore, job: str) -> str:
+def unfinished_attempt(store: TableStore, job: str) -> str:
     """The folder of a job's unfinished attempt, or of a new one if all are finished."""
     number = 0
     while store.has_marker("state", f"{job}/{number}/published"):
@@ -448,7 +448,7 @@ def upsert_daily(store: TableStore, batch: DataFrame, run_name: str) -> DataFram
     ``run_name`` first, so a retry after a stop finishes the same merge.
     Columns the batch adds are added to the table.
     """
-    attempt = _attempt(store, f"daily_upserts/{daily_version(store)}/{run_name}")
+    attempt = unfinished_attempt(store, f"daily_upserts/{daily_version(store)}/{run_name}")
     staged, done = ("state", f"{attempt}/staged"), ("state", f"{attempt}/staged_done")
     finish_publishing(store)
     if not store.has_marker(*done):
@@ -472,7 +472,7 @@ def backfill_daily(store: TableStore, first: dt.date, last: dt.date,
     readings any more lose their rows. Other dates stay as they were.
     """
     name = run_name or f"{first.isoformat()}-{last.isoformat()}"
-    attempt = _attempt(store, f"daily_backfills/{daily_version(store)}/{name}")
+    attempt = unfinished_attempt(store, f"daily_backfills/{daily_version(store)}/{name}")
     staged, done = ("state", f"{attempt}/staged"), ("state", f"{attempt}/staged_done")
     finish_publishing(store)
     if not store.has_marker(*done):

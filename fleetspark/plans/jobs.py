@@ -4,8 +4,7 @@ Each function takes a session and the folder holding the loaded tables,
 runs a job that writes to a table store, and returns the resulting table as
 read back. The store is a fresh folder under the session's warehouse root
 (``fleetspark.warehouse``, else the shared checkpoint folder), so runs never
-touch each other's tables. The reference date is the snapshot's unless the
-session sets ``fleetspark.asOf``.
+touch each other's tables. The reference date is ``fleetspark.asOf``, or today.
 """
 
 from __future__ import annotations
@@ -17,12 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.operators import incremental as inc
-from fleetspark.operators import quality, staging, telemetry
+from fleetspark.operators import marts, quality, staging, telemetry
+from fleetspark.operators import vehicle_history as history
 from fleetspark.plans import daily_refresh as dr
+from fleetspark.plans import landing
+from fleetspark.plans.exports import build_history, read_history, take_in_export
 from fleetspark.plans.model import FleetModel
 from fleetspark.plans.refresh import (
     BY_NAME, RECIPES, STORED_MODELS, FleetRefresh, load_raw, read_model, store_model)
 from fleetspark.plans.repairs import repair_rollover
+from fleetspark.plans.restatement import restate_cost_per_km, take_in_late_readings
+from fleetspark.plans.warehouse import REPORT_SCHEMA, named_relations, publish_names
 from fleetspark.session import warehouse_root
 from fleetspark.sources import feeds
 from fleetspark.sources.store import TableStore
@@ -273,6 +277,27 @@ def refresh_fleet(spark: SparkSession, folder: str) -> DataFrame:
     return FleetRefresh(store, m.as_of, lookback_days(spark)).run()
 
 
+def publish_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Build every model in full and name all layers in SQL, then count the rows of each name from a new session.
+
+    Failed checks stop nothing here: the names show what there is.
+    """
+    m, store = FleetModel(spark, folder), new_store(spark)
+    load_raw(store, m.raw_vehicles, m.raw_maintenance, m.raw_telemetry)
+    nightly = FleetRefresh(store, m.as_of, lookback_days(spark))
+    for name in BY_NAME:
+        nightly.build(name)
+    found = named_relations(spark.newSession(), publish_names(store)).collect()
+    return spark.createDataFrame(found, REPORT_SCHEMA)
+
+
+def restated_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Months of the stored cost-per-km mart that late telemetry changes, old figures beside new ones."""
+    m, store = _first_build(spark, folder, track_state=True)
+    store_model(store, "cost_per_km", marts.cost_per_km(m.dim, m.facts, dr.read_daily(store)))
+    return restate_cost_per_km(store, take_in_late_readings(store, m.late_telemetry, "late-telemetry"))
+
+
 def run_selected_model(spark: SparkSession, folder: str, model: str = "telemetry_daily",
                        lookback: int = 14) -> DataFrame:
     """Build one model alone after late readings arrived.
@@ -340,6 +365,39 @@ def refresh_from_drops(spark: SparkSession, folder: str, start: dt.date = DROPS_
     return dr.read_daily(store)
 
 
+def land_drops_once(spark: SparkSession, folder: str, start: dt.date = DROPS_START, end: dt.date = DROPS_END) -> DataFrame:
+    """The readings that nightly drops add to the raw store, each one once however often it was sent."""
+    m, store = FleetModel(spark, folder), new_store(spark)
+    store.replace(dr.with_event_date(m.raw_telemetry), *dr.RAW_TELEMETRY, partition_by=("event_date",))
+    landing.build_known_ids(store)
+    nights = [start + dt.timedelta(days=n) for n in range((end - start).days + 1)]
+    for night in nights:
+        landing.land_once(store, m.tables.telemetry_drops.filter(F.to_date("arrived_at") == F.lit(night)), night.toordinal())
+    return landing.landed_readings(store, [night.toordinal() for night in nights])
+
+
+# Exports that vehicle_history takes in one by one, after all earlier ones at once.
+SINGLE_EXPORTS = 3
+
+
+def vehicle_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of the vehicle list's rows, from exports taken in one after the other."""
+    exports, store = FleetModel(spark, folder).tables.vehicle_exports, new_store(spark)
+    dates = sorted(dr.dates_of(exports, "export_date"))
+    first, later = dates[:-SINGLE_EXPORTS] or dates[:1], dates[-SINGLE_EXPORTS:] if len(dates) > SINGLE_EXPORTS else dates[1:]
+    build_history(store, dr.on_dates(exports, first, "export_date"))
+    for date in later:
+        take_in_export(store, dr.on_dates(exports, [date], "export_date"), date)
+    return read_history(store)
+
+
+def costs_by_type_as_listed(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cost per km by type over the vehicles that were Active at the end of the month."""
+    m = FleetModel(spark, folder)
+    return history.costs_by_type_as_listed(history.vehicle_versions(m.tables.vehicle_exports), marts.monthly_costs(m.facts),
+                                           marts.monthly_km(m.daily), m.as_of)
+
+
 def repair_rollover_days(spark: SparkSession, folder: str) -> DataFrame:
     """The daily table after readings of rolled-over trackers got their true dates."""
     _, store = _first_build(spark, folder, track_state=True)

@@ -18,10 +18,6 @@ from fleetspark.operators import marts, staging, telemetry
 from fleetspark.session import resolve_as_of
 from fleetspark.sources.tables import FleetTables
 
-# Reference date of the loaded snapshot: the day its data was cut. Reports
-# over it use this date unless the session sets fleetspark.asOf.
-SNAPSHOT_AS_OF = dt.date(2024, 7, 1)
-
 
 class FleetModel:
     """Layers of the fleet model over the tables in ``folder``.
@@ -35,7 +31,7 @@ class FleetModel:
         self.spark = spark
         self.tables = FleetTables(spark, folder)
         self.max_downtime_days = max_downtime_days
-        self.as_of = resolve_as_of(spark, as_of, SNAPSHOT_AS_OF)
+        self.as_of = resolve_as_of(spark, as_of)
 
     # Raw layer
     @property

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from fleetspark.operators import maintenance as mnt
 from fleetspark.operators import marts, quality, staging, telemetry
 from fleetspark.plans import daily_refresh as dr
+from fleetspark.sources import schemas
 from fleetspark.sources.store import TableStore
 
 REFRESH_REPORT_SCHEMA = ("table_name string, column_name string, check_name string, "
@@ -68,6 +69,8 @@ def store_model(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
     """Replace one stored model by ``rows`` and return it as read back."""
     if name == "telemetry_daily":
         dr.replace_daily(store, rows)
+    elif name == "cost_per_km":  # by month, so that later corrections rewrite only some of it
+        store.replace(rows, BY_NAME[name].layer, name, partition_by=("period_start",))
     else:
         store.replace(rows, BY_NAME[name].layer, name)
     return read_model(store, name)
@@ -79,6 +82,8 @@ def read_model(store: TableStore, name: str) -> DataFrame:
         return dr.read_daily(store)
     if BY_NAME[name].layer == "staging":
         return store.read_view(staging.view_name(name))
+    if name == "cost_per_km" and store.exists("marts", name):
+        return store.spark.read.schema(schemas.COST_PER_KM).parquet(store.path("marts", name)).select(*marts.CPK_COLUMNS)
     return store.read(BY_NAME[name].layer, name)
 
 

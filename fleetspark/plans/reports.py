@@ -4,8 +4,7 @@ Reports on cost per km build and store that mart first, and read only it.
 Each function takes a session and the folder holding the loaded tables
 (``raw_vehicles``, ``raw_maintenance_costs``, ``raw_telemetry``,
 ``late_telemetry``, ``availability_probes``) and returns a lazy DataFrame.
-The reference date is the snapshot's (see ``FleetModel``) unless the session
-sets ``fleetspark.asOf``.
+The reference date is ``fleetspark.asOf``, or today.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetspark.operators import availability as av
 from fleetspark.operators import maintenance as mnt
 from fleetspark.operators import incremental, marts, quality, service, staging, telemetry
+from fleetspark.operators.trips import trips as find_trips
 from fleetspark.plans.jobs import cost_per_km
 from fleetspark.plans.model import FleetModel
 
@@ -41,6 +41,11 @@ def daily_km_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return telemetry.daily_km_outliers(_model(spark, folder).readings)
 
 
+def trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vehicle's trips with their km, and the km gained unseen before them."""
+    return find_trips(_model(spark, folder).readings)
+
+
 def tied_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings of one vehicle sharing a timestamp (undefined order)."""
     return telemetry.tied_readings(_model(spark, folder).readings)

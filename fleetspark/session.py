@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 import uuid
 
@@ -30,6 +31,7 @@ ONE_MACHINE_CONF = {
 }
 
 AS_OF_CONF = "fleetspark.asOf"
+AS_OF_VARIABLE = "FLEETSPARK_AS_OF"
 WAREHOUSE_CONF = "fleetspark.warehouse"
 
 
@@ -47,16 +49,15 @@ def build_session(app_name: str = "fleetspark", master: str | None = None,
     return builder.getOrCreate()
 
 
-def resolve_as_of(spark: SparkSession, as_of: dt.date | str | None,
-                  default: dt.date | None = None) -> dt.date:
+def resolve_as_of(spark: SparkSession, as_of: dt.date | str | None = None) -> dt.date:
     """The job's reference date, resolved once per run.
 
-    An explicit value wins, then the session setting ``fleetspark.asOf``,
-    then ``default``, then today's date on the driver.
+    An explicit value wins, then the session setting ``fleetspark.asOf``, then
+    the environment variable FLEETSPARK_AS_OF, then today's date on the driver.
     """
     if as_of is None:
-        as_of = spark.conf.get(AS_OF_CONF, None) or default
-    if as_of is None:
+        as_of = spark.conf.get(AS_OF_CONF, None) or os.environ.get(AS_OF_VARIABLE)
+    if not as_of:
         return dt.date.today()
     if isinstance(as_of, dt.datetime):
         return as_of.date()

@@ -1,8 +1,10 @@
 """Loading the CSV drops into the typed raw tables.
 
-A drop is a CSV file with a header; every field is read as text under a
-declared schema (nothing is inferred) and an empty field is NULL. The typing
-rules:
+A drop is a CSV file with a header, or a folder of files with the same one.
+Fields belong to columns by the header's names, in any order; further columns
+are ignored and a missing one fails the load. Lines with more or fewer fields
+than the header go to quarantine with their text. Every field is read as text
+(nothing is inferred) and an empty field is NULL. The typing rules:
 
 * ids are trimmed, read as a decimal number and truncated toward zero
   ('7', '7.0' and ' 7 ' give 7); a missing or non-numeric id fails the load;
@@ -29,6 +31,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetspark.functions.expressions import (
     engine_flag,
@@ -102,17 +105,45 @@ def _unreadable(field: Field) -> Column | None:
     return raw.isNotNull() & _typed(field).isNull()
 
 
+BROKEN_LINE = "_broken_line"
+
+
 def read_drop(spark: SparkSession, path: str, feed: Feed) -> DataFrame | None:
-    """The CSV drop at ``path`` as text columns, or None when it is absent."""
+    """The CSV drop at ``path`` as text columns, or None when it is absent.
+
+    All columns of the file are there. ``_broken_line`` holds the text of lines that don't fit the header, NULL in
+    all others. Files whose headers differ stop the read.
+    """
     try:
-        return (spark.read.schema(feed.text_schema).option("header", True)
-                .option("ignoreLeadingWhiteSpace", False)
-                .option("ignoreTrailingWhiteSpace", False)
-                .option("mode", "FAILFAST").csv(path))
+        found = spark.read.option("header", True).csv(path).columns
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
         raise
+    names = feed.text_schema.fieldNames()
+    missing = [name for name in names if found.count(name) != 1]
+    if missing:
+        raise FeedLoadError(f"{feed.name}: {path} has no single column {missing}")
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in [*found, BROKEN_LINE]])
+    return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", BROKEN_LINE).csv(path))
+
+
+def take_drop(store: TableStore, path: str, feed: Feed) -> DataFrame | None:
+    """The readable lines of a drop; broken ones go to the quarantine table ``<feed>_broken_lines``.
+
+    The drop is stored as text first: Spark notices a broken line only where
+    all of its fields are read.
+    """
+    lines = read_drop(store.spark, path, feed)
+    if lines is None:
+        return None
+    store.replace(lines, "state", f"drops/{feed.name}")
+    lines = store.read("state", f"drops/{feed.name}")
+    broken = lines.filter(F.col(BROKEN_LINE).isNotNull()).select(F.col(BROKEN_LINE).alias("line"))
+    store.replace(broken, "quarantine", f"{feed.name}_broken_lines")
+    return lines.filter(F.col(BROKEN_LINE).isNull()).select(*feed.text_schema.fieldNames())
 
 
 def typed(feed: Feed, text: DataFrame) -> DataFrame:
@@ -189,7 +220,7 @@ def load(store: TableStore, feed: Feed, text: DataFrame | None) -> int | None:
 
 def load_file(store: TableStore, feed: Feed, path: str) -> int | None:
     """Load the CSV drop at ``path``; None when the file is absent."""
-    return load(store, feed, read_drop(store.spark, path, feed))
+    return load(store, feed, take_drop(store, path, feed))
 
 
 LOAD_REPORT_SCHEMA = "table_name string, status string, rows_loaded bigint"
@@ -211,7 +242,7 @@ def load_feeds(store: TableStore, drops: dict[str, DataFrame | None]) -> DataFra
 
 def load_feed_files(store: TableStore, paths: dict[str, str]) -> DataFrame:
     """``load_feeds`` over CSV files, given by feed name."""
-    drops = {feed.name: read_drop(store.spark, paths[feed.name], feed)
+    drops = {feed.name: take_drop(store, paths[feed.name], feed)
              for feed in FEEDS if feed.name in paths}
     return load_feeds(store, drops)
 

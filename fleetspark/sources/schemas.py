@@ -40,6 +40,27 @@ AVAILABILITY_PROBES = T.StructType([
     T.StructField("check_date", T.DateType()),
 ])
 
+VEHICLE_EXPORTS = T.StructType([
+    T.StructField("row_id", T.LongType()),
+    T.StructField("export_date", T.DateType()),
+    *RAW_VEHICLES.fields,
+])
+
+WORKSHOP_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("content", T.StringType()),
+])
+
+COST_PER_KM = T.StructType([
+    *RAW_VEHICLES.fields[:3],
+    T.StructField("period_start", T.DateType()),
+    T.StructField("period_end", T.DateType()),
+    T.StructField("total_costs", T.DecimalType(20, 2)),
+    T.StructField("total_km_driven", T.DoubleType()),
+    T.StructField("cost_per_km", T.DoubleType()),
+])
+
 TELEMETRY_DAILY = T.StructType([
     T.StructField("vehicle_id", T.LongType()),
     T.StructField("date", T.DateType()),

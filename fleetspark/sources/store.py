@@ -183,6 +183,14 @@ class TableStore:
             self._move(fresh, path)
         return path
 
+    def sql_of(self, layer: str, name: str) -> str:
+        """A query that reads the stored table from any session."""
+        fields = self.read(layer, name).schema
+        path = self.path(layer, name)
+        if self._has_files(path):
+            return f"SELECT {', '.join(f'`{field.name}`' for field in fields)} FROM parquet.`{path}`"
+        return f"SELECT {', '.join(f'CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`' for field in fields)} WHERE false"
+
     def publish_view(self, name: str, sql: str, schema: StructType, over: str) -> DataFrame:
         """Keep a view in the staging layer: its SQL, its columns and the folder it reads, and no rows.
 

@@ -2,7 +2,7 @@
 
 A folder holds one ``<name>.parquet`` per table (``raw_vehicles``,
 ``raw_maintenance_costs``, ``raw_telemetry``, ``late_telemetry``,
-``availability_probes`` and the three text feeds). Reads are lazy, so
+``availability_probes``, the text feeds and more). Reads are lazy, so
 Catalyst prunes the columns each job uses and pushes its filters into the
 scan.
 """
@@ -20,6 +20,8 @@ RAW_TABLES = {
     "late_telemetry": schemas.RAW_TELEMETRY,
     "telemetry_drops": schemas.TELEMETRY_DROPS,
     "availability_probes": schemas.AVAILABILITY_PROBES,
+    "vehicle_exports": schemas.VEHICLE_EXPORTS,
+    "workshop_files": schemas.WORKSHOP_FILES,
     "vehicle_feed": schemas.VEHICLE_FEED,
     "maintenance_feed": schemas.MAINTENANCE_FEED,
     "telemetry_feed": schemas.TELEMETRY_FEED,

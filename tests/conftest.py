@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import SparkSession
 
-FLEET_TABLES = ["raw_vehicles", "raw_maintenance_costs", "raw_telemetry", "late_telemetry", "telemetry_drops",
+FLEET_TABLES = ["raw_vehicles", "raw_maintenance_costs", "raw_telemetry", "late_telemetry", "telemetry_drops", "vehicle_exports", "workshop_files",
                 "availability_probes", "vehicle_feed", "maintenance_feed", "telemetry_feed"]
 
 
@@ -30,6 +30,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
+               .config("fleetspark.asOf", "2024-07-01")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
                .getOrCreate())

@@ -112,3 +112,37 @@ def test_parse_errors_name_each_unreadable_field(spark):
         ("telemetry_feed", "1", "engine_status", "Yes"),
         ("telemetry_feed", "1", "speed", "fast"),
     ])
+
+
+def csv(folder, name, text):
+    path = f"{folder}/{name}.csv"
+    with open(path, "w", newline="") as file:
+        file.write(text)
+    return path
+
+
+def test_columns_go_by_their_names(spark, scratch_dir):
+    # Made-up vehicles, with the columns in another order and one more.
+    path = csv(scratch_dir, "vehicles", "type,note,status,vehicle_id,plate\nTruck,x,Active,7,ABC1D23\nVan,,Sold,8,\n")
+    store = TableStore(spark, scratch_dir)
+    assert feeds.load_file(store, feeds.VEHICLE_FEED, path) == 2
+    rows = {tuple(row) for row in store.read("raw", "raw_vehicles").collect()}
+    assert rows == {(7, "ABC1D23", "Truck", "Active"), (8, None, "Van", "Sold")}
+
+
+@pytest.mark.parametrize("header", ["vehicle_id,plate,type", "vehicle_id,plate,type,type,status"])
+def test_missing_and_doubled_columns_stop_a_load(spark, scratch_dir, header):
+    path = csv(scratch_dir, "vehicles", f"{header}\n7,P,Car,Car,Sold\n")
+    store = TableStore(spark, scratch_dir)
+    with pytest.raises(feeds.FeedLoadError):
+        feeds.load_file(store, feeds.VEHICLE_FEED, path)
+    assert not store.exists("raw", "raw_vehicles")
+
+
+def test_broken_lines_keep_their_text(spark, scratch_dir):
+    # Made-up vehicles; the second line is cut off and the third has a field too many.
+    path = csv(scratch_dir, "vehicles", "vehicle_id,plate,type,status\n7,P1,Car,Sold\n8,P2\n9,P3,Car,Sold,x\n10,P4,Car,Sold\n")
+    store = TableStore(spark, scratch_dir)
+    assert feeds.load_file(store, feeds.VEHICLE_FEED, path) == 2
+    aside = store.read("quarantine", "vehicle_feed_broken_lines").collect()
+    assert sorted(row.line for row in aside) == ["8,P2", "9,P3,Car,Sold,x"]
