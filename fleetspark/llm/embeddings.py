@@ -3,7 +3,9 @@
 Normalised vectors are projected on random Gaussian directions and the
 projections are cut into steps. Vectors that share all steps of a table meet
 in a bucket, and several tables make it likely that close vectors meet at
-least once. Inside a bucket every pair is compared exactly.
+least once. Inside a bucket every pair is compared exactly. With more vectors
+there are more directions, so that a vector meets about as many unrelated ones
+as before, and more tables, so that close ones still meet.
 
 Equal vectors are one class from the start. A bucket that is too large for
 one task is cut into blocks, and each pair of blocks is compared in a task of
@@ -13,7 +15,9 @@ pairs: a pair that meets in several tables is counted in the first one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +26,56 @@ from pyspark.sql import DataFrame, functions as F
 from fleetspark.llm.tables import connected_groups, written
 from fleetspark.llm.words import mixed
 
-TABLES, DIRECTIONS, STEP = 12, 8, 2.0
+STEP = 2.0
+UNRELATED = 32
+MISSED = 0.01
 BLOCK = 2048
 
 
-def bucket_keys(vectors: np.ndarray) -> np.ndarray:
-    """One bucket key per table for each row of unit vectors of equal length."""
-    random = np.random.default_rng(vectors.shape[1])
-    directions = random.standard_normal((vectors.shape[1], TABLES * DIRECTIONS))
-    steps = np.floor(vectors @ directions / STEP + random.random(TABLES * DIRECTIONS))
-    steps = steps.astype(np.int64).view(np.uint64).reshape(-1, TABLES, DIRECTIONS)
-    keys = np.arange(TABLES, dtype=np.uint64)[None, :] + np.uint64(vectors.shape[1] << 8)
-    for k in range(DIRECTIONS):
-        keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + steps[:, :, k])
-    return keys
+def _same_step(cosine: float) -> float:
+    """The chance that two unit vectors fall into the same step of one direction."""
+    steps = STEP / math.sqrt(2 - 2 * cosine)
+    within = math.erf(steps / math.sqrt(2))
+    return within - math.sqrt(2 / math.pi) / steps * (1 - math.exp(-steps * steps / 2))
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """How many tables there are, and by how many directions each deals the vectors."""
+
+    tables: int
+    directions: int
+
+    @classmethod
+    def for_rows(cls, rows: int, min_cosine: float) -> Buckets:
+        """A vector shares a bucket of a table with ``UNRELATED`` others at right angles to it, or fewer.
+
+        All tables together miss a link at ``min_cosine`` with a chance of ``MISSED``.
+        """
+        directions = max(1, math.ceil(math.log(max(rows, 1) / UNRELATED) / -math.log(_same_step(0.0))))
+        met = _same_step(min(max(min_cosine, 0.0), 1 - 1e-9)) ** directions
+        return cls(max(1, math.ceil(math.log(MISSED) / math.log1p(-met))), directions)
+
+    def keys(self, vectors: np.ndarray) -> np.ndarray:
+        """One bucket key per table for each row of unit vectors of equal length."""
+        random = np.random.default_rng(vectors.shape[1])
+        count = self.tables * self.directions
+        directions = random.standard_normal((vectors.shape[1], count))
+        steps = np.floor(vectors @ directions / STEP + random.random(count))
+        steps = steps.astype(np.int64).view(np.uint64).reshape(-1, self.tables, self.directions)
+        keys = np.arange(self.tables, dtype=np.uint64)[None, :] + np.uint64(vectors.shape[1] << 16)
+        for k in range(self.directions):
+            keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + steps[:, :, k])
+        return keys
+
+    def add_keys(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.zeros((batch.num_rows, self.tables), np.int64)
+            for at, vectors in _units(batch["vector"]):
+                keys[at] = self.keys(vectors).view(np.int64)
+            ends = np.arange(batch.num_rows + 1) * self.tables
+            keys = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.reshape(-1)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, keys], [*batch.schema.names, "keys"])
 
 
 def _units(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -48,16 +88,6 @@ def _units(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield at, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = np.zeros((batch.num_rows, TABLES), np.int64)
-        for at, vectors in _units(batch["vector"]):
-            keys[at] = bucket_keys(vectors).view(np.int64)
-        ends = np.arange(batch.num_rows + 1) * TABLES
-        keys = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.reshape(-1)))
-        yield pa.RecordBatch.from_arrays([*batch.columns, keys], [*batch.schema.names, "keys"])
-
-
 def similar_embeddings(embeddings: DataFrame, min_cosine: float = 0.95) -> DataFrame:
     """Count each vector's links and group linked vectors.
 
@@ -78,8 +108,9 @@ def similar_embeddings(embeddings: DataFrame, min_cosine: float = 0.95) -> DataF
     same = ["mark_a", "mark_b"]
     classes = (rows.where("vector IS NOT NULL").groupBy(same)
                .agg(F.min("vec_id").alias("id"), F.count("*").alias("n"), F.min_by("vector", "vec_id").alias("vector")))
+    buckets = Buckets.for_rows(embeddings.count(), min_cosine)
     keyed = written(classes.mapInArrow(
-        _add_keys, "mark_a long, mark_b long, id long, n long, vector array<double>, keys array<long>"), "embeddings")
+        buckets.add_keys, "mark_a long, mark_b long, id long, n long, vector array<double>, keys array<long>"), "embeddings")
     found = written(_compared(keyed, min_cosine), "embedding-links")
     groups = connected_groups(found.where("b IS NOT NULL"))
     counts = found.groupBy(F.col("a").alias("of")).agg(F.sum("n").alias("others"))
@@ -105,7 +136,7 @@ def _compared(keyed: DataFrame, min_cosine: float) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         ids, sizes, blocks = (table[name].to_numpy() for name in ("id", "n", "block"))
-        keys = np.asarray(table["keys"].combine_chunks().flatten()).reshape(-1, TABLES)
+        keys = np.asarray(table["keys"].combine_chunks().flatten()).reshape(len(ids), -1)
         (_, units), = _units(table["vector"])
         linked = units @ units.T >= min_cosine
         if blocks.min() != blocks.max():

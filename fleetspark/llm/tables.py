@@ -47,7 +47,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
     their neighbourhood, first from the larger side and then from the
     smaller, until nothing changes; the number of passes grows with the
     logarithm of the longest chain. Ids with very many links are safe, as
-    smallest neighbours are combined before rows move.
+    smallest neighbours are combined before rows move, and the links of busy
+    ids stay where they are.
     """
     edges = written(_ordered(links.select("a", "b")), "links")
     state = _digest(edges)
@@ -55,10 +56,11 @@ def connected_groups(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("low"))
         least = least.select("id", F.least("id", "low").alias("low"))
-        larger = both.join(least, both["a"] == least["id"]).where("b > a")
+        busy = _busy_ids(edges, state[0])
+        larger = _with_low(both, least, busy).where("b > a")
         edges = _ordered(larger.select(F.col("b").alias("a"), F.col("low").alias("b")))
         lowest = edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("low"))
-        smaller = edges.join(lowest, edges["a"] == lowest["id"])
+        smaller = _with_low(edges, lowest, busy)
         edges = written(_ordered(
             smaller.select(F.col("b").alias("a"), F.col("low").alias("b"))
             .union(lowest.select(F.col("id").alias("a"), F.col("low").alias("b")))), "links")
@@ -69,6 +71,21 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return members.union(edges.select(F.col("b").alias("id"), F.col("b").alias("group"))).distinct()
 
 
+def _busy_ids(edges: DataFrame, size: int) -> list[int]:
+    """The ids that hold over a hundredth of all links, so at most 200."""
+    ends = edges.select(F.explode(F.array("a", "b")).alias("id"))
+    return [row["id"] for row in ends.groupBy("id").count().where(F.col("count") * 100 > size).select("id").collect()]
+
+
+def _with_low(edges: DataFrame, low: DataFrame, busy: list[int]) -> DataFrame:
+    """Join links with the lowest id that their first end knows. For busy ids that is sent to the links."""
+    at = F.col("a") == F.col("id")
+    if not busy:
+        return edges.join(low, at)
+    rest = edges.where(~F.col("a").isin(busy)).join(low.where(~F.col("id").isin(busy)), at)
+    return rest.union(edges.where(F.col("a").isin(busy)).join(F.broadcast(low.where(F.col("id").isin(busy))), at))
+
+
 def _ordered(links: DataFrame) -> DataFrame:
     """Each link once, from its larger id to its smaller one."""
     return (links.where("a <> b")

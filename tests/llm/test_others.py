@@ -30,6 +30,30 @@ def test_links_between_embeddings_equal_all_pairs(spark):
     assert embeddings.similar_embeddings(table.limit(0)).count() == 0
 
 
+def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
+    chance = np.random.default_rng(4)
+    vectors = chance.standard_normal(24) + 0.02 * chance.standard_normal((90, 24))
+    monkeypatch.setattr(embeddings, "BLOCK", 16)
+    found = embeddings.similar_embeddings(spark.createDataFrame(
+        [(k, [float(x) for x in v]) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")).collect()
+    assert {(row.n_links, row.component_id) for row in found} == {(89, 0)}
+
+
+def test_share_of_compared_pairs_falls_with_more_vectors():
+    """Random vectors share buckets ever more rarely, and close ones still meet."""
+    chance, shares = np.random.default_rng(5), []
+    for rows in (1000, 4000, 16_000):
+        vectors = chance.standard_normal((rows, 64))
+        other = vectors + 0.32 * chance.standard_normal((rows, 64))
+        vectors, other = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (vectors, other))
+        buckets = embeddings.Buckets.for_rows(rows, 0.95)
+        keys, others = buckets.keys(vectors), buckets.keys(other)
+        close = (vectors * other).sum(axis=1) >= 0.95
+        assert (keys == others).any(axis=1)[close].mean() >= 0.98
+        shares.append(sum((np.unique(column, return_counts=True)[1] ** 2).sum() - rows for column in keys.T) / rows**2)
+    assert shares[0] > 2 * shares[1] > 4 * shares[2]
+
+
 def test_elias_fano_round_trip(tmp_path):
     for top in (10, 10**6, 2**60):
         values = np.unique(np.random.default_rng(1).integers(0, top, 150_000)).astype(np.uint64)
