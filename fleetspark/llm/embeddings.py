@@ -143,9 +143,11 @@ def _compared(keyed: DataFrame, min_cosine: float) -> DataFrame:
             linked &= blocks[:, None] != blocks
         np.fill_diagonal(linked, False)
         links = list(_forest(linked))
+        one, other = np.nonzero(linked)
         for earlier in range(table["table"][0].as_py()):
-            linked &= keys[:, earlier][:, None] != keys[:, earlier]
-        counts = linked @ sizes
+            new = keys[one, earlier] != keys[other, earlier]
+            one, other = one[new], other[new]
+        counts = np.bincount(one, sizes[other], len(ids)).astype(np.int64)
         some = np.flatnonzero(counts)
         a = np.concatenate([ids[some], ids[[a for a, _ in links]]]) if links else ids[some]
         b = [None] * len(some) + [int(ids[b]) for _, b in links]
