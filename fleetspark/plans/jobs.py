@@ -28,7 +28,7 @@ from fleetspark.plans.repairs import repair_rollover
 from fleetspark.plans.restatement import restate_cost_per_km, take_in_late_readings
 from fleetspark.plans.warehouse import REPORT_SCHEMA, named_relations, publish_names
 from fleetspark.session import warehouse_root
-from fleetspark.sources import feeds
+from fleetspark.sources import feeds, workshop_files
 from fleetspark.sources.store import TableStore
 from fleetspark.sources.tables import read_table
 
@@ -81,6 +81,11 @@ def feed_parse_errors(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.write_quarantine(new_store(spark), _drops(spark, folder))
 
 
+def merge_workshop_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The current row of every job in the CSV files that workshops sent."""
+    return workshop_files.merge_workshop_files(new_store(spark), read_table(spark, folder, "workshop_files"))
+
+
 def store_raw_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     """Raw telemetry stored by event date and read back."""
     m = FleetModel(spark, folder)

@@ -82,7 +82,7 @@ FEEDS = (VEHICLE_FEED, MAINTENANCE_FEED, TELEMETRY_FEED)
 FATAL_KINDS = {"id", "timestamp", "amount"}
 
 
-def _typed(field: Field) -> Column:
+def typed_column(field: Field) -> Column:
     c = F.col(field.name)
     if field.kind == "id":
         return parse_id(field.name)
@@ -95,14 +95,14 @@ def _typed(field: Field) -> Column:
     return c
 
 
-def _unreadable(field: Field) -> Column | None:
+def unreadable(field: Field) -> Column | None:
     """True where the text cannot become a typed value (None for text fields)."""
     raw = F.col(field.name)
     if field.kind == "text":
         return None
     if field.kind == "id":
-        return _typed(field).isNull()
-    return raw.isNotNull() & _typed(field).isNull()
+        return typed_column(field).isNull()
+    return raw.isNotNull() & typed_column(field).isNull()
 
 
 BROKEN_LINE = "_broken_line"
@@ -148,7 +148,7 @@ def take_drop(store: TableStore, path: str, feed: Feed) -> DataFrame | None:
 
 def typed(feed: Feed, text: DataFrame) -> DataFrame:
     """The drop's rows with every field typed (one row per input row)."""
-    cols = [_typed(f).alias(f.name) for f in feed.fields]
+    cols = [typed_column(f).alias(f.name) for f in feed.fields]
     out = text.select(*cols)
     if "event_date" in feed.partition_by:
         out = out.withColumn("event_date", F.to_date("timestamp"))
@@ -165,7 +165,7 @@ def parse_errors(feed: Feed, text: DataFrame) -> DataFrame:
     first = feed.fields[0].name
     candidates = []
     for f in feed.fields:
-        bad = _unreadable(f)
+        bad = unreadable(f)
         if bad is None:
             continue
         candidates.append(F.when(bad, F.struct(F.lit(f.name).alias("column_name"),
@@ -195,7 +195,7 @@ def validate(feed: Feed, text: DataFrame) -> None:
     fatal = [f for f in feed.fields if f.kind in FATAL_KINDS]
     bad = None
     for f in fatal:
-        cond = _unreadable(f)
+        cond = unreadable(f)
         bad = cond if bad is None else bad | cond
     if bad is None:
         return
