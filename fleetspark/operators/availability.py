@@ -33,13 +33,14 @@ def _dates(first: Column, last: Column, step: str = "1 day") -> Column:
             .otherwise(F.array().cast("array<date>")))
 
 
-def covered_periods(maintenance: DataFrame, as_of: dt.date) -> DataFrame:
+def covered_periods(maintenance: DataFrame, as_of: dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per job row, the months and days whose midnights all lie in the job.
 
     ``start`` is a day or, where ``whole_month`` is true, a month's first day;
     no date is covered twice by one row. The first covered day is the entry
     date when the job entered at midnight and the next date otherwise; the
-    last is the date of the return (midnight of as_of while open).
+    last is the date of the return (midnight of as_of while open). Columns in
+    ``keep`` stay.
     """
     entry_day = F.to_date("entry_date")
     first = (F.when(F.col("entry_date") == entry_day.cast("timestamp_ntz"), entry_day)
@@ -57,9 +58,9 @@ def covered_periods(maintenance: DataFrame, as_of: dt.date) -> DataFrame:
     months = _dates(start, F.add_months(end, -1), "1 month")
     periods = F.concat(*[F.transform(dates, lambda d: F.struct(d.alias("start"), F.lit(whole).alias("whole_month")))
                          for dates, whole in ((days, False), (months, True))])
-    return (jobs.select("vehicle_id", "maintenance_id", "entry_date", "return_date",
+    return (jobs.select("vehicle_id", "maintenance_id", "entry_date", "return_date", *keep,
                         F.explode(periods).alias("_period"))
-            .select("vehicle_id", "_period.*", "maintenance_id", "entry_date", "return_date"))
+            .select("vehicle_id", "_period.*", "maintenance_id", "entry_date", "return_date", *keep))
 
 
 def availability_check(probes: DataFrame, maintenance: DataFrame, as_of: dt.date) -> DataFrame:

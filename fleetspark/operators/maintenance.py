@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.functions.expressions import MONEY_SUM, as_of_literal, days_between, month_start
+from fleetspark.operators.availability import covered_periods
 from fleetspark.operators.staging import money
 
 MAX_DOWNTIME_DAYS = 1000
@@ -83,25 +84,50 @@ def downtime_cap_hits(maintenance: DataFrame, as_of: dt.date,
             .distinct())
 
 
+def monthly_days_down(maintenance: DataFrame, as_of: dt.date,
+                      max_days: int | None = MAX_DOWNTIME_DAYS) -> DataFrame:
+    """Distinct days in the workshop per vehicle and month, from the jobs themselves.
+
+    The jobs of a vehicle are merged into periods without overlap: a job begins
+    a new one if it starts after all earlier jobs have ended. Periods are then
+    cut at the ends of months, so nothing is expanded into days.
+    """
+    lo, _, hi = _downtime_bounds(as_of, max_days)
+    jobs = (maintenance.select("vehicle_id", lo.alias("_lo"), hi.alias("_hi")).filter("_hi >= _lo")
+            .groupBy("vehicle_id", "_lo").agg(F.max("_hi").alias("_hi")))
+    by_vehicle = Window.partitionBy("vehicle_id").orderBy("_lo")
+    earlier = F.max("_hi").over(by_vehicle.rowsBetween(Window.unboundedPreceding, -1))
+    periods = (jobs.withColumn("_begins", F.coalesce(F.col("_lo") > earlier, F.lit(True)))
+               .withColumn("_period", F.count_if("_begins").over(by_vehicle))
+               .groupBy("vehicle_id", "_period").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")))
+    months = F.sequence(month_start("_lo"), month_start("_hi"), F.expr("interval 1 month"))
+    days = days_between(F.greatest("month_start", "_lo"), F.least(F.last_day("month_start"), "_hi")) + 1
+    return (periods.select("vehicle_id", "_lo", "_hi", F.explode(months).alias("month_start"))
+            .groupBy("vehicle_id", "month_start").agg(F.sum(days).alias("maintenance_days")))
+
+
 def km_while_in_workshop(maintenance: DataFrame, daily: DataFrame, as_of: dt.date) -> DataFrame:
     """Days on which a vehicle drove although a job held it all day.
 
     A job holds its vehicle all day between the entry and return dates, both
     left out, and before as_of. Such days point at return dates that nobody
-    entered and at trackers that sit in another vehicle.
+    entered and at trackers that sit in another vehicle. Jobs are cut into
+    whole months and single days, so one that is never closed stays small.
     """
     first = F.date_add(F.to_date("entry_date"), 1)
     last = F.date_sub(F.least(F.to_date("return_date"), as_of_literal(as_of)), 1)
-    held = (maintenance.select("vehicle_id", "maintenance_id", F.col("return_date").isNull().alias("open"),
-                               first.alias("_lo"), last.alias("_hi"))
-            .filter(F.col("_lo") <= F.col("_hi"))
-            .select("vehicle_id", "maintenance_id", "open",
-                    F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 day"))).alias("date"))
-            .groupBy("vehicle_id", "date")
+    held = covered_periods(
+        maintenance.select("vehicle_id", "maintenance_id", F.col("return_date").isNull().alias("open"),
+                           first.cast("timestamp_ntz").alias("entry_date"), last.cast("timestamp_ntz").alias("return_date")),
+        as_of, keep=("open",)).select("vehicle_id", "start", "whole_month", "maintenance_id", "open")
+    driven = daily.filter((F.col("total_km_driven") > 0) & F.col("date").isNotNull())
+    starts = F.array(F.struct(F.col("date").alias("start"), F.lit(False).alias("whole_month")),
+                     F.struct(month_start("date").alias("start"), F.lit(True).alias("whole_month")))
+    return (driven.select("vehicle_id", "date", "total_km_driven", F.inline(starts))
+            .join(held, ["vehicle_id", "start", "whole_month"])
+            .groupBy("vehicle_id", "date", "total_km_driven")
             .agg(F.count_distinct("maintenance_id").alias("jobs"),
                  F.min("maintenance_id").alias("maintenance_id"), F.bool_or("open").alias("open_job")))
-    return (daily.filter(F.col("total_km_driven") > 0).join(held, ["vehicle_id", "date"])
-            .select("vehicle_id", "date", "total_km_driven", "jobs", "maintenance_id", "open_job"))
 
 
 def open_jobs(maintenance: DataFrame, as_of: dt.date) -> DataFrame:

@@ -133,7 +133,8 @@ def monthly_costs_by_cost_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_downtime_days(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.monthly_downtime_days(_model(spark, folder).downtime)
+    m = _model(spark, folder)
+    return mnt.monthly_days_down(m.raw_maintenance, m.as_of)
 
 
 def downtime_months(spark: SparkSession, folder: str) -> DataFrame:
