@@ -108,10 +108,11 @@ def similar_embeddings(embeddings: DataFrame, min_cosine: float = 0.95) -> DataF
     same = ["mark_a", "mark_b"]
     classes = (rows.where("vector IS NOT NULL").groupBy(same)
                .agg(F.min("vec_id").alias("id"), F.count("*").alias("n"), F.min_by("vector", "vec_id").alias("vector")))
-    buckets = Buckets.for_rows(embeddings.count(), min_cosine)
+    size = embeddings.count()
+    buckets = Buckets.for_rows(size, min_cosine)
     keyed = written(classes.mapInArrow(
         buckets.add_keys, "mark_a long, mark_b long, id long, n long, vector array<double>, keys array<long>"), "embeddings")
-    found = written(_compared(keyed, min_cosine), "embedding-links")
+    found = written(_compared(keyed, min_cosine, size * buckets.tables), "embedding-links")
     groups = connected_groups(found.where("b IS NOT NULL"))
     counts = found.groupBy(F.col("a").alias("of")).agg(F.sum("n").alias("others"))
     classes = (keyed.select(*same, "id", "n").join(counts, F.col("id") == F.col("of"), "left")
@@ -123,39 +124,55 @@ def similar_embeddings(embeddings: DataFrame, min_cosine: float = 0.95) -> DataF
                     F.when(F.col("vector").isNotNull(), F.col("first")).otherwise(F.col("vec_id")).alias("component_id")))
 
 
-def _compared(keyed: DataFrame, min_cosine: float) -> DataFrame:
-    """Per bucket: (a, null, vectors linked with a), and forest links (a, b, 0)."""
-    places = keyed.select("id", F.posexplode("keys").alias("table", "key"))
-    crowded = (places.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+def _compared(keyed: DataFrame, min_cosine: float, places: int) -> DataFrame:
+    """Per bucket: (a, null, vectors linked with a), and forest links (a, b, 0).
+
+    Most buckets are small, so many go to one task together; ``places`` is the
+    number of rows that all buckets have.
+    """
+    rows = keyed.select("id", F.posexplode("keys").alias("table", "key"))
+    crowded = (rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
                .select("key", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")))
-    places = (places.join(crowded, "key")
-              .withColumn("block", F.expr("pmod(xxhash64(id), blocks)").cast("int"))
-              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))))
-    members = places.join(keyed.select("id", "n", "vector", "keys"), "id")
+    rows = (rows.join(crowded, "key")
+            .withColumn("block", F.expr("pmod(xxhash64(id), blocks)").cast("int"))
+            .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    together = F.pmod("key", F.lit(places // BLOCK + 1))
+    rows = rows.withColumn("task", F.when(F.col("blocks") == 1, together).otherwise(F.xxhash64("key", "low", "high")))
+    members = rows.join(keyed.select("id", "n", "vector", "keys"), "id")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        ids, sizes, blocks = (table[name].to_numpy() for name in ("id", "n", "block"))
+        ids, sizes, blocks, buckets, low, high, number = (
+            table[name].to_numpy() for name in ("id", "n", "block", "key", "low", "high", "table"))
         keys = np.asarray(table["keys"].combine_chunks().flatten()).reshape(len(ids), -1)
-        (_, units), = _units(table["vector"])
-        linked = units @ units.T >= min_cosine
-        if blocks.min() != blocks.max():
-            linked &= blocks[:, None] != blocks
-        np.fill_diagonal(linked, False)
-        links = list(_forest(linked))
-        one, other = np.nonzero(linked)
-        for earlier in range(table["table"][0].as_py()):
-            new = keys[one, earlier] != keys[other, earlier]
-            one, other = one[new], other[new]
-        counts = np.bincount(one, sizes[other], len(ids)).astype(np.int64)
-        some = np.flatnonzero(counts)
-        a = np.concatenate([ids[some], ids[[a for a, _ in links]]]) if links else ids[some]
-        b = [None] * len(some) + [int(ids[b]) for _, b in links]
-        return pa.table({"a": a, "b": pa.array(b, pa.int64()),
-                         "n": np.concatenate([counts[some], np.zeros(len(links), np.int64)])})
-
-    return (members.groupBy("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-            .applyInArrow(compare, "a long, b long, n long"))
+        units = {int(row): unit for at, found in _units(table["vector"]) for row, unit in zip(at, found)}
+        order = np.lexsort((high, low, buckets))
+        changes = (np.diff(buckets[order]) != 0) | (np.diff(low[order]) != 0) | (np.diff(high[order]) != 0)
+        found_a, found_b, found_n = [], [], []
+        for at in np.split(order, np.flatnonzero(changes) + 1):
+            vectors = np.stack([units[int(row)] for row in at])
+            linked = vectors @ vectors.T >= min_cosine
+            if low[at[0]] != high[at[0]]:
+                linked &= blocks[at][:, None] != blocks[at]
+            np.fill_diagonal(linked, False)
+            one, other = np.nonzero(linked)
+            if not len(one):
+                continue
+            links = np.array(list(_forest(linked)))
+            for earlier in range(number[at[0]]):
+                new = keys[at[one], earlier] != keys[at[other], earlier]
+                one, other = one[new], other[new]
+            counts = np.bincount(one, sizes[at[other]], len(at)).astype(np.int64)
+            some = np.flatnonzero(counts)
+            found_a += [ids[at[some]], ids[at[links[:, 0]]]]
+            found_b += [None] * len(some) + ids[at[links[:, 1]]].tolist()
+            found_n += [counts[some], np.zeros(len(links), np.int64)]
+        nothing = [np.empty(0, np.int64)]
+        return pa.table({"a": np.concatenate(found_a or nothing), "b": pa.array(found_b, pa.int64()),
+                         "n": np.concatenate(found_n or nothing)})
+
+    return members.groupBy("task").applyInArrow(compare, "a long, b long, n long")
 
 
 def _forest(linked: np.ndarray) -> Iterator[tuple[int, int]]:
