@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from fleetspark.operators import incremental as inc
 from fleetspark.operators import marts, quality, staging, telemetry
 from fleetspark.operators import vehicle_history as history
+from fleetspark.operators.breakdowns import vehicle_months
+from fleetspark.plans import breakdown_model
 from fleetspark.plans import daily_refresh as dr
 from fleetspark.plans import landing
 from fleetspark.plans.exports import build_history, read_history, take_in_export
@@ -407,3 +409,21 @@ def repair_rollover_days(spark: SparkSession, folder: str) -> DataFrame:
     """The daily table after readings of rolled-over trackers got their true dates."""
     _, store = _first_build(spark, folder, track_state=True)
     return repair_rollover(store)
+
+
+def breakdown_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each Active vehicle was to need a corrective repair in the last month, by what was known when it began.
+
+    The model is stored, and a store that has one for the month scores without training.
+    """
+    m, store = FleetModel(spark, folder), new_store(spark)
+    month = (m.as_of.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
+    daily = telemetry.telemetry_daily(m.readings.filter(F.col("timestamp") < F.lit(month)))
+    months = vehicle_months(m.vehicles, m.raw_maintenance, daily, month)
+    store.replace(months, "state", f"vehicle_months/{month}")
+    months = store.read("state", f"vehicle_months/{month}")
+    if months.isEmpty():
+        return months.select("vehicle_id", F.lit(0.0).alias("risk"), "broke_down")
+    if not breakdown_model.is_trained(store, month):
+        breakdown_model.train(store, months, month)
+    return breakdown_model.score(store, months, month)
