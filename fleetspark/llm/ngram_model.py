@@ -26,7 +26,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-from fleetspark.llm.elias_fano import EliasFano
+from fleetspark.llm.elias_fano import EliasFano, Quantised
 from fleetspark.llm.tables import written
 from fleetspark.llm.words import mixed, text_of, text_slices, word_hashes
 
@@ -234,19 +234,20 @@ class WordTrie:
     throughout; ``pointers`` has where each word's successors start. After two
     words only successors of the last one can follow. So ``thirds`` numbers
     them by their places among these, which takes few bits, and raises them by
-    the number of the two words in ``contexts``.
+    the number of the two words in ``contexts``. Each successor and each third
+    word has its smoothed log chance (see ``Plan.log_share``), rounded to three bytes.
     """
 
-    def __init__(self, before: np.ndarray, last: np.ndarray, word: np.ndarray, folder: str) -> None:
+    def __init__(self, before: np.ndarray, last: np.ndarray, word: np.ndarray, plan: Plan, folder: str) -> None:
         heads, head = np.unique(last, return_inverse=True)
         tails, tail = np.unique(word, return_inverse=True)
         befores, before = np.unique(before, return_inverse=True)
-        self.width, self.depth = len(tails), len(befores)
-        pairs, pair, self.pairs = np.unique(head * self.width + tail, return_inverse=True, return_counts=True)
+        self.plan, self.width, self.depth = plan, len(tails), len(befores)
+        pairs, pair, seen = np.unique(head * self.width + tail, return_inverse=True, return_counts=True)
         pointers = np.searchsorted(pairs, np.arange(len(heads) + 1) * self.width)
         self.reach = int(np.diff(pointers).max(initial=1))
         contexts, context = np.unique(head * self.depth + before, return_inverse=True)
-        thirds, self.triples = np.unique(context * self.reach + pair - pointers[head], return_counts=True)
+        thirds, example, triples = np.unique(context * self.reach + pair - pointers[head], return_index=True, return_counts=True)
         self.heads = EliasFano(heads, folder, "heads")
         self.tails = EliasFano(tails, folder, "tails")
         self.befores = EliasFano(befores, folder, "befores")
@@ -254,16 +255,25 @@ class WordTrie:
         self.successors = EliasFano(pairs, folder, "successors")
         self.contexts = EliasFano(contexts, folder, "contexts")
         self.thirds = EliasFano(thirds, folder, "thirds")
+        after_one = plan.log_share(heads[pairs // self.width], tails[pairs % self.width], seen, 0)
+        after_two = plan.log_share(last[example], word[example], seen[pair[example]], triples)
+        self.after_one = Quantised(after_one, folder, "after-one")
+        self.after_two = Quantised(after_two, folder, "after-two")
 
-    def count(self, before: np.ndarray, last: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often the last two and all three words were seen in a row."""
+    def log_share(self, before: np.ndarray, last: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The log chance of words by the longest context in which they were seen."""
         head = _each(self.heads, last)
         pair = _below(self.successors, head, self.width, _each(self.tails, word))
         context = _below(self.contexts, head, self.depth, _each(self.befores, before))
-        pointers = np.concatenate([values for _, values in self.pointers.chunks()]).astype(np.int64)
-        place = np.where(pair >= 0, pair - pointers[head], -1)
+        starts = self.pointers.at(np.arange(self.pointers.size))
+        place = np.where(pair >= 0, pair - starts[head], -1)
         third = _below(self.thirds, context, self.reach, place)
-        return np.append(self.pairs, 0)[pair], np.append(self.triples, 0)[third]
+        logs = np.empty(len(word))
+        unseen, short, whole = pair < 0, (pair >= 0) & (third < 0), third >= 0
+        logs[unseen] = self.plan.log_share(last[unseen], word[unseen], 0, 0)
+        logs[short] = self.after_one.at(pair[short])
+        logs[whole] = self.after_two.at(third[whole])
+        return logs
 
 
 def _below(level: EliasFano, parent: np.ndarray, width: int, child: np.ndarray) -> np.ndarray:
@@ -291,8 +301,7 @@ def _score_shard(table: pa.Table, plan: Plan) -> pa.Table:
     texts, text = np.unique(text >> 1, return_inverse=True)
     bounds = np.searchsorted(texts, np.arange(table.num_rows + 1) << WORD_BITS - 17)
     with tempfile.TemporaryDirectory() as folder:
-        trie = WordTrie(before[trained], last[trained], word[trained], folder)
-        logs = plan.log_share(last, word, *trie.count(before, last, word))
+        logs = WordTrie(before[trained], last[trained], word[trained], plan, folder).log_share(before, last, word)
 
     def listed(values: np.ndarray, kind: pa.DataType) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, kind))

@@ -58,7 +58,7 @@ def test_elias_fano_round_trip(tmp_path):
     for top in (10, 10**6, 2**60):
         values = np.unique(np.random.default_rng(1).integers(0, top, 150_000)).astype(np.uint64)
         level = EliasFano(values, str(tmp_path), f"level-{top}")
-        assert (np.concatenate([part for _, part in level.chunks()]) == values).all()
+        assert (level.at(np.arange(len(values))) == values).all()
         wanted = np.unique(np.concatenate([values[::3], values[::5] + np.uint64(1)]))
         places = level.find(wanted)
         assert ((places >= 0) == np.isin(wanted, values)).all() and (values[places[places >= 0]] == wanted[places >= 0]).all()
