@@ -26,10 +26,10 @@ def vehicle_months(vehicles: DataFrame, maintenance: DataFrame, daily: DataFrame
 
     ``FEATURES`` are counts on a log scale of what was known when the month
     began: corrective and preventive jobs entered in the months before, jobs
-    open at that time, and last month's km and days driven; 0 where nothing is known. ``broke_down`` tells
-    whether a corrective job was entered in the month. Rows dated ``month``
+    open at that time, and last month's km and days driven; 0 where nothing is
+    known. ``broke_down`` tells whether a corrective job was entered in the month. Rows dated ``month``
     or later change none of this but ``broke_down`` of ``month``: a return from
-    then on counts as none. A job that is listed several times counts once.
+    then on counts as none. Repeated rows count once.
     """
     first = _months_after(month, -LEARNED_MONTHS - HISTORY_MONTHS)
     spine = (active_vehicles(vehicles).select("vehicle_id").distinct()

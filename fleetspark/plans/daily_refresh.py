@@ -53,7 +53,7 @@ from pyspark.sql import types as T
 from fleetspark.functions.expressions import as_of_literal
 from fleetspark.operators import incremental as inc
 from fleetspark.operators import telemetry
-from fleetspark.sources import schemas
+from fleetspark.sources import compaction, schemas
 from fleetspark.sources.schemas import TELEMETRY_COLUMNS
 from fleetspark.sources.store import TableStore, clustered
 
@@ -73,12 +73,13 @@ def store_readings(store: TableStore, readings: DataFrame,
                    table: tuple[str, str] = RAW_TELEMETRY) -> DataFrame:
     """Replace the stored readings (every row, values unchanged), partitioned
     by ``event_date``, and return the table as read back."""
+    compaction.finish(store, *table)
     store.replace(with_event_date(readings), *table, partition_by=("event_date",))
     return read_readings(store, table)
 
 
 def read_readings(store: TableStore, table: tuple[str, str] = RAW_TELEMETRY) -> DataFrame:
-    found = [store.spark.read.schema(READINGS_SCHEMA).parquet(store.path(*name))
+    found = [compaction.read_settled(store, *name, READINGS_SCHEMA)
              .select(*TELEMETRY_COLUMNS, "event_date") for name in (table, batches_of(table)) if store.exists(*name)]
     if not found:
         raise FileNotFoundError(f"no readings at {store.path(*table)}")
@@ -110,6 +111,8 @@ def read_readings_between(store: TableStore, first: dt.date, last: dt.date,
                           table: tuple[str, str] = RAW_TELEMETRY) -> DataFrame:
     """Stored readings dated ``first`` to ``last``: only those dates'
     partition folders are listed and read."""
+    if compaction.is_waiting(store, *table):
+        return read_readings(store, table).filter(F.col("event_date").between(first, last))
     days = _days(first, last)
     found = [store.read_partitions(*table, "event_date", days, READINGS_SCHEMA),
              store.read_partitions(*batches_of(table), "event_date", days, READINGS_SCHEMA, levels_above=2)]
@@ -123,6 +126,7 @@ def append_readings(store: TableStore, batch: DataFrame, track_state: bool = Fal
                     table: tuple[str, str] = RAW_TELEMETRY) -> None:
     """Append arriving readings to the raw store; with ``track_state``, also
     fold them into the day-last state (idempotent: the later reading wins)."""
+    compaction.finish(store, *table)
     store.append(with_event_date(batch), *table, partition_by=("event_date",))
     if track_state:
         update_day_last(store, batch)

@@ -30,7 +30,7 @@ from fleetspark.plans.repairs import repair_rollover
 from fleetspark.plans.restatement import restate_cost_per_km, take_in_late_readings
 from fleetspark.plans.warehouse import REPORT_SCHEMA, named_relations, publish_names
 from fleetspark.session import warehouse_root
-from fleetspark.sources import feeds, workshop_files
+from fleetspark.sources import compaction, feeds, workshop_files
 from fleetspark.sources.store import TableStore
 from fleetspark.sources.tables import read_table
 
@@ -383,6 +383,22 @@ def land_drops_once(spark: SparkSession, folder: str, start: dt.date = DROPS_STA
     return landing.landed_readings(store, [night.toordinal() for night in nights])
 
 
+def compact_raw_telemetry(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and files of each date of the raw store, before and after the files that nightly drops left are merged."""
+    m, store = FleetModel(spark, folder), new_store(spark)
+    dr.store_readings(store, m.raw_telemetry)
+    drops = m.tables.telemetry_drops.withColumn("night", F.to_date("arrived_at"))
+    for night in sorted(dr.dates_of(drops, "night")):
+        dr.append_readings(store, drops.filter(F.col("night") == F.lit(night)))
+    table = (store, *dr.RAW_TELEMETRY, "event_date", dr.READINGS_SCHEMA)
+    store.replace(compaction.partition_files(*table), "state", "files_before")
+    compaction.compact(*table)
+    before, after = store.read("state", "files_before"), compaction.partition_files(*table)
+    return (after.alias("a").join(before.alias("b"), F.col("a.event_date").eqNullSafe(F.col("b.event_date")))
+            .select("a.event_date", F.col("a.rows").alias("readings"), F.col("b.files").alias("files_before"),
+                    F.col("a.files").alias("files_after")))
+
+
 # Exports that vehicle_history takes in one by one, after all earlier ones at once.
 SINGLE_EXPORTS = 3
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetspark.operators import incremental as inc
 from fleetspark.operators import telemetry
 from fleetspark.plans import daily_refresh as dr
+from fleetspark.sources import compaction
 from fleetspark.sources.schemas import TELEMETRY_COLUMNS
 from fleetspark.sources.store import TableStore
 
@@ -37,6 +38,7 @@ def repair_rollover(store: TableStore, before: dt.date = FIRST_TRUE_DAY, days: i
     moved, readings, daily = (("state", f"{job}/{name}") for name in ("moved", "readings", "daily"))
     if store.has_marker("state", f"{job}/published"):
         return dr.read_daily(store)
+    compaction.finish(store, *dr.RAW_TELEMETRY)
     if not store.has_marker("state", f"{job}/staged"):
         _stage(store, moved, readings, before, days)
         store.put_marker("state", f"{job}/staged")

@@ -228,23 +228,36 @@ class TableStore:
         if not self._has_files(fresh):
             self._write_text(self._fs(f"{fresh}/{EMPTY}")[1], df.schema.json())
         self.put_marker("state", f"written/{layer}/{name}", fresh, replace=True)
-        self._take_place(fresh, path, f"{layer}/{name}")
+        self.take_place(fresh, path, f"{layer}/{name}")
         return path
 
-    def _take_place(self, fresh: str, path: str, name: str) -> None:
-        """Move a complete table to its path, and what was there aside."""
+    def take_place(self, fresh: str, path: str, name: str) -> None:
+        """Move a complete table or partition to its path, and what was there aside."""
         fs, target = self._fs(path)
         fs.mkdirs(target.getParent())
         if fs.exists(target):
-            aside = self._fs(f"{self.root}/replaced/{name}-{uuid.uuid4().hex}")[1]
-            fs.mkdirs(aside.getParent())
-            if not fs.rename(target, aside):
-                raise OSError(f"cannot move {path} aside")
-            if path in self._written:
-                fs.delete(aside, True)
+            self.set_aside(path, name)
         self._move(fresh, path)
         self._written.add(path)
 
+    def set_aside(self, path: str, name: str) -> None:
+        """Move a folder to ``replaced``; one in a table that this store object wrote is deleted."""
+        fs, folder = self._fs(path)
+        aside = self._fs(f"{self.root}/replaced/{name}-{uuid.uuid4().hex}")[1]
+        fs.mkdirs(aside.getParent())
+        if not fs.rename(folder, aside):
+            raise OSError(f"cannot move {path} aside")
+        if any(f"{path}/".startswith(f"{written}/") for written in self._written):
+            fs.delete(aside, True)
+
+    def folders(self, path: str) -> list[str]:
+        """Names of the folders in a folder that hold data; none if it is missing."""
+        fs, folder = self._fs(path)
+        if not fs.exists(folder):
+            return []
+        found = [(st.isDirectory(), st.getPath().getName()) for st in fs.listStatus(folder)]
+        return [name for is_folder, name in found if is_folder and not name.startswith(("_", "."))]
+
     def _move(self, source: str, path: str) -> None:
         fs, target = self._fs(path)
         if not fs.rename(self._fs(source)[1], target):
