@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from fleetspark.operators import maintenance as mnt
 from fleetspark.operators import marts, quality, staging, telemetry
 from fleetspark.plans import daily_refresh as dr
+from fleetspark.plans.telemetry_checks import run_telemetry_checks
 from fleetspark.sources import schemas
 from fleetspark.sources.store import TableStore
 
@@ -129,8 +130,9 @@ class FleetRefresh:
             self.tables[model.name] = self.build(model.name)
             # One small row per check: the failure counts are what decides
             # which models run next, so they are brought to the driver.
-            counts = {(r["table_name"], r["column_name"], r["check_name"]): r["failures"]
-                      for r in quality.run_checks(self.tables, checks).collect()}
+            found = (run_telemetry_checks(self.store, self.tables["raw_vehicles"]) if model.name == "raw_telemetry"
+                     else quality.run_checks(self.tables, checks))
+            counts = {(r["table_name"], r["column_name"], r["check_name"]): r["failures"] for r in found.collect()}
             failures = [counts[(c.table, c.column, c.kind)] for c in checks]
             passed[model.name] = all(f == 0 for f in failures)
             rows += [(c.table, c.column, c.kind, "pass" if f == 0 else "fail", f)
