@@ -1,8 +1,8 @@
 """Streaming jobs over a folder of loaded fleet tables.
 
-Each function reads the folder's tables as a stream (one table file per
-micro-batch, readings of ``raw_telemetry`` and ``late_telemetry``, or the
-``availability_probes`` questions), runs the streaming job to the end of the
+Each function reads the folder's tables as a stream (micro-batches of up to
+``BATCH_SIZE`` of each table, readings of ``raw_telemetry`` and ``late_telemetry``,
+or the ``availability_probes`` questions), runs the streaming job to the end of the
 available input, and returns the resulting table as read back. Stores and
 checkpoints live in a fresh folder under the session's warehouse root.
 """
@@ -24,10 +24,12 @@ from fleetspark.streaming.telemetry_stream import (
 )
 
 READING_TABLES = ["raw_telemetry", "late_telemetry"]
+# Bytes of each table's files; large enough that a batch's fixed costs, such as its folders for each date, don't count.
+BATCH_SIZE = 1024 ** 3
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
-    return table_files_stream(spark, folder, READING_TABLES, schemas.RAW_TELEMETRY)
+    return table_files_stream(spark, folder, READING_TABLES, schemas.RAW_TELEMETRY, bytes_per_batch=BATCH_SIZE)
 
 
 def raw_telemetry_append_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +65,7 @@ def availability_check_stream(spark: SparkSession, folder: str) -> DataFrame:
     m = FleetModel(spark, folder)
     store = new_store(spark)
     probes = table_files_stream(spark, folder, ["availability_probes"],
-                                schemas.AVAILABILITY_PROBES)
+                                schemas.AVAILABILITY_PROBES, bytes_per_batch=BATCH_SIZE)
     answers = AvailabilityAnswers(m.raw_maintenance, store.path("marts", "availability_answers"),
                                   m.as_of)
     answers.start(probes, store.path("state", "checkpoints/availability")).awaitTermination()
