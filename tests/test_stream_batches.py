@@ -35,7 +35,7 @@ def check_batches(spark, monkeypatch, job, folder, files):
     assert rows == same and rows
 
 
-@pytest.mark.parametrize("job", [streams.incremental_daily_stream, streams.telemetry_daily_stream])
+@pytest.mark.parametrize("job", [streams.incremental_daily_stream, streams.telemetry_daily_stream, streams.raw_telemetry_append_stream])
 def test_small_files_of_readings_share_a_batch(spark, scratch_dir, monkeypatch, job):
     for name, first in (("raw_telemetry", 1), ("late_telemetry", 11)):
         write_files(spark, scratch_dir, name, schemas.RAW_TELEMETRY, [
