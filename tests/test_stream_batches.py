@@ -41,3 +41,11 @@ def test_small_files_of_readings_share_a_batch(spark, scratch_dir, monkeypatch,
         write_files(spark, scratch_dir, name, schemas.RAW_TELEMETRY, [
             (event, 1, dt.datetime(2024, 6, 20, event), 10.0 * event, True, 30.0) for event in range(first, first + 2)])
     check_batches(spark, monkeypatch, job, scratch_dir, 2)
+
+
+def test_small_files_of_questions_share_a_batch(spark, scratch_dir, monkeypatch):
+    write_files(spark, scratch_dir, "availability_probes", schemas.AVAILABILITY_PROBES,
+                [(number, 1, dt.date(2024, 6, number)) for number in (1, 2)])
+    write_files(spark, scratch_dir, "raw_maintenance_costs", schemas.RAW_MAINTENANCE, [
+        (5, 1, "Preventive", 1.0, dt.datetime(2024, 6, 2), dt.datetime(2024, 6, 3))])
+    check_batches(spark, monkeypatch, streams.availability_check_stream, scratch_dir, 2)
