@@ -486,9 +486,8 @@ def backfill_daily(store: TableStore, first: dt.date, last: dt.date,
         store.put_marker(*done)
     publish_daily_dates(store, staged)
     kept = store.partition_values(*staged, "date")
-    for date in store.partition_values(*DAILY, "date"):
-        if first.isoformat() <= date <= last.isoformat() and date not in kept:
-            store.empty_partition(*DAILY, f"date={date}")
+    store.empty_partitions(*DAILY, [f"date={date}" for date in store.partition_values(*DAILY, "date")
+                                    if first.isoformat() <= date <= last.isoformat() and date not in kept])
     store.put_marker("state", f"{attempt}/published")
     return read_daily(store)
 

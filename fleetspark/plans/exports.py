@@ -55,5 +55,5 @@ def take_in_export(store: TableStore, export: DataFrame, export_date: dt.date) -
     versions = store.spark.read.schema(SCHEMA).parquet(store.path(*staged))
     store.replace_partitions(versions, *HISTORY, "valid_to")
     if store.read_partitions(*staged, "valid_to", [OPEN], SCHEMA) is None:
-        store.empty_partition(*HISTORY, f"valid_to={OPEN}")
+        store.empty_partitions(*HISTORY, [f"valid_to={OPEN}"])
     store.put_marker(*LATEST, export_date.isoformat(), replace=True)

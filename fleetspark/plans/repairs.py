@@ -81,9 +81,7 @@ def _replace_dates(store: TableStore, table: tuple[str, str], staged: tuple[str,
     else:
         store.replace_partitions(store.read(*staged), *table, column)
     stays = store.partition_values(*staged, column)
-    for day in old_dates:
-        if day.isoformat() not in stays:
-            store.empty_partition(*table, f"{column}={day.isoformat()}")
+    store.empty_partitions(*table, [f"{column}={day.isoformat()}" for day in old_dates if day.isoformat() not in stays])
 
 
 def _next_days(store: TableStore, changes: DataFrame) -> list[dt.date | None]:

@@ -271,11 +271,24 @@ class TableStore:
         self.put_marker("state", f"written/{layer}/{name}")
         return path
 
-    def empty_partition(self, layer: str, name: str, partition: str) -> None:
-        """Replace one partition, such as ``date=2024-06-30``, by no rows."""
-        column = partition.split("=")[0]
-        none = self.read(layer, name).drop(column).limit(0)
-        none.coalesce(1).write.mode("overwrite").parquet(f"{self.path(layer, name)}/{partition}")
+    def empty_partitions(self, layer: str, name: str, partitions: list[str]) -> None:
+        """Replace partitions, such as ``date=2024-06-30``, by no rows.
+
+        One file without rows is written and copied to each, as a write of its own takes far longer.
+        """
+        if not partitions:
+            return
+        empty = self.path("state", f"writing/{uuid.uuid4().hex}")
+        none = self.read(layer, name).drop(partitions[0].split("=")[0]).limit(0)
+        none.coalesce(1).write.parquet(empty)
+        fs, source = self._fs(empty)
+        copy = self.spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy
+        for partition in partitions:
+            path = f"{self.path(layer, name)}/{partition}"
+            target = self._fs(path)[1]
+            if fs.exists(target):
+                self.set_aside(path, f"{layer}/{name}/{partition}")
+            copy(fs, source, fs, target, False, self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def replace_partitions(self, df: DataFrame, layer: str, name: str,
                            partition_by: str = "date") -> str:
