@@ -17,6 +17,7 @@ child by key before the anti-join, so a hot key costs one row.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -209,22 +210,33 @@ def checks_of(table: str) -> list[Check]:
     return [c for c in DECLARED_CHECKS if c.table == table]
 
 
-def with_broken_checks(raw: DataFrame, table: str, kept: dict[str, DataFrame]) -> DataFrame:
+def with_broken_checks(raw: DataFrame, table: str, kept: dict[str, DataFrame],
+                       stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """The distinct rows of a raw table with ``broken_checks``, the checks each one breaks.
 
     A value of a unique column that several distinct rows hold breaks the
     check for all of them. ``kept`` has the parent tables, already checked.
+
+    Only rows whose id occurs again can have copies or share it, so the others
+    are not shuffled. ``stored`` writes such a small table under a name and
+    reads it back, which shows Spark its size before it plans the joins.
     """
-    rows = raw.distinct()
+    checks = checks_of(table)
+    key = next(check.column for check in checks if check.kind == "unique")
+    seen = stored(raw.groupBy(F.col(key).alias("_seen")).count().filter("count > 1").select("_seen"), f"{table}_{key}_seen")
+    is_seen = F.col(key).eqNullSafe(F.col("_seen"))
+    repeated = stored(raw.join(seen, is_seen, "left_semi").distinct(), f"{table}_repeated")
+    rows = raw.join(seen, is_seen, "left_anti").unionByName(repeated)
     marked, broken = rows, []
-    for check in checks_of(table):
+    for check in checks:
         value, found = F.col(check.column), f"_{check.kind}_{check.column}"
         if check.kind == "not_null":
             breaks = value.isNull()
         elif check.kind == "accepted_values":
             breaks = ~value.isin(list(check.values))
         elif check.kind == "unique":
-            marked = marked.join(check_unique(rows, check.column).select(check.column, F.lit(True).alias(found)),
+            shared = check_unique(repeated if check.column == key else rows, check.column)
+            marked = marked.join(stored(shared.select(check.column, F.lit(True).alias(found)), f"{table}_{check.column}_shared"),
                                  check.column, "left")
             breaks = F.col(found).isNotNull()
         else:

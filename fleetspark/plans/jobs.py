@@ -337,8 +337,13 @@ def refresh_clean_fleet(spark: SparkSession, folder: str) -> DataFrame:
     """
     m, store = FleetModel(spark, folder), new_store(spark)
     kept: dict[str, DataFrame] = {}
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        store.replace(rows, "state", f"checking/{name}")
+        return store.read("state", f"checking/{name}")
+
     for name, raw in m.raw_tables().items():
-        store.replace(quality.with_broken_checks(raw, name, kept), "state", f"checked/{name}")
+        store.replace(quality.with_broken_checks(raw, name, kept, stored), "state", f"checked/{name}")
         checked = store.read("state", f"checked/{name}")
         store.replace(checked.filter(F.size("broken_checks") > 0), "quarantine", name)
         kept[name] = checked.filter(F.size("broken_checks") == 0).drop("broken_checks")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+from fleetspark.operators import quality
 from fleetspark.plans import daily_refresh as dr
 from fleetspark.sources import schemas
 from fleetspark.sources.store import TableStore
@@ -14,6 +15,10 @@ def reading(event, day, speed=1.0, vehicle=1):
     return event, vehicle, dt.datetime(2024, 6, day, 8), 1.0, True, speed
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_write_empties_many_dates(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
     dr.store_readings(store, spark.createDataFrame([reading(day, day) for day in (1, 2, 3)], schemas.RAW_TELEMETRY))
@@ -22,3 +27,21 @@ def test_one_write_empties_many_dates(spark, scratch_dir):
     assert [row.event_id for row in dr.read_readings(store).collect()] == [3]
     first, second = ({path.name for path in Path(store.path(*dr.RAW_TELEMETRY), date).glob("*.parquet")} for date in dates)
     assert first == second and len(first) == 1
+
+
+def test_rows_with_ids_of_their_own_are_not_shuffled(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+
+    def stored(rows, name):
+        store.replace(rows, "state", name)
+        return store.read("state", name)
+
+    rows = [reading(1, 1), reading(2, 1), reading(2, 1), reading(3, 1), reading(3, 2), reading(None, 1), reading(None, 1),
+            reading(4, 1, vehicle=9)]
+    raw = stored(spark.createDataFrame(rows, schemas.RAW_TELEMETRY), "raw")
+    vehicles = spark.createDataFrame([(1, "P", "Car", "Active")], schemas.RAW_VEHICLES)
+    checked = quality.with_broken_checks(raw, "raw_telemetry", {"raw_vehicles": vehicles}, stored)
+    assert sorted((row.event_id or 0, row.broken_checks) for row in checked.collect()) == [
+        (0, ["event_id not_null"]), (1, []), (2, []), (3, ["event_id unique"]), (3, ["event_id unique"]),
+        (4, ["vehicle_id relationships"])]
+    assert "hashpartitioning(event_id" not in plan_of(checked)
