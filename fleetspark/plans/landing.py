@@ -64,14 +64,25 @@ def land_once(store: TableStore, drop: DataFrame, night: int) -> None:
     rows = store.read(*staged)
     new, again = rows.filter("is_new").drop("is_new"), rows.filter("NOT is_new").drop("is_new")
     store.replace(new, "raw", _batch(night), partition_by=("event_date",))
-    stored = dr.on_dates(dr.read_readings(store), dr.dates_of(again, "event_date"), "event_date")
-    copies = stored.select(F.struct(*TELEMETRY_COLUMNS).alias("_stored")).distinct()
+    # Kept by themselves, resends are seen to be few, and stored readings with other ids are not shuffled.
+    resent = ("state", f"landings/{night}/resent")
+    store.replace(again, *resent)
+    again = store.read(*resent)
+    copies = _stored_copies(store, again)
     same = F.struct(*[again[name] for name in TELEMETRY_COLUMNS]).eqNullSafe(copies["_stored"])
     store.replace(again.join(copies, same, "left").withColumn("differs", F.col("_stored").isNull()).drop("_stored"),
                   "quarantine", f"{RESENDS}/night={night}")
     _add_known_ids(store, new, night)
 
 
+def _stored_copies(store: TableStore, again: DataFrame) -> DataFrame:
+    """Stored readings that have the event id and a date of some resend."""
+    stored = dr.on_dates(dr.read_readings(store), dr.dates_of(again, "event_date"), "event_date")
+    ids = again.select(F.col("event_id").alias("_id"))
+    return (stored.join(ids, F.col("event_id").eqNullSafe(F.col("_id")), "left_semi")
+            .select(F.struct(*TELEMETRY_COLUMNS).alias("_stored")).distinct())
+
+
 def _batch(night: int) -> str:
     return f"{dr.batches_of(dr.RAW_TELEMETRY)[1]}/stream=drops/batch_id={night}"
 

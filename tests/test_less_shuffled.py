@@ -7,6 +7,7 @@ from pathlib import Path
 
 from fleetspark.operators import quality
 from fleetspark.plans import daily_refresh as dr
+from fleetspark.plans import landing
 from fleetspark.sources import schemas
 from fleetspark.sources.store import TableStore
 
@@ -45,3 +46,17 @@ def test_rows_with_ids_of_their_own_are_not_shuffled(spark, scratch_dir):
         (0, ["event_id not_null"]), (1, []), (2, []), (3, ["event_id unique"]), (3, ["event_id unique"]),
         (4, ["vehicle_id relationships"])]
     assert "hashpartitioning(event_id" not in plan_of(checked)
+
+
+def test_only_stored_readings_that_were_sent_again_are_shuffled(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    dr.store_readings(store, spark.createDataFrame([reading(1, 1), reading(2, 1), reading(None, 1)], schemas.RAW_TELEMETRY))
+    landing.build_known_ids(store)
+    drop = [(*row, dt.datetime(2024, 7, 1, hour)) for hour, row in enumerate(
+        [reading(1, 1), reading(2, 1, speed=5.0), reading(3, 1), reading(3, 1)])]
+    landing.land_once(store, spark.createDataFrame(drop, schemas.TELEMETRY_DROPS), 1)
+    resends = store.read("quarantine", f"{landing.RESENDS}/night=1")
+    assert sorted((row.event_id, row.differs) for row in resends.collect()) == [(1, False), (2, True), (3, False)]
+    copies = landing._stored_copies(store, store.read("state", "landings/1/resent"))
+    assert sorted(row[0].event_id for row in copies.collect()) == [1, 2, 3]
+    assert "hashpartitioning" not in plan_of(copies).split("LeftSemi")[1]
