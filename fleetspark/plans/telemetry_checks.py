@@ -34,9 +34,13 @@ def _by_vehicle(readings: DataFrame) -> DataFrame:
 
 
 def _event_ids(readings: DataFrame) -> DataFrame:
-    """Bitmaps of each date's event ids, and how many of these ids the date has more than once."""
-    seen = readings.groupBy("event_date", "event_id").count()
-    return seen.groupBy("event_date", F.bitmap_bucket_number("event_id").alias("bucket")).agg(
+    """Bitmaps of each date's event ids, and how many of these ids the date has more than once.
+
+    The ids of a bitmap are brought together first. Tasks that each made their own
+    bitmaps of a few ids would send far more, and sort it all in memory.
+    """
+    seen = readings.groupBy("event_date", "event_id").count().withColumn("bucket", F.bitmap_bucket_number("event_id"))
+    return seen.repartition("event_date", "bucket").groupBy("event_date", "bucket").agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("event_id")).alias("ids"), F.count_if(F.expr("event_id IS NOT NULL AND count > 1")).alias("repeated"))
 
 

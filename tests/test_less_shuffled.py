@@ -8,6 +8,7 @@ from pathlib import Path
 from fleetspark.operators import quality
 from fleetspark.plans import daily_refresh as dr
 from fleetspark.plans import landing
+from fleetspark.plans import telemetry_checks as tc
 from fleetspark.sources import schemas
 from fleetspark.sources.store import TableStore
 
@@ -60,3 +61,9 @@ def test_only_stored_readings_that_were_sent_again_are_shuffled(spark, scratch_d
     copies = landing._stored_copies(store, store.read("state", "landings/1/resent"))
     assert sorted(row[0].event_id for row in copies.collect()) == [1, 2, 3]
     assert "hashpartitioning" not in plan_of(copies).split("LeftSemi")[1]
+
+
+def test_ids_meet_before_their_bitmap_is_made(spark):
+    readings = dr.with_event_date(spark.createDataFrame([reading(1, 1), reading(2, 1)], schemas.RAW_TELEMETRY))
+    _, below_whole, *_ = plan_of(tc._event_ids(readings)).split("bitmap_construct_agg(")
+    assert "Exchange" not in below_whole
