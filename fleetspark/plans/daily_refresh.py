@@ -55,7 +55,7 @@ from fleetspark.operators import incremental as inc
 from fleetspark.operators import telemetry
 from fleetspark.sources import compaction, schemas
 from fleetspark.sources.schemas import TELEMETRY_COLUMNS
-from fleetspark.sources.store import TableStore, clustered
+from fleetspark.sources.store import TableStore
 
 RAW_TELEMETRY = ("raw", "raw_telemetry")
 DAILY = ("intermediate", "telemetry_daily")
@@ -321,30 +321,30 @@ def _state_since(store: TableStore, first: dt.date, last: dt.date) -> DataFrame:
     return seeds if days is None else seeds.unionByName(days.select(*columns))
 
 
-def update_day_last(store: TableStore, batch: DataFrame) -> None:
-    """Merge a batch's last readings per vehicle-day into the state.
+def update_day_last(store: TableStore, batch: DataFrame) -> DataFrame:
+    """Merge a batch's last readings per vehicle-day into the state, and return them.
 
-    Only the dates the batch touches are read and rewritten; the merge is
-    staged in its own folder first because a partition cannot be read and
-    overwritten by one job.
+    They are kept by themselves first, so that the batch is read once. Only the
+    dates the batch touches are read and rewritten; the merge is staged in its
+    own folder because a partition cannot be read and overwritten by one job.
     """
-    update = telemetry.last_of_day(batch)
+    own = ("state", "day_last_batch")
+    store.replace(telemetry.last_of_day(batch), *own)
+    update = store.read(*own)
     dates = dates_of(update)
     if not dates:
-        return
+        return update
+    merged = update
     if store.exists(*DAY_LAST):
-        current = on_dates(store.read(*DAY_LAST), dates)
-        merged = inc.merge_day_last(current, update)
-    else:
-        merged = update
-    staging = _fresh(store, "state", "day_last_merge")
-    clustered(merged, ["date"]).write.mode("overwrite").partitionBy("date").parquet(staging)
-    merged = store.spark.read.parquet(staging)
+        staging = _fresh(store, "state", "day_last_merge")
+        inc.merge_day_last(on_dates(store.read(*DAY_LAST), dates), update).write.parquet(staging)
+        merged = store.spark.read.parquet(staging)
     cut = _seeds_date(store)
     if cut is not None and any(day is not None and day < cut for day in dates):
         older = merged.filter(F.col("date") < as_of_literal(cut)).select(*store.read(*_seeds_of(cut)).columns)
         store.replace(_latest_days(store.read(*_seeds_of(cut)).unionByName(older)), *_seeds_of(cut))
     store.replace_partitions(merged, *DAY_LAST)
+    return update
 
 
 def day_carries(store: TableStore, first: dt.date | None = None,
@@ -448,14 +448,17 @@ class DailyRefresh:
 def upsert_daily(store: TableStore, batch: DataFrame, run_name: str) -> DataFrame:
     """Merge a batch of daily rows into the stored table by (vehicle_id, date).
 
-    Only the batch's dates are rewritten; the merged rows are staged under
-    ``run_name`` first, so a retry after a stop finishes the same merge.
-    Columns the batch adds are added to the table.
+    Only the batch's dates are rewritten; the batch and the merged rows are
+    staged under ``run_name`` first, so the batch is computed once and a retry
+    after a stop finishes the same merge. Columns the batch adds are added to the table.
     """
     attempt = unfinished_attempt(store, f"daily_upserts/{daily_version(store)}/{run_name}")
     staged, done = ("state", f"{attempt}/staged"), ("state", f"{attempt}/staged_done")
     finish_publishing(store)
     if not store.has_marker(*done):
+        arrived = ("state", f"{attempt}/batch")
+        store.replace(batch, *arrived)
+        batch = store.read(*arrived)
         dates = dates_of(batch)
         stored = on_dates(read_daily(store), dates)
         store.replace(inc.upsert_by_key(stored, batch), *staged, partition_by=("date",))

@@ -24,19 +24,22 @@ from fleetspark.streaming.telemetry_stream import (
 )
 
 READING_TABLES = ["raw_telemetry", "late_telemetry"]
-# Bytes of each table's files; large enough that a batch's fixed costs, such as its folders for each date, don't count.
-BATCH_SIZE = 1024 ** 3
+# Bytes of each table's files. Every batch writes a folder for each of its dates and computes the days that it
+# touches anew from all stored readings, so a backlog is taken in one batch rather than in many.
+BATCH_SIZE = 1024 ** 4
+# The lookback refresh runs once per batch, so its batches are smaller.
+REFRESH_SIZE = 1024 ** 3
 
 
-def _readings(spark: SparkSession, folder: str) -> DataFrame:
-    return table_files_stream(spark, folder, READING_TABLES, schemas.RAW_TELEMETRY, bytes_per_batch=BATCH_SIZE)
+def _readings(spark: SparkSession, folder: str, size: int) -> DataFrame:
+    return table_files_stream(spark, folder, READING_TABLES, schemas.RAW_TELEMETRY, bytes_per_batch=size)
 
 
 def raw_telemetry_append_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Arriving readings appended to the raw store by event date."""
     store = new_store(spark)
     ReadingsStream(store).start(
-        _readings(spark, folder), store.path("state", "checkpoints/raw_append")
+        _readings(spark, folder, BATCH_SIZE), store.path("state", "checkpoints/raw_append")
     ).awaitTermination()
     return dr.read_readings(store)
 
@@ -45,7 +48,7 @@ def telemetry_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The daily table kept current from the reading stream."""
     store = new_store(spark)
     DailyTableStream(store).start(
-        _readings(spark, folder), store.path("state", "checkpoints/daily_stream")
+        _readings(spark, folder, BATCH_SIZE), store.path("state", "checkpoints/daily_stream")
     ).awaitTermination()
     return dr.read_daily(store)
 
@@ -55,7 +58,7 @@ def incremental_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
     m = FleetModel(spark, folder)
     store = new_store(spark)
     LookbackRefreshStream(store, m.as_of, lookback_days(spark)).start(
-        _readings(spark, folder), store.path("state", "checkpoints/lookback_stream")
+        _readings(spark, folder, min(BATCH_SIZE, REFRESH_SIZE)), store.path("state", "checkpoints/lookback_stream")
     ).awaitTermination()
     return dr.read_daily(store)
 

@@ -33,11 +33,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetspark.operators import incremental as inc
-from fleetspark.operators import telemetry
 from fleetspark.plans import daily_refresh as dr
 from fleetspark.sources.schemas import TELEMETRY_COLUMNS
 from fleetspark.sources.store import TableStore
 
+# Up to so many vehicle-days are sent to every task, to leave out the readings of others.
+FEW_DAYS = 100_000
+
 
 def _keys_on(df: DataFrame, keys: DataFrame) -> DataFrame:
     """Rows of ``df`` whose (vehicle_id, date) is one of ``keys``; a NULL
@@ -71,30 +73,42 @@ def _recent_state(state: DataFrame, vehicles: DataFrame, lo: dt.date | None) ->
     return recent.select("vehicle_id", "date", "last_key", "last_value").unionByName(summary)
 
 
-def next_reading_days(state: DataFrame, keys: DataFrame) -> DataFrame:
-    """For each key, the vehicle's next day with readings after it, if any
-    (the undated readings count as the last day)."""
+def days_to_recompute(state: DataFrame, keys: DataFrame) -> DataFrame:
+    """The keys and each one's next day with readings of the vehicle (the
+    undated readings count as the last day), with the odometer before each day.
+
+    ``has_previous`` is false on a vehicle's first day. Every key is a day of ``state``.
+    """
+    k = keys.select(F.col("vehicle_id").alias("_k_vehicle"), F.col("date").alias("_k_date"), F.lit(True).alias("_touched"))
+    same = (state["vehicle_id"] == k["_k_vehicle"]) & state["date"].eqNullSafe(k["_k_date"])
     by_vehicle = Window.partitionBy("vehicle_id").orderBy(F.col("date").asc_nulls_last())
-    paired = state.select("vehicle_id", "date",
-                          F.lead("date").over(by_vehicle).alias("_next"),
-                          F.lead(F.lit(True)).over(by_vehicle).alias("_has_next"))
-    return (_keys_on(paired, keys).filter(F.col("_has_next").isNotNull())
-            .select("vehicle_id", F.col("_next").alias("date")))
+    return (state.join(k, same, "left")
+            .select("vehicle_id", "date", "_touched", F.lag("_touched").over(by_vehicle).alias("_after_touched"),
+                    F.lag("last_value").over(by_vehicle).alias("odometer_value"),
+                    F.lag(F.lit(True), 1, False).over(by_vehicle).alias("has_previous"))
+            .filter(F.coalesce("_touched", "_after_touched"))
+            .drop("_touched", "_after_touched"))
 
 
 def recompute_days(store: TableStore, keys: DataFrame) -> DataFrame:
     """Daily rows of the given vehicle-days and the next reading day of each,
-    from the stored readings and the day-last state."""
-    dates = dr.dates_of(keys)
-    lo = _min_date(dates)
+    from the stored readings and the day-last state.
+
+    If these days are few, only their readings are shuffled; if they are many,
+    so are most readings of their dates, and the other days are dropped from the
+    small daily rows instead.
+    """
     vehicles = keys.select("vehicle_id").distinct()
-    state = _recent_state(store.read(*dr.DAY_LAST), vehicles, lo)
-    affected = keys.unionByName(next_reading_days(state, keys)).distinct()
-    affected_dates = dr.dates_of(affected)
-    readings = dr.on_dates(dr.read_readings(store), affected_dates, "event_date")
-    readings = _keys_on(readings.withColumn("date", F.col("event_date")), affected)
-    carries = _keys_on(telemetry.previous_day_carries(state), affected)
-    return inc.daily_for_days(readings.select(*TELEMETRY_COLUMNS), carries)
+    state = _recent_state(store.read(*dr.DAY_LAST), vehicles, _min_date(dr.dates_of(keys)))
+    kept = ("state", "days_to_recompute")
+    store.replace(days_to_recompute(state, keys), *kept)
+    days = store.read(*kept)
+    readings = dr.on_dates(dr.read_readings(store), dr.dates_of(days), "event_date").withColumn("date", F.col("event_date"))
+    few = days.count() <= FEW_DAYS
+    if few:
+        readings = _keys_on(readings, F.broadcast(days))
+    daily = inc.daily_for_days(readings.select(*TELEMETRY_COLUMNS), days.filter("has_previous"))
+    return daily if few else _keys_on(daily, days)
 
 
 class ReadingsStream:
@@ -127,8 +141,7 @@ class DailyTableStream(ReadingsStream):
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         landed = self._land(batch, batch_id)
-        dr.update_day_last(self.store, landed)
-        keys = landed.select("vehicle_id", F.to_date("timestamp").alias("date")).distinct()
+        keys = dr.update_day_last(self.store, landed).select("vehicle_id", "date")
         rows = recompute_days(self.store, keys)
         if dr.daily_exists(self.store):
             dr.upsert_daily(self.store, rows, f"stream-{self.name}-{batch_id}")
